@@ -1,0 +1,18 @@
+"""Reports over the play-mode rule table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from drawmart.operators import playmodes as PM
+from drawmart.sources.tables import read_table
+
+
+def play_mode_names(spark: SparkSession, base: str) -> DataFrame:
+    return PM.play_mode_names(read_table(spark, base, "play_modes"))
+
+
+def classify_play_mode(spark: SparkSession, base: str) -> DataFrame:
+    """Every issue with the code of the first play-mode rule its label contains."""
+    return PM.classify_play_mode(read_table(spark, base, "issue_dim", ["issue_pk", "issue_playmode"]),
+                                 read_table(spark, base, "play_modes"))
