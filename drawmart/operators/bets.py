@@ -173,6 +173,21 @@ def maps_to_bets(df: DataFrame, out: str = "bets") -> DataFrame:
     return df.withColumn(out, F.transform(keys, line)).drop(*D2_MAP_COLUMNS)
 
 
+def explode_lines(df: DataFrame, bets: str = "bets", pos: str = "position", value: str = "line",
+                  keep=None) -> DataFrame:
+    """One row per element of the ``bets`` array, with its 0-based index ``pos``.
+
+    An outer explode followed by a filter on the index gives the rows of a
+    plain ``posexplode``; the outer form stops the optimizer from inferring a
+    ``size(bets) > 0`` filter and pushing the whole pricing expression that
+    builds ``bets`` below the de-duplication, where it would be evaluated
+    twice and bloat the plan.
+    """
+    cols = [c for c in (keep if keep is not None else df.columns) if c != bets]
+    out = df.select(*cols, F.posexplode_outer(bets).alias(pos, value))
+    return out.where(F.col(pos).isNotNull())
+
+
 def expand_draws(df: DataFrame, draws: Column, first_issue: Column) -> DataFrame:
     """One row per draw ``i`` in ``0..draws-1`` with ``valid_issue = first_issue + i``.
 

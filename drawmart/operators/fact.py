@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from drawmart.functions import betrules as R
 from drawmart.functions import columns as C
+from drawmart.operators.bets import explode_lines
 from drawmart.operators.joins import bounded_broadcast
 
 # Three-digit game prefix of fact issue keys.
@@ -42,8 +43,8 @@ def explode_fact_lines(d2: DataFrame) -> DataFrame:
 
     Lines come from the in-memory ``bets`` array, already in position order.
     """
-    return d2.select("*", ticket_play_types(F.col("bets")).alias("_ticket_pl"),
-                     F.posexplode("bets").alias("cs_index", "line")).drop("bets")
+    with_types = d2.select("*", ticket_play_types(F.col("bets")).alias("_ticket_pl"))
+    return explode_lines(with_types, pos="cs_index")
 
 
 def _line_measures(d2_lines: DataFrame) -> dict:

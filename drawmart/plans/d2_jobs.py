@@ -7,6 +7,8 @@ under the session's shared folder and return what the target holds.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,31 +62,47 @@ def beijing_tickets_to_d2(spark: SparkSession, base: str) -> DataFrame:
     return _read_back(spark, f"{out}/d2", d2, K.BJ_D2_COLUMNS)
 
 
-def append_daily_d2_job(spark: SparkSession, raw: DataFrame, target: str, days) -> None:
-    """Append each load day's conformed rows to ``target``, one day after another.
+def append_daily_d2_job(raw: DataFrame, target: str, days=None) -> DataFrame:
+    """Append the conformed rows of the given load days (all when ``days`` is None).
 
-    Each day is conformed from that day's raw rows alone (dt = the day) and
-    appended; stored rows are never rewritten, so appending a day twice
-    doubles it.
+    Conformance is row-local apart from de-duplication, whose key holds the
+    load day, so conforming every day in one pass with ``dt`` = each row's own
+    ``etl_date`` gives exactly the rows of a day-by-day run, in one job and
+    one shuffle. Rows are appended; stored rows are never rewritten, so
+    appending a day twice doubles it. Returns the appended D2 rows.
     """
-    for day in days:
-        day_rows = raw.where(F.col("etl_date") == F.lit(day))
-        d2 = K.beijing_d2(K.beijing_priced(day_rows), dt=day)
-        sinks.append_rows(d2, target, by=BJ_PARTITIONS)
+    if days is not None:
+        raw = raw.where(F.col("etl_date").isin(*days))
+    d2 = K.beijing_d2(K.beijing_priced(raw))
+    sinks.append_rows(d2, target, by=BJ_PARTITIONS)
+    return d2
 
 
 def append_daily_d2(spark: SparkSession, base: str) -> DataFrame:
-    """Rows and stake per (dt, cwl_id) of a D2 table built by daily appends."""
+    """Rows and stake per (dt, cwl_id) of a D2 table built by daily appends.
+
+    The feed is appended in two loads (load days before the middle of the span,
+    then the rest), so the second load lands on a table that already holds rows.
+    """
     raw = read_table(spark, base, "bj_tickets")
-    days = [r[0] for r in raw.select("etl_date").distinct().orderBy("etl_date").collect()]
     out = f"{run_dir(spark, 'append_d2')}/d2"
-    append_daily_d2_job(spark, raw, out, days)
-    like = K.beijing_d2(K.beijing_priced(raw))
-    stored = spark.read.schema(like.schema).parquet(out)
+    span = raw.agg(F.min("etl_date"), F.max("etl_date")).first()
+    if span[0] is None:
+        d2 = append_daily_d2_job(raw, out)
+    else:
+        middle = _middle_day(span[0], span[1])
+        d2 = append_daily_d2_job(raw.where(F.col("etl_date") < F.lit(middle)), out)
+        append_daily_d2_job(raw.where(F.col("etl_date") >= F.lit(middle)), out)
+    stored = spark.read.schema(d2.schema).parquet(out)
     return stored.groupBy("dt", "cwl_id").agg(F.count(F.lit(1)).alias("rows"),
                                                F.sum("total_cost").cast("long").alias("total_cost"))
 
 
+def _middle_day(lo: str, hi: str) -> str:
+    a, b = _dt.date.fromisoformat(lo[:10]), _dt.date.fromisoformat(hi[:10])
+    return (a + (b - a) / 2).isoformat()
+
+
 def rewrite_issue_partitions(spark: SparkSession, base: str) -> DataFrame:
     """Dynamic partition overwrite, shown on D2: a second write of a subset
     replaces only the (cwl_id, valid_issue) partitions it has rows for."""
@@ -183,7 +201,7 @@ def d2_bet_lines(spark: SparkSession, base: str) -> DataFrame:
     as_text = stored.select(*[F.col(c).cast(text_maps[c].dataType).alias(c) if c.endswith("_map")
                               else F.col(c) for c in stored.columns])
     lines = B.maps_to_bets(as_text)
-    return lines.select("ticket_id", "valid_issue", F.explode("bets").alias("b")).select(
+    return B.explode_lines(lines, pos="_i", value="b", keep=("ticket_id", "valid_issue")).select(
         "ticket_id", "valid_issue", F.col("b.position").alias("position"),
         F.col("b.play_type").alias("play_type"), F.col("b.bet_number").alias("bet_number"),
         F.col("b.times").alias("times"), F.col("b.total_num").alias("total_num"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawmart.operators import conform as K
+from drawmart.operators.bets import explode_lines
 from drawmart.sources.tables import read_table
 
 
@@ -56,9 +57,8 @@ def valid_sales(spark: SparkSession, base: str, migrate_stations: bool = True) -
 def valid_lines(spark: SparkSession, base: str) -> DataFrame:
     """One row per bet line of :func:`valid_sales`, with its 0-based ``position``."""
     sales = valid_sales(spark, base)
-    return sales.select("province", "cwl_id", "station_id", "valid_issue",
-                        F.posexplode("bets").alias("position", "line")) \
-        .select("province", "cwl_id", "station_id", "valid_issue", "position", "line.*")
+    keep = ("province", "cwl_id", "station_id", "valid_issue")
+    return explode_lines(sales, keep=keep).select(*keep, "position", "line.*")
 
 
 # --------------------------------------------------------------------------

@@ -41,11 +41,15 @@ def overwrite_dynamic_partitions(df: DataFrame, target: str, by, **static) -> No
 
 
 def append_rows(df: DataFrame, target: str, by=None) -> None:
-    """Append to a table; stored rows are never rewritten."""
-    w = df.write.mode("append")
-    if by:
-        w = w.partitionBy(*by)
-    w.parquet(target)
+    """Append to a table; stored rows are never rewritten.
+
+    With partition keys, a rebalance on them (split and merged by adaptive
+    execution) gives each partition few new files instead of one per task.
+    """
+    if not by:
+        df.write.mode("append").parquet(target)
+        return
+    df.hint("rebalance", *by).write.mode("append").partitionBy(*by).parquet(target)
 
 
 def write_compacted(df: DataFrame, target: str, files: int, by) -> None:
