@@ -67,6 +67,11 @@ def sale_day(c) -> Column:
     return F.translate(F.substring(_c(c), 1, 10), "/", "-")
 
 
+def parse_day(c) -> Column:
+    """The date of a text's first ten characters ``yyyy-MM-dd``; anything else gives NULL."""
+    return F.to_date(F.try_to_timestamp(F.substring(_c(c), 1, 10), F.lit("yyyy-MM-dd")))
+
+
 def day_label(day) -> Column:
     """A ``yyyy-MM-dd`` day as the report label ``yyyy年MM月dd日``."""
     return F.date_format(F.to_date(_c(day), "yyyy-MM-dd"), "yyyy年MM月dd日")

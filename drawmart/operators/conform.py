@@ -127,19 +127,20 @@ def migrate_station_id(station: Column) -> Column:
 
 
 def beijing_priced(raw: DataFrame, game: str | None = None, sold_before: str | None = None,
-                   hash_columns=None) -> DataFrame:
+                   hash_columns=None, dedupe: bool = True) -> DataFrame:
     """De-duplicated terminal tickets with ``raw_hash``, ``cwl_id``, priced ``bets``
     and ``bad_position``; one row per distinct raw row.
 
     ``hash_columns`` defaults to every column of ``raw`` in order (the 34 feed
-    columns plus the load day when present).
+    columns plus the load day when present). A stream passes ``dedupe=False``
+    after removing repeats itself with state kept across micro-batches.
     """
     if game is not None:
         raw = filter_game(raw, game)
     if sold_before is not None:
         raw = filter_sold_before(raw, sold_before)
     cols = list(hash_columns or raw.columns)
-    df = dedupe_raw(raw)
+    df = dedupe_raw(raw) if dedupe else raw
     df = df.withColumn("raw_hash", C.row_fingerprint(cols))
     df = df.withColumn("cwl_id", game_of_product(F.col("traprod"))).where(F.col("cwl_id").isNotNull())
     return B.price_terminal_slots(df)

@@ -176,7 +176,7 @@ def late_arrivals_report(spark: SparkSession, base: str, late_days: int = 2) ->
     for feed, table, time_col in (("bj", "bj_tickets", "tratime"), ("fj", "fj_tickets", "sale_time"),
                                   ("yn", "yn_tickets", "sales_time")):
         df = read_table(spark, base, table, columns=["etl_date", time_col])
-        lag = F.datediff(F.to_date("etl_date"), F.to_date(F.substring(F.col(time_col), 1, 10)))
+        lag = F.datediff(C.parse_day("etl_date"), C.parse_day(time_col))
         per = df.select("etl_date", lag.alias("lag")).groupBy("etl_date").agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum((F.col("lag") >= late_days).cast("long")).alias("late_rows"),
