@@ -53,16 +53,20 @@ VENDOR_RULES = {
 }
 
 
+def rule_map_sql(rules: dict) -> str:
+    """The rules as one SQL map literal ``'game|code' -> (kind, pick)``."""
+    entries = ", ".join(f"'{g}|{c}', named_struct('kind', '{kind}', 'pick', {pick})"
+                        for (g, c), (kind, pick) in sorted(rules.items()))
+    return f"map({entries})"
+
+
 def rule_lookup(rules: dict, game: Column, code: Column) -> Column:
     """Struct ``(kind, pick)`` of a board's rule, NULL when undecodable.
 
-    The rules become one literal map, which Catalyst folds into a constant.
+    The rules become one literal map, which Catalyst folds into a constant;
+    it is written as SQL text so the whole map is built in one step.
     """
-    entries = []
-    for (g, c), (kind, pick) in sorted(rules.items()):
-        entries += [F.lit(f"{g}|{c}"), F.struct(F.lit(kind).alias("kind"), F.lit(pick).alias("pick"))]
-    rule_map = F.create_map(*entries)
-    return F.try_element_at(rule_map, F.concat_ws("|", game, code))
+    return F.try_element_at(F.expr(rule_map_sql(rules)), F.concat_ws("|", game, code))
 
 
 def count_numbers(text: Column) -> Column:
@@ -89,6 +93,16 @@ def binomial(n: Column, k: Column, max_k: int = 10) -> Column:
     return F.when((k < 0) | (k > max_k), F.lit(None).cast("long")).when(n < k, F.lit(0).cast("long")).otherwise(c)
 
 
+def binomial_sql(n: str, k: str, max_k: int = 10) -> str:
+    """SQL text of :func:`binomial` over the SQL expressions ``n`` and ``k``."""
+    c = "CAST(1 AS BIGINT)"
+    for j in range(1, max_k + 1):
+        c = (f"(({c}) * CAST(IF({k} >= {j}, {n} - {k} + {j}, 1) AS BIGINT))"
+             f" div CAST(IF({k} >= {j}, {j}, 1) AS BIGINT)")
+    return (f"CASE WHEN {k} < 0 OR {k} > {max_k} THEN CAST(NULL AS BIGINT)"
+            f" WHEN {n} < {k} THEN CAST(0 AS BIGINT) ELSE {c} END")
+
+
 def board_shape(rules: dict, game: Column, code: Column, numbers: Column) -> Column:
     """Struct ``(decodable, kind, pick, n, blues)`` of one board under a rule table.
 
@@ -123,6 +137,20 @@ def shape_bets(shape: Column, max_k: int = 10) -> Column:
     return F.when(kind == SINGLE, F.lit(1).cast("long")).otherwise(combos * factor)
 
 
+def shape_bets_sql(shape: str, max_k: int = 10) -> str:
+    """SQL text of :func:`shape_bets` for the struct column or field named ``shape``.
+
+    Building the chain as one SQL expression keeps plan construction to a
+    single step per board slot.
+    """
+    kind = f"{shape}.kind"
+    factor = (f"CASE WHEN {kind} = '{SINGLE}' THEN 0 WHEN {kind} = '{PICK}' THEN 1"
+              f" WHEN {kind} = '{TWO_ZONE_PICK}' THEN {shape}.blues END")
+    k = f"(CASE WHEN {kind} = '{SINGLE}' THEN 0 ELSE {shape}.pick END)"
+    combos = binomial_sql(f"{shape}.n", k, max_k)
+    return f"CASE WHEN {kind} = '{SINGLE}' THEN CAST(1 AS BIGINT) ELSE ({combos}) * ({factor}) END"
+
+
 def max_pick(rules: dict) -> int:
     return max(p for _, p in rules.values())
 

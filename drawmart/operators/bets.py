@@ -44,7 +44,8 @@ def price_terminal_slots(df: DataFrame, game: str = "cwl_id",
         for n in slots])
     max_k = R.max_pick(rules)
     counted = shaped.select(*keep, *[F.col(f"_shape{n}") for n in slots], *[
-        R.shape_bets(F.col(f"_shape{n}"), max_k).cast("int").alias(f"_bets{n}") for n in slots])
+        F.expr(f"CAST(({R.shape_bets_sql(f'_shape{n}', max_k)}) AS INT)").alias(f"_bets{n}")
+        for n in slots])
     lines = []
     for n in slots:
         times = to_int(F.trim(F.col(f"brd{n}_2")))
