@@ -107,6 +107,17 @@ def cancellation_rate_by_station(spark: SparkSession, base: str) -> DataFrame:
     return per.withColumn("rate", F.col("cancelled") / F.col("tickets"))
 
 
+CANCELLATION_RATE_BY_STATION_SQL = """
+SELECT CASE WHEN length(traagt) = 6 THEN '11' || traagt ELSE traagt END AS station_id,
+       CAST(count(*) AS BIGINT) AS tickets,
+       CAST(count(*) FILTER (WHERE iscancel = 1) AS BIGINT) AS cancelled,
+       CAST(count(*) FILTER (WHERE ismancan = 1) AS BIGINT) AS manual,
+       count(*) FILTER (WHERE iscancel = 1) / count(*) AS rate
+FROM (SELECT DISTINCT * FROM bj_tickets)
+GROUP BY 1
+"""
+
+
 TOP_STATIONS = 10
 
 
@@ -170,6 +181,24 @@ def duplicate_raw_rows(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+DUPLICATE_RAW_ROWS_SQL = """
+WITH feeds AS (
+  SELECT 'bj' AS feed, etl_date AS day, count(*) AS n FROM bj_tickets GROUP BY ALL
+  UNION ALL SELECT 'fj', etl_date, count(*) FROM fj_tickets GROUP BY ALL
+  UNION ALL SELECT 'yn', etl_date, count(*) FROM yn_tickets GROUP BY ALL
+  UNION ALL SELECT 'pack', substr(tratime, 1, 10), count(*) FROM pack_sales GROUP BY ALL
+), distinct_rows AS (
+  SELECT 'bj' AS feed, etl_date AS day, count(*) AS d FROM (SELECT DISTINCT * FROM bj_tickets) GROUP BY ALL
+  UNION ALL SELECT 'fj', etl_date, count(*) FROM (SELECT DISTINCT * FROM fj_tickets) GROUP BY ALL
+  UNION ALL SELECT 'yn', etl_date, count(*) FROM (SELECT DISTINCT * FROM yn_tickets) GROUP BY ALL
+  UNION ALL SELECT 'pack', substr(tratime, 1, 10), count(*) FROM (SELECT DISTINCT * FROM pack_sales) GROUP BY ALL
+)
+SELECT f.feed, f.day, CAST(f.n AS BIGINT) AS rows, CAST(d.d AS BIGINT) AS distinct_rows,
+       CAST(f.n - d.d AS BIGINT) AS repeats
+FROM feeds f JOIN distinct_rows d ON f.feed = d.feed AND f.day IS NOT DISTINCT FROM d.day
+"""
+
+
 def late_arrivals_report(spark: SparkSession, base: str, late_days: int = 2) -> DataFrame:
     """Per feed and load day: rows, rows loaded ``late_days`` or more after sale, worst delay."""
     out = None
@@ -186,6 +215,24 @@ def late_arrivals_report(spark: SparkSession, base: str, late_days: int = 2) ->
     return out
 
 
+LATE_ARRIVALS_REPORT_SQL = """
+WITH lags AS (
+  SELECT 'bj' AS feed, etl_date,
+         date_diff('day', try_cast(substr(tratime, 1, 10) AS DATE), try_cast(etl_date AS DATE)) AS lag
+  FROM bj_tickets
+  UNION ALL SELECT 'fj', etl_date,
+         date_diff('day', try_cast(substr(sale_time, 1, 10) AS DATE), try_cast(etl_date AS DATE))
+  FROM fj_tickets
+  UNION ALL SELECT 'yn', etl_date,
+         date_diff('day', try_cast(substr(sales_time, 1, 10) AS DATE), try_cast(etl_date AS DATE))
+  FROM yn_tickets
+)
+SELECT feed, etl_date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE lag >= 2) AS BIGINT) AS late_rows, CAST(max(lag) AS INT) AS max_lag
+FROM lags GROUP BY feed, etl_date
+"""
+
+
 # Relative standard deviation asked of the HyperLogLog++ sketches.
 DISTINCT_RSD = 0.02
 # Accuracy of percentile_approx: rank error at most N / accuracy.
@@ -260,3 +307,14 @@ def bet_count_mismatches(spark: SparkSession, base: str) -> DataFrame:
 def fujian_repair_trace(spark: SparkSession, base: str) -> DataFrame:
     """Every Fujian row with its original and repaired bet text and whether the repair applied."""
     return K.fujian_repair_trace(read_table(spark, base, "fj_tickets"))
+
+
+FUJIAN_REPAIR_TRACE_SQL = """
+SELECT serial, valid_issue, cwl_id, bet_number,
+       CASE WHEN applies THEN replace(bet_number, '^', '$') ELSE bet_number END AS repaired_text,
+       CASE WHEN applies THEN 'true' ELSE 'false' END AS repaired,
+       play_serial_number AS play
+FROM (SELECT *, coalesce(cwl_id = '90016' AND play_serial_number = '6'
+                         AND starts_with(trim(bet_number), '20'), false) AS applies
+      FROM fj_tickets)
+"""

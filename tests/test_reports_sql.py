@@ -9,19 +9,32 @@ import pytest
 
 from drawmart.plans import reports
 
-TABLES = ("bj_tickets", "fj_tickets", "yn_tickets")
+CASES = {
+    "issue_sales_3d": (reports.issue_sales_3d, reports.ISSUE_SALES_3D_SQL),
+    "duplicate_raw_rows": (reports.duplicate_raw_rows, reports.DUPLICATE_RAW_ROWS_SQL),
+    "late_arrivals_report": (reports.late_arrivals_report, reports.LATE_ARRIVALS_REPORT_SQL),
+    "cancellation_rate_by_station": (reports.cancellation_rate_by_station,
+                                     reports.CANCELLATION_RATE_BY_STATION_SQL),
+    "fujian_repair_trace": (reports.fujian_repair_trace, reports.FUJIAN_REPAIR_TRACE_SQL),
+}
 
 
 def duck(folder: str, sql: str):
     con = duckdb.connect()
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    for f in os.listdir(folder):
+        if f.endswith(".parquet"):
+            con.sql(f"CREATE VIEW {f[:-len('.parquet')]} AS SELECT * FROM '{folder}/{f}'")
     return con.sql(sql).fetchall()
 
 
+def _norm(rows):
+    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows),
+                  key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_issue_sales_3d_matches_sql(spark, tables_root, folder):
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_report_matches_sql(spark, tables_root, folder, name):
+    query, sql = CASES[name]
     base = os.path.join(tables_root, folder)
-    got = sorted(tuple(r) for r in reports.issue_sales_3d(spark, base).collect())
-    want = sorted(tuple(r) for r in duck(base, reports.ISSUE_SALES_3D_SQL))
-    assert got == want
+    assert _norm(query(spark, base).collect()) == _norm(duck(base, sql))
