@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawmart.functions import columns as C
-from drawmart.operators.joins import bounded_broadcast
+
+
+# Rule count under which the rule list is broadcast to every task.
+PLAY_MODE_BROADCAST_ROWS = 100_000
 
 
 def play_mode_names(rules: DataFrame) -> DataFrame:
@@ -16,21 +19,30 @@ def play_mode_names(rules: DataFrame) -> DataFrame:
 
 
 def classify_play_mode(labels: DataFrame, rules: DataFrame, key: str = "issue_pk",
-                       label: str = "issue_playmode") -> DataFrame:
+                       label: str = "issue_playmode",
+                       max_rules: int = PLAY_MODE_BROADCAST_ROWS) -> DataFrame:
     """Each label row with the code of the lowest-``pos`` rule whose name occurs in the label.
 
-    Substring matching is turned into an equi-join: every label is expanded to
-    its distinct substrings (labels are short codes like ``01$双色球``) and
-    joined on the rule name to the broadcast rule table, then the smallest
-    position wins per label. An empty rule name occurs in every label. Labels
-    that match nothing get a NULL code.
+    The rule list is configuration: after a size check it is broadcast and
+    matched with a containment join, so every label meets every rule inside
+    its own task. An empty rule name occurs in every label; labels that match
+    nothing get a NULL code. A rule list past the bound is matched through an
+    equi-join on the labels' substrings instead.
     """
     named = rules.select(C.play_mode_name(F.col("cp_play_mode")).alias("_name"), "pos", "code")
-    named = bounded_broadcast(named)
+    if named.limit(max_rules + 1).count() <= max_rules:
+        hits = labels.select(key, label).join(
+            F.broadcast(named), F.col(label).contains(F.col("_name")), "left")
+    else:
+        hits = _substring_matches(labels.select(key, label), named, key, label)
+    return hits.groupBy(key, label).agg(F.min_by("code", "pos").alias("code"))
+
+
+def _substring_matches(labels: DataFrame, named: DataFrame, key: str, label: str) -> DataFrame:
+    """Labels expanded to their distinct substrings and equi-joined on the rule name."""
     n = F.char_length(F.col(label))
     starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
     subs = labels.select(key, label, F.explode(starts).alias("_s")).select(
         key, label, "_s", F.explode(F.sequence(F.lit(0), F.greatest(n - F.col("_s") + 1, F.lit(0)))).alias("_l"))
     subs = subs.select(key, label, F.substring(F.col(label), F.col("_s"), F.col("_l")).alias("_name")).distinct()
-    hits = subs.join(named, "_name", "left")
-    return hits.groupBy(key, label).agg(F.min_by("code", "pos").alias("code"))
+    return subs.join(named, "_name", "left")

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from drawmart.plans import reports
+from drawmart.plans import reference_jobs, reports
 
 CASES = {
     "issue_sales_3d": (reports.issue_sales_3d, reports.ISSUE_SALES_3D_SQL),
@@ -16,6 +16,7 @@ CASES = {
     "cancellation_rate_by_station": (reports.cancellation_rate_by_station,
                                      reports.CANCELLATION_RATE_BY_STATION_SQL),
     "fujian_repair_trace": (reports.fujian_repair_trace, reports.FUJIAN_REPAIR_TRACE_SQL),
+    "classify_play_mode": (reference_jobs.classify_play_mode, reference_jobs.CLASSIFY_PLAY_MODE_SQL),
 }
 
 
