@@ -61,3 +61,42 @@ def instant_sales_by_product_month(spark: SparkSession, base: str) -> DataFrame:
     rows = instant_d2(spark, base).withColumn("month", F.substring("jkp_date", 1, 7))
     return rows.groupBy("jkp_game", "month").agg(
         F.count(F.lit(1)).alias("tickets"), F.sum("jkp_cost").cast("decimal(30,2)").alias("value"))
+
+
+# Reference SQL (DuckDB) for the pack reports: the catalogue joins and the
+# expansion into single tickets restated over the raw tables.
+_INSTANT_ROWS_SQL = """
+WITH game AS (
+  SELECT c.traprod, n.gamename FROM instant_catalog c JOIN instant_names n ON c.traprod = n.traprod
+), joined AS (
+  SELECT p.*, s.piecesinunit, s.price AS pack_price
+  FROM pack_sales p JOIN game g ON p.product = g.traprod JOIN pack_sizes s ON p.product = s.traprod
+), tickets AS (
+  SELECT joined.*, i FROM joined,
+         LATERAL (SELECT unnest(range(1, coalesce(try_cast(piecesinunit AS INTEGER), 0) + 1)) AS i)
+)
+"""
+
+INSTANT_DELIVERIES_BY_STATION_SQL = _INSTANT_ROWS_SQL + """
+SELECT totraagt AS jkp_to_station, CAST(count(*) AS BIGINT) AS tickets,
+       CAST(count(DISTINCT concat_ws('_', batchnumber, unit)) AS BIGINT) AS packs,
+       CAST(sum(CAST(pack_price AS DECIMAL(20, 2))) AS DECIMAL(30, 2)) AS value
+FROM tickets GROUP BY totraagt
+"""
+
+INSTANT_SALES_BY_PRODUCT_MONTH_SQL = _INSTANT_ROWS_SQL + """
+SELECT gamenumber AS jkp_game, substr(tratime, 1, 7) AS month, CAST(count(*) AS BIGINT) AS tickets,
+       CAST(sum(CAST(pack_price AS DECIMAL(20, 2))) AS DECIMAL(30, 2)) AS value
+FROM tickets GROUP BY ALL
+"""
+
+PACK_AMOUNT_MISMATCHES_SQL = """
+WITH game AS (
+  SELECT c.traprod FROM instant_catalog c JOIN instant_names n ON c.traprod = n.traprod
+)
+SELECT p.batchnumber, p.unit, p.product, CAST(p.wageramt AS DECIMAL(20, 2)) AS wageramt,
+       CAST(CAST(s.price AS DECIMAL(20, 2)) * CAST(s.piecesinunit AS DECIMAL(20, 0)) AS DECIMAL(20, 2)) AS expected
+FROM pack_sales p JOIN game g ON p.product = g.traprod JOIN pack_sizes s ON p.product = s.traprod
+WHERE CAST(p.wageramt AS DECIMAL(20, 2)) IS DISTINCT FROM
+      CAST(CAST(s.price AS DECIMAL(20, 2)) * CAST(s.piecesinunit AS DECIMAL(20, 0)) AS DECIMAL(20, 2))
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from drawmart.plans import reference_jobs, reports
+from drawmart.plans import instant_jobs, reference_jobs, reports
 
 CASES = {
     "issue_sales_3d": (reports.issue_sales_3d, reports.ISSUE_SALES_3D_SQL),
@@ -17,6 +17,11 @@ CASES = {
                                      reports.CANCELLATION_RATE_BY_STATION_SQL),
     "fujian_repair_trace": (reports.fujian_repair_trace, reports.FUJIAN_REPAIR_TRACE_SQL),
     "classify_play_mode": (reference_jobs.classify_play_mode, reference_jobs.CLASSIFY_PLAY_MODE_SQL),
+    "instant_deliveries_by_station": (instant_jobs.instant_deliveries_by_station,
+                                      instant_jobs.INSTANT_DELIVERIES_BY_STATION_SQL),
+    "instant_sales_by_product_month": (instant_jobs.instant_sales_by_product_month,
+                                       instant_jobs.INSTANT_SALES_BY_PRODUCT_MONTH_SQL),
+    "pack_amount_mismatches": (instant_jobs.pack_amount_mismatches, instant_jobs.PACK_AMOUNT_MISMATCHES_SQL),
 }
 
 
