@@ -70,3 +70,19 @@ def audit_mismatches(spark: SparkSession, base: str) -> DataFrame:
 def reconcile_full_outer(spark: SparkSession, base: str) -> DataFrame:
     """The audit with cube-only keys reported as well (official columns NULL, result false)."""
     return audit_frame(spark, base, how="full").select(*A.AUDIT_COLUMNS)
+
+
+OFFICIAL_SALES_SNAPSHOT_SQL = """
+WITH labelled AS (
+  SELECT *, CASE WHEN provinceid = '40' THEN '50' ELSE provinceid END || '$' || provincename AS province
+  FROM official_sales
+)
+SELECT gameid,
+       CASE gamename WHEN '快乐8(新)' THEN '快乐8' WHEN '3D' THEN '福彩3D' ELSE gamename END AS gamename,
+       '第' || coalesce(drawnumber, '') || '期' AS drawnumber, province AS provinceid, sales,
+       datadate AS cur_date
+FROM labelled WHERE gameid <> '01000' AND gamename <> '快乐8'
+UNION ALL
+SELECT DISTINCT '64', gamename, '第' || replace(datadate, '-', '') || '期', province, sales, datadate
+FROM labelled WHERE gameid = '01000'
+"""

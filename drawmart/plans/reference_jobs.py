@@ -26,3 +26,13 @@ SELECT i.issue_pk, i.issue_playmode, arg_min(r.code, r.pos) AS code
 FROM issue_dim i LEFT JOIN rules r ON contains(i.issue_playmode, r.name)
 GROUP BY i.issue_pk, i.issue_playmode
 """
+
+
+PLAY_MODE_NAMES_SQL = """
+SELECT pos, string_split(cp_play_mode, '$')[-1] AS name,
+       CASE WHEN strpos(cp_play_mode, '-') = 0 THEN NULL
+            WHEN length(split_part(cp_play_mode, '-', 2)) > 2
+              THEN left(split_part(cp_play_mode, '-', 2), length(split_part(cp_play_mode, '-', 2)) - 2)
+            ELSE '' END AS pick
+FROM play_modes
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from drawmart.plans import instant_jobs, reference_jobs, reports
+from drawmart.plans import audit_jobs, instant_jobs, reference_jobs, reports
 
 CASES = {
     "issue_sales_3d": (reports.issue_sales_3d, reports.ISSUE_SALES_3D_SQL),
@@ -22,6 +22,8 @@ CASES = {
     "instant_sales_by_product_month": (instant_jobs.instant_sales_by_product_month,
                                        instant_jobs.INSTANT_SALES_BY_PRODUCT_MONTH_SQL),
     "pack_amount_mismatches": (instant_jobs.pack_amount_mismatches, instant_jobs.PACK_AMOUNT_MISMATCHES_SQL),
+    "play_mode_names": (reference_jobs.play_mode_names, reference_jobs.PLAY_MODE_NAMES_SQL),
+    "official_sales_snapshot": (audit_jobs.official_sales_snapshot, audit_jobs.OFFICIAL_SALES_SNAPSHOT_SQL),
 }
 
 
