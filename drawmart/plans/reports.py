@@ -157,6 +157,49 @@ def province_game_day_sales(spark: SparkSession, base: str) -> DataFrame:
     return _totals(sales, "province", "cwl_id", "sale_day")
 
 
+TREND_DAYS = 7
+
+
+def daily_sales_trend(spark: SparkSession, base: str, days: int = TREND_DAYS) -> DataFrame:
+    """Valid tickets and sales per game and sale day, with the trailing ``days``-day
+    sales total and daily average, across the three feeds."""
+    return sales_trend(TK.valid_sales(spark, base), days)
+
+
+def sales_trend(sales: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+    """Per game and sale day: tickets, sales, and the sales of the ``days`` calendar
+    days ending that day (days without sales count as 0) with their daily average.
+
+    The window runs over per-day totals, so each game's window partition holds
+    one row per sale day however busy the game is.
+    """
+    dated = sales.withColumn("sale_day", C.parse_day(F.col("order_datetime")))
+    per_day = _totals(dated.where(F.col("sale_day").isNotNull()), "cwl_id", "sale_day")
+    trailing = Window.partitionBy("cwl_id").orderBy(F.unix_date(F.col("sale_day"))) \
+        .rangeBetween(-(days - 1), 0)
+    total = F.sum("sales").over(trailing)
+    return per_day.select(
+        "cwl_id", F.date_format("sale_day", "yyyy-MM-dd").alias("sale_day"), "tickets", "sales",
+        total.cast("long").alias("trailing_sales"),
+        (total / F.lit(days)).cast("double").alias("trailing_daily_avg"))
+
+
+def station_game_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Each station's sales per game and that game's share of the station's sales."""
+    return game_mix(TK.valid_sales(spark, base))
+
+
+def game_mix(sales: DataFrame) -> DataFrame:
+    """Tickets and sales per (station, game), and the game's share of the station's sales.
+
+    Totals are aggregated per (station, game) first; the station total is a
+    window over those few rows per station, not over tickets.
+    """
+    per = _totals(sales, "station_id", "cwl_id")
+    station_total = F.sum("sales").over(Window.partitionBy("station_id"))
+    return per.withColumn("share", F.try_divide(F.col("sales").cast("double"), station_total))
+
+
 def _feed_days(spark: SparkSession, base: str):
     yield "bj", read_table(spark, base, "bj_tickets"), F.col("etl_date")
     yield "fj", read_table(spark, base, "fj_tickets"), F.col("etl_date")
