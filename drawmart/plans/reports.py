@@ -152,6 +152,13 @@ def national_issue_sales(spark: SparkSession, base: str) -> DataFrame:
         F.count_distinct("province").cast("int").alias("provinces"))
 
 
+NATIONAL_ISSUE_SALES_SQL = "WITH " + TK.sales_cte_sql() + """
+SELECT cwl_id, valid_issue, count(*) AS tickets, CAST(sum(total_cost) AS BIGINT) AS sales,
+       CAST(count(DISTINCT province) AS INTEGER) AS provinces
+FROM sales GROUP BY cwl_id, valid_issue
+"""
+
+
 def province_game_day_sales(spark: SparkSession, base: str) -> DataFrame:
     sales = TK.valid_sales(spark, base).withColumn("sale_day", C.sale_day(F.col("order_datetime")))
     return _totals(sales, "province", "cwl_id", "sale_day")
@@ -200,6 +207,25 @@ def game_mix(sales: DataFrame) -> DataFrame:
     return per.withColumn("share", F.try_divide(F.col("sales").cast("double"), station_total))
 
 
+PROVINCE_GAME_DAY_SALES_SQL = "WITH " + TK.sales_cte_sql() + """
+SELECT province, cwl_id, translate(substr(order_datetime, 1, 10), '/', '-') AS sale_day,
+       count(*) AS tickets, CAST(sum(total_cost) AS BIGINT) AS sales
+FROM sales GROUP BY ALL
+"""
+
+STATION_DAILY_SALES_SQL = "WITH " + TK.sales_cte_sql() + """
+SELECT station_id, translate(substr(order_datetime, 1, 10), '/', '-') AS sale_day,
+       count(*) AS tickets, CAST(sum(total_cost) AS BIGINT) AS sales
+FROM sales GROUP BY ALL
+"""
+
+SALES_BY_PLAY_TYPE_SQL = "WITH " + TK.sales_cte_sql() + """
+SELECT cwl_id, play_type, count(*) AS lines, CAST(sum(total_num) AS BIGINT) AS bets,
+       CAST(sum(line_cost) AS BIGINT) AS sales
+FROM sale_lines GROUP BY ALL
+"""
+
+
 def _feed_days(spark: SparkSession, base: str):
     yield "bj", read_table(spark, base, "bj_tickets"), F.col("etl_date")
     yield "fj", read_table(spark, base, "fj_tickets"), F.col("etl_date")

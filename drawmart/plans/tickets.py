@@ -135,3 +135,100 @@ bj_d2 AS (
   FROM (SELECT *, unnest(range(0, CASE WHEN cwl_id = '10002' THEN greatest(draws, 0) ELSE 1 END)) AS i
         FROM bj_rows WHERE cwl_id IS NOT NULL AND rid NOT IN (SELECT rid FROM bj_bad))
 )"""
+
+
+# Reference SQL (DuckDB) for the two vendor feeds, over views ``fj_tickets`` and
+# ``yn_tickets``: boards split from the bet text, priced, and the accepted rows.
+# Views: fj_lines / yn_lines (priced boards by rid and 0-based pos), fj_d2 and
+# yn_d2 (conformed rows), and sales / sale_lines over all three feeds.
+
+def _vendor_board_sql(feed: str, text: str) -> str:
+    rules = ", ".join(
+        [f"('10002', '{c}', 'single', 0)" for c in ("2000", "2010", "2011")]
+        + [f"('90016', '20{k}', 'pick', {k})" for k in range(1, 10)]
+        + ["('90016', '200', 'pick', 10)", "('10003', '7', 'pick', 7)", "('10001', '6', 'two_zone', 6)"])
+    return f"""
+{feed}_rules(cwl_id, code, kind, pick) AS (VALUES {rules}),
+{feed}_boards AS (
+  SELECT rid, cwl_id, unnest(string_split(trim({text}), ';')) AS board,
+         unnest(range(0, len(string_split(trim({text}), ';')))) AS pos
+  FROM {feed}_rows
+),
+{feed}_shapes AS (
+  SELECT b.rid, b.pos, len(string_split(b.board, '$')) = 3 AS well_formed,
+         string_split(b.board, '$')[1] AS play_type,
+         TRY_CAST(string_split(b.board, '$')[2] AS INTEGER) AS times,
+         trim(string_split(b.board, '$')[3]) AS bet_number, r.kind, r.pick
+  FROM {feed}_boards b LEFT JOIN {feed}_rules r
+    ON r.cwl_id = b.cwl_id AND r.code = string_split(b.board, '$')[1]
+),
+{feed}_counted AS (
+  SELECT *,
+    CASE WHEN kind = 'two_zone' THEN {_count_sql("split_part(bet_number, '+', 1)")}
+         ELSE {_count_sql("bet_number")} END AS n,
+    CASE WHEN position('+' IN bet_number) > 0 THEN {_count_sql("string_split(bet_number, '+')[-1]")}
+         ELSE 0 END AS blues
+  FROM {feed}_shapes
+),
+{feed}_lines AS (
+  SELECT rid, pos, well_formed, kind, times, bet_number,
+         CASE WHEN kind IS NULL THEN NULL ELSE play_type END AS play_type_checked, play_type,
+         CAST(CASE kind WHEN 'single' THEN 1 WHEN 'pick' THEN {_binom_sql("n", "pick")}
+                        WHEN 'two_zone' THEN {_binom_sql("n", "pick")} * blues END AS INTEGER) AS total_num
+  FROM {feed}_counted
+),
+{feed}_bad AS (
+  SELECT rid, min(pos) AS bad_position FROM {feed}_lines
+  WHERE NOT coalesce(well_formed AND kind IS NOT NULL, false) GROUP BY rid
+)"""
+
+
+def vendor_cte_sql() -> str:
+    """WITH-clause body defining the Fujian and Yunnan views over the raw tables."""
+    return f"""
+fj_rows AS (
+  SELECT *, row_number() OVER () AS rid,
+    CASE WHEN coalesce(cwl_id = '90016' AND play_serial_number = '6'
+                       AND starts_with(trim(bet_number), '20'), false)
+         THEN replace(bet_number, '^', '$') ELSE bet_number END AS text
+  FROM fj_tickets
+),{_vendor_board_sql("fj", "text")},
+fj_d2 AS (
+  SELECT rid, cwl_id, agent_id AS station_id, sell_issue, valid_issue, sale_time AS order_datetime,
+         TRY_CAST(bet_total AS BIGINT) * 2 AS total_cost,
+         CASE WHEN TRY_CAST(cancel_flag AS BIGINT) = 0 THEN '0' ELSE '1' END AS status
+  FROM fj_rows WHERE rid NOT IN (SELECT rid FROM fj_bad)
+),
+yn_rows AS (SELECT *, row_number() OVER () AS rid FROM yn_tickets),{_vendor_board_sql("yn", "content")},
+yn_d2 AS (
+  SELECT rid, cwl_id, stationid AS station_id, sales_issue AS sell_issue, valid_issue,
+         sales_time AS order_datetime, TRY_CAST(ordernum AS BIGINT) * 2 AS total_cost, '0' AS status
+  FROM yn_rows
+)"""
+
+
+def sales_cte_sql() -> str:
+    """WITH-clause body adding ``sales`` (valid D2 rows of all feeds, stations migrated)
+    and ``sale_lines`` (their priced bet lines) to the per-feed views."""
+    return beijing_cte_sql() + "," + vendor_cte_sql() + """,
+sales AS (
+  SELECT '11' AS province, 'bj' AS feed, rid, cwl_id,
+         CASE WHEN length(station_id) = 6 THEN '11' || station_id ELSE station_id END AS station_id,
+         valid_issue, order_datetime, total_cost FROM bj_d2 WHERE status = '0'
+  UNION ALL
+  SELECT '35', 'fj', rid, cwl_id, CASE WHEN length(station_id) = 6 THEN '11' || station_id ELSE station_id END,
+         valid_issue, order_datetime, total_cost FROM fj_d2 WHERE status = '0'
+  UNION ALL
+  SELECT '53', 'yn', rid, cwl_id, CASE WHEN length(station_id) = 6 THEN '11' || station_id ELSE station_id END,
+         valid_issue, order_datetime, total_cost FROM yn_d2 WHERE status = '0'
+),
+sale_lines AS (
+  SELECT s.*, l.play_type, l.times, l.total_num, 2 * l.times * l.total_num AS line_cost
+  FROM sales s JOIN bj_slot_lines l ON s.feed = 'bj' AND l.rid = s.rid
+  UNION ALL
+  SELECT s.*, l.play_type, l.times, l.total_num, 2 * l.times * l.total_num
+  FROM sales s JOIN fj_lines l ON s.feed = 'fj' AND l.rid = s.rid
+  UNION ALL
+  SELECT s.*, l.play_type_checked, l.times, l.total_num, 2 * l.times * l.total_num
+  FROM sales s JOIN yn_lines l ON s.feed = 'yn' AND l.rid = s.rid
+)"""

@@ -16,6 +16,10 @@ CASES = {
     "cancellation_rate_by_station": (reports.cancellation_rate_by_station,
                                      reports.CANCELLATION_RATE_BY_STATION_SQL),
     "fujian_repair_trace": (reports.fujian_repair_trace, reports.FUJIAN_REPAIR_TRACE_SQL),
+    "national_issue_sales": (reports.national_issue_sales, reports.NATIONAL_ISSUE_SALES_SQL),
+    "province_game_day_sales": (reports.province_game_day_sales, reports.PROVINCE_GAME_DAY_SALES_SQL),
+    "station_daily_sales": (reports.station_daily_sales, reports.STATION_DAILY_SALES_SQL),
+    "sales_by_play_type": (reports.sales_by_play_type, reports.SALES_BY_PLAY_TYPE_SQL),
     "classify_play_mode": (reference_jobs.classify_play_mode, reference_jobs.CLASSIFY_PLAY_MODE_SQL),
     "instant_deliveries_by_station": (instant_jobs.instant_deliveries_by_station,
                                       instant_jobs.INSTANT_DELIVERIES_BY_STATION_SQL),
