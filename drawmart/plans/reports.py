@@ -226,6 +226,77 @@ FROM sale_lines GROUP BY ALL
 """
 
 
+SALES_BY_MULTIPLE_SQL = "WITH " + TK.sales_cte_sql() + """
+SELECT cwl_id, times AS multiple, count(*) AS lines, CAST(sum(line_cost) AS BIGINT) AS sales
+FROM sale_lines GROUP BY ALL
+"""
+
+ADVANCE_SALE_PROFILE_SQL = "WITH " + TK.sales_cte_sql() + """
+SELECT cwl_id, CAST(TRY_CAST(valid_issue AS BIGINT) - TRY_CAST(sell_issue AS BIGINT) AS INTEGER) AS "offset",
+       count(*) AS rows, CAST(sum(total_cost) AS BIGINT) AS sales
+FROM sales GROUP BY ALL
+"""
+
+TOP_STATIONS_BY_SALES_SQL = "WITH " + TK.sales_cte_sql() + """
+SELECT cwl_id, CAST(rnk AS INTEGER) AS rank, station_id, sales FROM (
+  SELECT cwl_id, station_id, CAST(sum(total_cost) AS BIGINT) AS sales,
+         row_number() OVER (PARTITION BY cwl_id
+                            ORDER BY sum(total_cost) DESC NULLS LAST, station_id ASC NULLS FIRST) AS rnk
+  FROM sales GROUP BY cwl_id, station_id)
+WHERE rnk <= 10
+"""
+
+HOURLY_SALES_CURVE_SQL = "WITH " + TK.sales_cte_sql() + """
+SELECT cwl_id, hour, tickets, sales, sales / sum(sales) OVER (PARTITION BY cwl_id) AS share FROM (
+  SELECT cwl_id, TRY_CAST(substr(order_datetime, 12, 2) AS INTEGER) AS hour, count(*) AS tickets,
+         CAST(sum(total_cost) AS BIGINT) AS sales
+  FROM sales GROUP BY ALL)
+"""
+
+UNDECODABLE_TICKETS_SQL = "WITH " + TK.sales_cte_sql() + """
+SELECT 'bj' AS feed, r.trasn AS id, r.cwl_id, CAST(b.bad_position AS INTEGER) AS position
+FROM bj_bad b JOIN bj_rows r ON r.rid = b.rid WHERE r.cwl_id IS NOT NULL
+UNION ALL
+SELECT 'fj', r.serial, r.cwl_id, CAST(b.bad_position AS INTEGER)
+FROM fj_bad b JOIN fj_rows r ON r.rid = b.rid
+"""
+
+BET_COUNT_MISMATCHES_SQL = "WITH " + TK.sales_cte_sql() + """,
+fj_decoded AS (
+  SELECT r.rid, r.serial, r.cwl_id, r.valid_issue, TRY_CAST(r.bet_total AS BIGINT) AS declared,
+         CASE WHEN bool_or(l.rid IS NOT NULL AND (l.times IS NULL OR l.total_num IS NULL)) THEN NULL
+              ELSE coalesce(sum(CAST(l.times AS BIGINT) * l.total_num), 0) END AS decoded
+  FROM fj_rows r LEFT JOIN fj_lines l ON l.rid = r.rid
+  WHERE r.rid NOT IN (SELECT rid FROM fj_bad) GROUP BY ALL
+),
+yn_decoded AS (
+  SELECT r.rid, r.cwl_id, r.valid_issue, TRY_CAST(r.ordernum AS BIGINT) AS declared,
+         CASE WHEN bool_or(l.rid IS NOT NULL AND (l.times IS NULL OR l.total_num IS NULL)) THEN NULL
+              ELSE coalesce(sum(CAST(l.times AS BIGINT) * l.total_num), 0) END AS decoded
+  FROM yn_rows r LEFT JOIN yn_lines l ON l.rid = r.rid
+  WHERE r.rid NOT IN (SELECT rid FROM yn_bad) GROUP BY ALL
+)
+SELECT 'fj' AS feed, serial AS id, cwl_id, valid_issue, declared, decoded FROM fj_decoded
+WHERE declared <> decoded
+UNION ALL
+SELECT 'yn', NULL, cwl_id, valid_issue, declared, decoded FROM yn_decoded WHERE declared <> decoded
+"""
+
+STAKE_MISMATCH_TICKETS_SQL = "WITH " + TK.beijing_cte_sql() + """,
+per_draw AS (
+  SELECT r.rid,
+         CASE WHEN bool_or(l.rid IS NOT NULL AND (l.times IS NULL OR l.total_num IS NULL)) THEN NULL
+              ELSE coalesce(sum(CAST(2 * l.times * l.total_num AS BIGINT)), 0) END AS cost
+  FROM bj_rows r LEFT JOIN bj_slot_lines l ON l.rid = r.rid
+  WHERE r.cwl_id IS NOT NULL AND r.rid NOT IN (SELECT rid FROM bj_bad) GROUP BY r.rid
+)
+SELECT r.trasn, r.traprod, r.etl_date, r.iscancel, r.draws, r.traamt,
+       CAST(greatest(r.draws, 0) AS BIGINT) * p.cost AS expected
+FROM per_draw p JOIN bj_rows r ON r.rid = p.rid
+WHERE CAST(trunc(r.traamt) AS BIGINT) <> CAST(greatest(r.draws, 0) AS BIGINT) * p.cost
+"""
+
+
 def _feed_days(spark: SparkSession, base: str):
     yield "bj", read_table(spark, base, "bj_tickets"), F.col("etl_date")
     yield "fj", read_table(spark, base, "fj_tickets"), F.col("etl_date")

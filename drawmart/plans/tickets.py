@@ -214,13 +214,13 @@ def sales_cte_sql() -> str:
 sales AS (
   SELECT '11' AS province, 'bj' AS feed, rid, cwl_id,
          CASE WHEN length(station_id) = 6 THEN '11' || station_id ELSE station_id END AS station_id,
-         valid_issue, order_datetime, total_cost FROM bj_d2 WHERE status = '0'
+         sell_issue, valid_issue, order_datetime, total_cost FROM bj_d2 WHERE status = '0'
   UNION ALL
   SELECT '35', 'fj', rid, cwl_id, CASE WHEN length(station_id) = 6 THEN '11' || station_id ELSE station_id END,
-         valid_issue, order_datetime, total_cost FROM fj_d2 WHERE status = '0'
+         sell_issue, valid_issue, order_datetime, total_cost FROM fj_d2 WHERE status = '0'
   UNION ALL
   SELECT '53', 'yn', rid, cwl_id, CASE WHEN length(station_id) = 6 THEN '11' || station_id ELSE station_id END,
-         valid_issue, order_datetime, total_cost FROM yn_d2 WHERE status = '0'
+         sell_issue, valid_issue, order_datetime, total_cost FROM yn_d2 WHERE status = '0'
 ),
 sale_lines AS (
   SELECT s.*, l.play_type, l.times, l.total_num, 2 * l.times * l.total_num AS line_cost

@@ -20,6 +20,13 @@ CASES = {
     "province_game_day_sales": (reports.province_game_day_sales, reports.PROVINCE_GAME_DAY_SALES_SQL),
     "station_daily_sales": (reports.station_daily_sales, reports.STATION_DAILY_SALES_SQL),
     "sales_by_play_type": (reports.sales_by_play_type, reports.SALES_BY_PLAY_TYPE_SQL),
+    "sales_by_multiple": (reports.sales_by_multiple, reports.SALES_BY_MULTIPLE_SQL),
+    "advance_sale_profile": (reports.advance_sale_profile, reports.ADVANCE_SALE_PROFILE_SQL),
+    "top_stations_by_sales": (reports.top_stations_by_sales, reports.TOP_STATIONS_BY_SALES_SQL),
+    "hourly_sales_curve": (reports.hourly_sales_curve, reports.HOURLY_SALES_CURVE_SQL),
+    "undecodable_tickets": (reports.undecodable_tickets, reports.UNDECODABLE_TICKETS_SQL),
+    "bet_count_mismatches": (reports.bet_count_mismatches, reports.BET_COUNT_MISMATCHES_SQL),
+    "stake_mismatch_tickets": (reports.stake_mismatch_tickets, reports.STAKE_MISMATCH_TICKETS_SQL),
     "classify_play_mode": (reference_jobs.classify_play_mode, reference_jobs.CLASSIFY_PLAY_MODE_SQL),
     "instant_deliveries_by_station": (instant_jobs.instant_deliveries_by_station,
                                       instant_jobs.INSTANT_DELIVERIES_BY_STATION_SQL),
