@@ -88,3 +88,44 @@ def draw_sales_by_issue_province(spark: SparkSession, base: str) -> DataFrame:
 def fact_control_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per-game totals of the provincial fact after the star join (a load check)."""
     return FT.fact_control_totals(star_fact(spark, base, province_only=True), by=("cwl_id",))
+
+
+# Reference SQL (DuckDB): fact lines of the three feeds restated over the raw
+# tables (see the conformance SQL in ``plans.tickets``), then the star join.
+_GAME_PREFIX_SQL = ("CASE {c} WHEN '10001' THEN 101 WHEN '10002' THEN 102 WHEN '10003' THEN 103 "
+                    "WHEN '90016' THEN 106 END")
+
+
+def _fact_lines_sql(d2: str, lines: str, statuses: str) -> str:
+    prefix = _GAME_PREFIX_SQL.format(c="d.cwl_id")
+    return f"""
+  SELECT d.cwl_id, CASE WHEN l.pos = 0 THEN 1 ELSE 0 END AS mark,
+         CASE WHEN l.pos = 0 THEN d.total_cost ELSE 0 END AS ticket_price,
+         2 * l.times * l.total_num AS line_price,
+         CAST({prefix} AS BIGINT) * 10000000 + TRY_CAST(d.valid_issue AS BIGINT) AS issue_fk,
+         TRY_CAST(d.station_id AS BIGINT) AS s_fk
+  FROM {d2} d JOIN {lines} l ON l.rid = d.rid WHERE d.status IN ({statuses})"""
+
+
+_FACTS_SQL = "WITH " + TK.sales_cte_sql() + """,
+province_facts AS (""" + _fact_lines_sql("fj_d2", "fj_lines", "'0', '2'") + """
+  UNION ALL""" + _fact_lines_sql("yn_d2", "yn_lines", "'0', '2'") + """
+),
+terminal_facts AS (""" + _fact_lines_sql("bj_d2", "bj_slot_lines", "'0'") + """
+)"""
+
+FACT_CONTROL_TOTALS_SQL = _FACTS_SQL + """
+SELECT f.cwl_id, CAST(sum(mark) AS BIGINT) AS tickets, CAST(sum(line_price) AS BIGINT) AS total_price,
+       CAST(sum(ticket_price) AS BIGINT) AS ticket_price
+FROM province_facts f JOIN issue_dim i ON i.issue_pk = f.issue_fk JOIN station_dim s ON s.s_pk = f.s_fk
+GROUP BY f.cwl_id
+"""
+
+DRAW_SALES_BY_ISSUE_PROVINCE_SQL = _FACTS_SQL + """
+SELECT i.issue_name, s.s_province, CAST(sum(mark) AS BIGINT) AS tickets,
+       CAST(sum(line_price) AS BIGINT) AS total_price, CAST(sum(ticket_price) AS BIGINT) AS ticket_price
+FROM (SELECT * FROM province_facts UNION ALL SELECT * FROM terminal_facts) f
+JOIN issue_dim i ON i.issue_pk = f.issue_fk JOIN station_dim s ON s.s_pk = f.s_fk
+WHERE i.issue_playmode <> '""" + FT.INSTANT_PLAY_MODE + """'
+GROUP BY i.issue_name, s.s_province
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from drawmart.plans import audit_jobs, instant_jobs, reference_jobs, reports
+from drawmart.plans import audit_jobs, fact_jobs, instant_jobs, reference_jobs, reports
 
 CASES = {
     "issue_sales_3d": (reports.issue_sales_3d, reports.ISSUE_SALES_3D_SQL),
@@ -27,6 +27,9 @@ CASES = {
     "undecodable_tickets": (reports.undecodable_tickets, reports.UNDECODABLE_TICKETS_SQL),
     "bet_count_mismatches": (reports.bet_count_mismatches, reports.BET_COUNT_MISMATCHES_SQL),
     "stake_mismatch_tickets": (reports.stake_mismatch_tickets, reports.STAKE_MISMATCH_TICKETS_SQL),
+    "fact_control_totals": (fact_jobs.fact_control_totals, fact_jobs.FACT_CONTROL_TOTALS_SQL),
+    "draw_sales_by_issue_province": (fact_jobs.draw_sales_by_issue_province,
+                                     fact_jobs.DRAW_SALES_BY_ISSUE_PROVINCE_SQL),
     "classify_play_mode": (reference_jobs.classify_play_mode, reference_jobs.CLASSIFY_PLAY_MODE_SQL),
     "instant_deliveries_by_station": (instant_jobs.instant_deliveries_by_station,
                                       instant_jobs.INSTANT_DELIVERIES_BY_STATION_SQL),
