@@ -23,8 +23,10 @@ def issue_sales_3d(spark: SparkSession, base: str) -> DataFrame:
 
     Exact repeat raw rows count once; a multi-draw ticket counts once in each
     issue it plays; rejected tickets and tickets with no draw do not count.
+    The product filter sits on the raw column, so it reaches the Parquet scan
+    and runs before the de-duplication shuffle.
     """
-    d2 = TK.beijing_d2(spark, base, keep_lines=True)
+    d2 = TK.beijing_d2(spark, base, keep_lines=True, game="pck3")
     return (d2.where((F.col("cwl_id") == R.THREE_D) & (F.col("status") == "0"))
             .groupBy("valid_issue")
             .agg(F.count(F.lit(1)).alias("tickets"),
