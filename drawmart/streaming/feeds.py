@@ -8,7 +8,7 @@ file not yet seen and stops; a later run on the same checkpoint resumes from
 there, so a stop between runs neither loses nor repeats rows.
 
 De-duplication across micro-batches keeps one state entry per distinct row
-(a 32-character fingerprint, not the row). At cluster scale that state belongs
+(a 32-character key, not the row). At cluster scale that state belongs
 in the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass`` =
 ``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
@@ -17,7 +17,7 @@ which keeps it on local disk and snapshots it to the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -42,15 +42,25 @@ def read_feed_stream(spark: SparkSession, path: str, schema: T.StructType, fmt:
     return reader.load(path)
 
 
+def exact_row_key(cols) -> Column:
+    """MD5 of the row as JSON: equal exactly when the rows are equal.
+
+    Unlike the printed ``raw_hash``, the JSON form tells a NULL from the text
+    ``null`` and cannot run two values together, so distinct rows never share
+    a key (short of an MD5 collision).
+    """
+    return F.md5(F.to_json(F.struct(*[F.col(c) for c in cols])))
+
+
 def drop_repeat_rows(stream: DataFrame) -> DataFrame:
     """Keep the first copy of each exact row, across all micro-batches.
 
-    The state key is a fingerprint of every column, so the state holds one
-    short key per distinct row and a row's copies hash to the same state
-    partition wherever they arrive.
+    The state key is :func:`exact_row_key`, so the state holds one short key
+    per distinct row and a row's copies hash to the same state partition
+    wherever they arrive.
     """
     cols = list(stream.columns)
-    return (stream.withColumn(FINGERPRINT, C.row_fingerprint(cols))
+    return (stream.withColumn(FINGERPRINT, exact_row_key(cols))
             .dropDuplicates([FINGERPRINT]).drop(FINGERPRINT))
 
 
@@ -169,7 +179,7 @@ def station_day_windows(stream: DataFrame, delay: str = "1 day") -> DataFrame:
     timed = stream.withColumn("sale_ts", F.try_to_timestamp(F.col("tratime"), F.lit("yyyy-MM-dd HH:mm:ss")))
     timed = timed.where(F.col("sale_ts").isNotNull()).withWatermark("sale_ts", delay)
     cols = list(timed.columns)
-    unique = (timed.withColumn(FINGERPRINT, C.row_fingerprint(cols))
+    unique = (timed.withColumn(FINGERPRINT, exact_row_key(cols))
               .dropDuplicatesWithinWatermark([FINGERPRINT]).drop(FINGERPRINT))
     priced = K.beijing_priced(unique, dedupe=False, hash_columns=[c for c in cols if c != "sale_ts"])
     valid = priced.where(F.col("bad_position").isNull()

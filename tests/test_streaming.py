@@ -71,3 +71,16 @@ def test_late_rows_split_keeps_repeats(spark, scratch):
     assert on_time == [("20000000000000000001", 1), ("20000000000000000001", 1),
                        ("20000000000000000008", None)]
     assert late == [("20000000000000000007", 3)]
+
+
+def test_rows_differing_only_by_null_text_both_survive(spark, scratch):
+    # The printed fingerprint of these two rows is the same; they are still different rows.
+    a = bj_row(brd3_1=None)
+    b = bj_row()
+    landing = f"{scratch}/in"
+    _land(spark, [a], landing)
+    _land(spark, [b, a], landing)
+    stream = S.read_feed_stream(spark, landing, BJ_TICKETS, max_files_per_trigger=1)
+    schema = S.beijing_d2_stream(stream, f"{scratch}/d2", f"{scratch}/bad", f"{scratch}/ck")
+    assert spark.read.schema(schema).parquet(f"{scratch}/d2").count() == \
+        K.beijing_d2(K.beijing_priced(bj_frame(spark, [a, b, a]))).count() == 2
