@@ -96,10 +96,11 @@ _GAME_PREFIX_SQL = ("CASE {c} WHEN '10001' THEN 101 WHEN '10002' THEN 102 WHEN '
                     "WHEN '90016' THEN 106 END")
 
 
-def _fact_lines_sql(d2: str, lines: str, statuses: str) -> str:
+def _fact_lines_sql(d2: str, lines: str, statuses: str, ticket_code: str) -> str:
     prefix = _GAME_PREFIX_SQL.format(c="d.cwl_id")
     return f"""
-  SELECT d.cwl_id, CASE WHEN l.pos = 0 THEN 1 ELSE 0 END AS mark,
+  SELECT d.cwl_id, {ticket_code} AS ticket_code, CAST(l.pos AS INTEGER) AS pos,
+         CASE WHEN l.pos = 0 THEN 1 ELSE 0 END AS mark,
          CASE WHEN l.pos = 0 THEN d.total_cost ELSE 0 END AS ticket_price,
          2 * l.times * l.total_num AS line_price,
          CAST({prefix} AS BIGINT) * 10000000 + TRY_CAST(d.valid_issue AS BIGINT) AS issue_fk,
@@ -108,10 +109,10 @@ def _fact_lines_sql(d2: str, lines: str, statuses: str) -> str:
 
 
 _FACTS_SQL = "WITH " + TK.sales_cte_sql() + """,
-province_facts AS (""" + _fact_lines_sql("fj_d2", "fj_lines", "'0', '2'") + """
-  UNION ALL""" + _fact_lines_sql("yn_d2", "yn_lines", "'0', '2'") + """
+province_facts AS (""" + _fact_lines_sql("fj_d2", "fj_lines", "'0', '2'", "d.ticket_id") + """
+  UNION ALL""" + _fact_lines_sql("yn_d2", "yn_lines", "'0', '2'", "'1'") + """
 ),
-terminal_facts AS (""" + _fact_lines_sql("bj_d2", "bj_slot_lines", "'0'") + """
+terminal_facts AS (""" + _fact_lines_sql("bj_d2", "bj_slot_lines", "'0'", "d.serial") + """
 )"""
 
 FACT_CONTROL_TOTALS_SQL = _FACTS_SQL + """
@@ -129,3 +130,11 @@ JOIN issue_dim i ON i.issue_pk = f.issue_fk JOIN station_dim s ON s.s_pk = f.s_f
 WHERE i.issue_playmode <> '""" + FT.INSTANT_PLAY_MODE + """'
 GROUP BY i.issue_name, s.s_province
 """
+
+STAR_JOIN_FACT_SQL = _FACTS_SQL + """
+SELECT f.ticket_code AS cs_ticket_code, f.pos AS cs_index, f.issue_fk AS cs_issue_fk, i.issue_name,
+       i.issue_dayofyear, s.s_province, f.mark AS cs_ticket_mark,
+       CAST(f.line_price AS BIGINT) AS cs_total_price, CAST(f.ticket_price AS BIGINT) AS cs_ticket_price
+FROM (SELECT * FROM province_facts UNION ALL SELECT * FROM terminal_facts) f
+JOIN issue_dim i ON i.issue_pk = f.issue_fk JOIN station_dim s ON s.s_pk = f.s_fk
+"""

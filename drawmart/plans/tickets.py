@@ -194,7 +194,8 @@ fj_rows AS (
   FROM fj_tickets
 ),{_vendor_board_sql("fj", "text")},
 fj_d2 AS (
-  SELECT rid, cwl_id, agent_id AS station_id, sell_issue, valid_issue, sale_time AS order_datetime,
+  SELECT rid, serial AS ticket_id, cwl_id, agent_id AS station_id, sell_issue, valid_issue,
+         sale_time AS order_datetime,
          TRY_CAST(bet_total AS BIGINT) * 2 AS total_cost,
          CASE WHEN TRY_CAST(cancel_flag AS BIGINT) = 0 THEN '0' ELSE '1' END AS status
   FROM fj_rows WHERE rid NOT IN (SELECT rid FROM fj_bad)

@@ -30,6 +30,7 @@ CASES = {
     "fact_control_totals": (fact_jobs.fact_control_totals, fact_jobs.FACT_CONTROL_TOTALS_SQL),
     "draw_sales_by_issue_province": (fact_jobs.draw_sales_by_issue_province,
                                      fact_jobs.DRAW_SALES_BY_ISSUE_PROVINCE_SQL),
+    "star_join_fact": (fact_jobs.star_join_fact, fact_jobs.STAR_JOIN_FACT_SQL),
     "classify_play_mode": (reference_jobs.classify_play_mode, reference_jobs.CLASSIFY_PLAY_MODE_SQL),
     "instant_deliveries_by_station": (instant_jobs.instant_deliveries_by_station,
                                       instant_jobs.INSTANT_DELIVERIES_BY_STATION_SQL),
