@@ -15,6 +15,7 @@ from drawmart.functions import betrules as R
 from drawmart.functions import columns as C
 from drawmart.operators import conform as K
 from drawmart.plans import tickets as TK
+from drawmart.plans.tickets import count_numbers_sql
 from drawmart.sources.tables import read_table
 
 
@@ -299,6 +300,28 @@ WHERE CAST(trunc(r.traamt) AS BIGINT) <> CAST(greatest(r.draws, 0) AS BIGINT) *
 """
 
 
+TICKET_PLAY_COMBOS_SQL = "WITH " + TK.sales_cte_sql() + """,
+combos AS (
+  SELECT s.feed, s.rid, s.valid_issue, s.cwl_id, s.total_cost,
+         coalesce(array_to_string(list_sort(list_distinct(
+           list(TRY_CAST(l.play_type AS INTEGER)) FILTER (WHERE TRY_CAST(l.play_type AS INTEGER) IS NOT NULL))),
+           ','), '') AS combo
+  FROM sales s LEFT JOIN sale_lines l ON l.feed = s.feed AND l.rid = s.rid AND l.valid_issue = s.valid_issue
+  GROUP BY s.feed, s.rid, s.valid_issue, s.cwl_id, s.total_cost
+)
+SELECT cwl_id, combo, count(*) AS tickets, CAST(sum(total_cost) AS BIGINT) AS sales FROM combos GROUP BY ALL
+"""
+
+KENO_PICK_DISTRIBUTION_SQL = "WITH " + TK.sales_cte_sql() + """
+SELECT CASE WHEN province = '11' THEN TRY_CAST(play_type AS INTEGER)
+            WHEN play_type = '200' THEN 10 ELSE TRY_CAST(play_type AS INTEGER) - 200 END AS pick,
+       """ + count_numbers_sql("bet_number") + """ AS numbers,
+       count(*) AS boards, CAST(sum(total_num) AS BIGINT) AS bets, CAST(sum(line_cost) AS BIGINT) AS sales
+FROM sale_lines WHERE cwl_id = '90016' AND province IN ('11', '35')
+GROUP BY ALL
+"""
+
+
 def _feed_days(spark: SparkSession, base: str):
     yield "bj", read_table(spark, base, "bj_tickets"), F.col("etl_date")
     yield "fj", read_table(spark, base, "fj_tickets"), F.col("etl_date")

@@ -77,7 +77,8 @@ def _slot_sql(n: int) -> str:
             f"trim(brd{n}_2) AS times_text, trim(brd{n}_4) AS bet_number FROM bj_rows")
 
 
-def _count_sql(x: str) -> str:
+def count_numbers_sql(x: str) -> str:
+    """SQL text counting the numbers of a board text, as :func:`betrules.count_numbers`."""
     return f"(CASE WHEN trim({x}) IS NULL OR trim({x}) = '' THEN 0 ELSE len(string_split_regex(trim({x}), ' +')) END)"
 
 
@@ -109,10 +110,10 @@ bj_rules(cwl_id, code, kind, pick) AS (VALUES {rules}),
 bj_shapes AS (
   SELECT s.rid, s.slot, s.play_type, s.bet_number, TRY_CAST(s.times_text AS INTEGER) AS times,
          r.kind, r.pick,
-         CASE WHEN r.kind = 'two_zone' THEN {_count_sql("split_part(s.bet_number, '+', 1)")}
-              ELSE {_count_sql("s.bet_number")} END AS n,
+         CASE WHEN r.kind = 'two_zone' THEN {count_numbers_sql("split_part(s.bet_number, '+', 1)")}
+              ELSE {count_numbers_sql("s.bet_number")} END AS n,
          CASE WHEN position('+' IN s.bet_number) > 0
-              THEN {_count_sql("substr(s.bet_number, position('+' IN s.bet_number) + 1)")} ELSE 0 END AS blues
+              THEN {count_numbers_sql("substr(s.bet_number, position('+' IN s.bet_number) + 1)")} ELSE 0 END AS blues
   FROM bj_slots s LEFT JOIN bj_rules r ON r.cwl_id = s.cwl_id AND r.code = s.play_type
   WHERE s.play_type IS NOT NULL AND s.play_type NOT IN ('null', '')
 ),
@@ -164,9 +165,9 @@ def _vendor_board_sql(feed: str, text: str) -> str:
 ),
 {feed}_counted AS (
   SELECT *,
-    CASE WHEN kind = 'two_zone' THEN {_count_sql("split_part(bet_number, '+', 1)")}
-         ELSE {_count_sql("bet_number")} END AS n,
-    CASE WHEN position('+' IN bet_number) > 0 THEN {_count_sql("string_split(bet_number, '+')[-1]")}
+    CASE WHEN kind = 'two_zone' THEN {count_numbers_sql("split_part(bet_number, '+', 1)")}
+         ELSE {count_numbers_sql("bet_number")} END AS n,
+    CASE WHEN position('+' IN bet_number) > 0 THEN {count_numbers_sql("string_split(bet_number, '+')[-1]")}
          ELSE 0 END AS blues
   FROM {feed}_shapes
 ),
@@ -224,12 +225,12 @@ sales AS (
          sell_issue, valid_issue, order_datetime, total_cost FROM yn_d2 WHERE status = '0'
 ),
 sale_lines AS (
-  SELECT s.*, l.play_type, l.times, l.total_num, 2 * l.times * l.total_num AS line_cost
+  SELECT s.*, l.pos, l.play_type, l.bet_number, l.times, l.total_num, 2 * l.times * l.total_num AS line_cost
   FROM sales s JOIN bj_slot_lines l ON s.feed = 'bj' AND l.rid = s.rid
   UNION ALL
-  SELECT s.*, l.play_type, l.times, l.total_num, 2 * l.times * l.total_num
+  SELECT s.*, l.pos, l.play_type, l.bet_number, l.times, l.total_num, 2 * l.times * l.total_num
   FROM sales s JOIN fj_lines l ON s.feed = 'fj' AND l.rid = s.rid
   UNION ALL
-  SELECT s.*, l.play_type_checked, l.times, l.total_num, 2 * l.times * l.total_num
+  SELECT s.*, l.pos, l.play_type_checked, l.bet_number, l.times, l.total_num, 2 * l.times * l.total_num
   FROM sales s JOIN yn_lines l ON s.feed = 'yn' AND l.rid = s.rid
 )"""

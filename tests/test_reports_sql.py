@@ -27,6 +27,8 @@ CASES = {
     "undecodable_tickets": (reports.undecodable_tickets, reports.UNDECODABLE_TICKETS_SQL),
     "bet_count_mismatches": (reports.bet_count_mismatches, reports.BET_COUNT_MISMATCHES_SQL),
     "stake_mismatch_tickets": (reports.stake_mismatch_tickets, reports.STAKE_MISMATCH_TICKETS_SQL),
+    "ticket_play_combos": (reports.ticket_play_combos, reports.TICKET_PLAY_COMBOS_SQL),
+    "keno_pick_distribution": (reports.keno_pick_distribution, reports.KENO_PICK_DISTRIBUTION_SQL),
     "fact_control_totals": (fact_jobs.fact_control_totals, fact_jobs.FACT_CONTROL_TOTALS_SQL),
     "draw_sales_by_issue_province": (fact_jobs.draw_sales_by_issue_province,
                                      fact_jobs.DRAW_SALES_BY_ISSUE_PROVINCE_SQL),
