@@ -138,3 +138,46 @@ SELECT f.ticket_code AS cs_ticket_code, f.pos AS cs_index, f.issue_fk AS cs_issu
 FROM (SELECT * FROM province_facts UNION ALL SELECT * FROM terminal_facts) f
 JOIN issue_dim i ON i.issue_pk = f.issue_fk JOIN station_dim s ON s.s_pk = f.s_fk
 """
+
+PROVINCE_D2_TO_FACT_SQL = "WITH " + TK.sales_cte_sql() + """,
+prov AS (
+  SELECT 'fj' AS feed, rid, ticket_id, cwl_id, sell_issue, valid_issue, order_datetime, station_id,
+         total_cost, status, etl_date FROM fj_d2
+  UNION ALL
+  SELECT 'yn', rid, ticket_id, cwl_id, sell_issue, valid_issue, order_datetime, station_id,
+         total_cost, status, etl_date FROM yn_d2
+),
+plines AS (
+  SELECT 'fj' AS feed, rid, pos, play_type, times, total_num FROM fj_lines
+  UNION ALL SELECT 'yn', rid, pos, play_type_checked, times, total_num FROM yn_lines
+),
+ptypes AS (
+  SELECT feed, rid, coalesce(array_to_string(list_sort(list_distinct(
+           list(TRY_CAST(play_type AS INTEGER)) FILTER (WHERE TRY_CAST(play_type AS INTEGER) IS NOT NULL))),
+           ','), '') AS pl
+  FROM plines GROUP BY feed, rid
+),
+keyed AS (
+  SELECT p.*, l.pos, l.play_type, l.times, l.total_num, t.pl,
+         CAST(""" + _GAME_PREFIX_SQL.format(c="p.cwl_id") + """ AS BIGINT) * 10000000 AS game_base
+  FROM prov p JOIN plines l ON l.feed = p.feed AND l.rid = p.rid
+  JOIN ptypes t ON t.feed = p.feed AND t.rid = p.rid
+  WHERE p.status IN ('0', '2')
+)
+SELECT game_base + TRY_CAST(sell_issue AS BIGINT) AS cs_issue_sell_fk,
+       game_base + TRY_CAST(valid_issue AS BIGINT) AS cs_issue_fk,
+       TRY_CAST(substr(order_datetime, 1, 4) || substr(order_datetime, 6, 2) || substr(order_datetime, 9, 2)
+                AS INTEGER) AS cs_date_fk,
+       CAST(pos AS INTEGER) AS cs_index, ticket_id AS cs_ticket_code,
+       CASE WHEN pos = 0 THEN 1 ELSE 0 END AS cs_ticket_mark,
+       CAST(CASE WHEN pos = 0 THEN total_cost ELSE 0 END AS BIGINT) AS cs_ticket_price,
+       CAST(2 * times * total_num AS BIGINT) AS cs_total_price,
+       TRY_CAST(substr(order_datetime, 12, 2) AS INTEGER) * 3600
+         + TRY_CAST(substr(order_datetime, 15, 2) AS INTEGER) * 60
+         + TRY_CAST(substr(order_datetime, 18, 2) AS INTEGER) AS cs_time_fk,
+       CAST(NULL AS INTEGER) AS cs_cp_fk, TRY_CAST(station_id AS BIGINT) AS cs_s_fk,
+       times AS cs_multiple_fk, TRY_CAST(play_type AS INTEGER) AS cs_pl_fk, pl AS cs_ticket_pl_fk,
+       CAST(TRY_CAST(valid_issue AS BIGINT) - TRY_CAST(sell_issue AS BIGINT) AS INTEGER) AS cs_to_fk,
+       etl_date, cwl_id, substr(CAST(game_base + TRY_CAST(valid_issue AS BIGINT) AS VARCHAR), 4) AS issue
+FROM keyed
+"""

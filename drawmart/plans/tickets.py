@@ -195,7 +195,7 @@ fj_rows AS (
   FROM fj_tickets
 ),{_vendor_board_sql("fj", "text")},
 fj_d2 AS (
-  SELECT rid, serial AS ticket_id, cwl_id, agent_id AS station_id, sell_issue, valid_issue,
+  SELECT rid, serial AS ticket_id, cwl_id, etl_date, agent_id AS station_id, sell_issue, valid_issue,
          sale_time AS order_datetime,
          TRY_CAST(bet_total AS BIGINT) * 2 AS total_cost,
          CASE WHEN TRY_CAST(cancel_flag AS BIGINT) = 0 THEN '0' ELSE '1' END AS status
@@ -203,7 +203,7 @@ fj_d2 AS (
 ),
 yn_rows AS (SELECT *, row_number() OVER () AS rid FROM yn_tickets),{_vendor_board_sql("yn", "content")},
 yn_d2 AS (
-  SELECT rid, cwl_id, stationid AS station_id, sales_issue AS sell_issue, valid_issue,
+  SELECT rid, '1' AS ticket_id, cwl_id, etl_date, stationid AS station_id, sales_issue AS sell_issue, valid_issue,
          sales_time AS order_datetime, TRY_CAST(ordernum AS BIGINT) * 2 AS total_cost, '0' AS status
   FROM yn_rows
 )"""
