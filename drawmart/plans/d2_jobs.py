@@ -213,3 +213,10 @@ def _with_text_map(schema, name):
     fields = [T.StructField(f.name, T.MapType(T.StringType(), T.StringType()), True) if f.name == name else f
               for f in schema.fields]
     return T.StructType(fields)
+
+
+D2_BET_LINES_SQL = "WITH " + TK.sales_cte_sql() + """
+SELECT d.ticket_id, d.valid_issue, CAST(l.pos AS INTEGER) AS position, l.play_type, l.bet_number,
+       l.times, l.total_num, CAST(2 * l.times * l.total_num AS INTEGER) AS total_cost
+FROM fj_d2 d JOIN fj_lines l ON l.rid = d.rid
+"""

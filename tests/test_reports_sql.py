@@ -64,3 +64,9 @@ def test_report_matches_sql(spark, tables_root, folder, name):
     query, sql = CASES[name]
     base = os.path.join(tables_root, folder)
     assert _norm(query(spark, base).collect()) == _norm(duck(base, sql))
+
+
+def test_stored_bet_lines_match_sql(spark, tables_root):
+    from drawmart.plans import d2_jobs
+    base = os.path.join(tables_root, "sf0.001")
+    assert _norm(d2_jobs.d2_bet_lines(spark, base).collect()) == _norm(duck(base, d2_jobs.D2_BET_LINES_SQL))
