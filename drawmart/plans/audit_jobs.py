@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawmart.operators import audit as A
-from drawmart.plans.fact_jobs import star_fact
+from drawmart.operators import fact as FT
+from drawmart.plans.fact_jobs import _FACTS_SQL, star_fact
 from drawmart.session import run_dir
 from drawmart.sources import sinks
 from drawmart.sources.tables import read_table
@@ -86,3 +87,40 @@ UNION ALL
 SELECT DISTINCT '64', gamename, '第' || replace(datadate, '-', '') || '期', province, sales, datadate
 FROM labelled WHERE gameid = '01000'
 """
+
+
+_AUDIT_SQL_BODY = """,
+star AS (
+  SELECT f.*, i.issue_name, i.issue_dayofyear, i.issue_playmode, s.s_province,
+         strftime(try_strptime(i.issue_dayofyear, '%Y年%m月%d日'), '%Y-%m-%d') AS cur_date
+  FROM (SELECT * FROM province_facts UNION ALL SELECT * FROM terminal_facts) f
+  JOIN issue_dim i ON i.issue_pk = f.issue_fk JOIN station_dim s ON s.s_pk = f.s_fk
+  WHERE i.issue_playmode IS NOT NULL
+),
+sums AS (
+  SELECT cur_date, CASE WHEN issue_playmode = '""" + FT.INSTANT_PLAY_MODE + """' THEN issue_dayofyear
+                        ELSE issue_name END AS label, s_province,
+         CAST(sum(mark) AS BIGINT) AS cube_tickets, CAST(sum(line_price) AS DECIMAL(20, 2)) AS cube_total_price,
+         CAST(sum(ticket_price) AS DECIMAL(20, 2)) AS cube_ticket_price
+  FROM star GROUP BY ALL
+),
+cube AS (
+  SELECT CASE WHEN strpos(label, '第') > 0 THEN split_part(label, '第', 1) ELSE '即开票' END AS cube_game_name,
+         CASE WHEN strpos(label, '第') > 0 THEN substr(label, strpos(label, '第'))
+              ELSE '第' || translate(label, '年月日', '') || '期' END AS cube_draw_number,
+         s_province AS cube_province, cube_tickets, cube_total_price, cube_ticket_price, cur_date AS cube_date
+  FROM sums
+),
+official AS (""" + OFFICIAL_SALES_SNAPSHOT_SQL + """)
+SELECT o.gamename, o.drawnumber, o.provinceid, o.sales, c.cube_game_name, c.cube_draw_number,
+       c.cube_province, c.cube_tickets, c.cube_total_price, c.cube_ticket_price,
+       CASE WHEN o.sales = c.cube_ticket_price THEN 'true' ELSE 'false' END AS result,
+       coalesce(o.cur_date, c.cube_date) AS cur_date
+FROM official o {join} cube c
+  ON o.cur_date = c.cube_date AND o.gamename = c.cube_game_name
+ AND o.drawnumber = c.cube_draw_number AND o.provinceid = c.cube_province
+"""
+
+DAILY_SALES_AUDIT_SQL = _FACTS_SQL + _AUDIT_SQL_BODY.replace("{join}", "LEFT JOIN")
+
+RECONCILE_FULL_OUTER_SQL = _FACTS_SQL + _AUDIT_SQL_BODY.replace("{join}", "FULL OUTER JOIN")

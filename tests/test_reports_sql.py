@@ -70,3 +70,12 @@ def test_stored_bet_lines_match_sql(spark, tables_root):
     from drawmart.plans import d2_jobs
     base = os.path.join(tables_root, "sf0.001")
     assert _norm(d2_jobs.d2_bet_lines(spark, base).collect()) == _norm(duck(base, d2_jobs.D2_BET_LINES_SQL))
+
+
+@pytest.mark.parametrize("name", ["daily_sales_audit", "reconcile_full_outer"])
+def test_audit_matches_sql(spark, tables_root, name):
+    query = getattr(audit_jobs, name)
+    sql = {"daily_sales_audit": audit_jobs.DAILY_SALES_AUDIT_SQL,
+           "reconcile_full_outer": audit_jobs.RECONCILE_FULL_OUTER_SQL}[name]
+    base = os.path.join(tables_root, "sf0.001")
+    assert _norm(query(spark, base).collect()) == _norm(duck(base, sql))
