@@ -124,3 +124,10 @@ FROM official o {join} cube c
 DAILY_SALES_AUDIT_SQL = _FACTS_SQL + _AUDIT_SQL_BODY.replace("{join}", "LEFT JOIN")
 
 RECONCILE_FULL_OUTER_SQL = _FACTS_SQL + _AUDIT_SQL_BODY.replace("{join}", "FULL OUTER JOIN")
+
+AUDIT_MISMATCHES_SQL = """
+SELECT gamename, drawnumber, provinceid, sales, cube_ticket_price, result, cur_date
+FROM (""" + DAILY_SALES_AUDIT_SQL + """) audit
+WHERE result = 'false'
+ORDER BY gamename, drawnumber, provinceid
+"""

@@ -72,10 +72,17 @@ def test_stored_bet_lines_match_sql(spark, tables_root):
     assert _norm(d2_jobs.d2_bet_lines(spark, base).collect()) == _norm(duck(base, d2_jobs.D2_BET_LINES_SQL))
 
 
-@pytest.mark.parametrize("name", ["daily_sales_audit", "reconcile_full_outer"])
+@pytest.mark.parametrize("name", ["daily_sales_audit", "reconcile_full_outer", "audit_mismatches"])
 def test_audit_matches_sql(spark, tables_root, name):
     query = getattr(audit_jobs, name)
     sql = {"daily_sales_audit": audit_jobs.DAILY_SALES_AUDIT_SQL,
-           "reconcile_full_outer": audit_jobs.RECONCILE_FULL_OUTER_SQL}[name]
+           "reconcile_full_outer": audit_jobs.RECONCILE_FULL_OUTER_SQL,
+           "audit_mismatches": audit_jobs.AUDIT_MISMATCHES_SQL}[name]
     base = os.path.join(tables_root, "sf0.001")
     assert _norm(query(spark, base).collect()) == _norm(duck(base, sql))
+
+
+def test_audit_mismatches_come_in_report_order(spark, tables_root):
+    rows = audit_jobs.audit_mismatches(spark, os.path.join(tables_root, "sf0.001")).collect()
+    keys = [(r.gamename, r.drawnumber, r.provinceid) for r in rows]
+    assert keys == sorted(keys) and all(r.result == "false" for r in rows)
