@@ -125,7 +125,7 @@ STAR_COLUMNS = ("cs_ticket_code", "cs_index", "cs_issue_fk", "issue_name", "issu
 def join_star(fact: DataFrame, issue_dim: DataFrame, station_dim: DataFrame) -> DataFrame:
     """Attach issue and station dimensions; facts with an orphan key drop out.
 
-    Both dimensions are reference data (draws of a few games; the outlet
+    Both dimensions are lookup data (draws of a few games; the outlet
     network), broadcast after a size check, so a busy outlet causes no skewed
     shuffle partition. Only the dimension columns used downstream are read.
     """

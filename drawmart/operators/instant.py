@@ -22,7 +22,7 @@ def enrich_packs(sales: DataFrame, catalog: DataFrame, names: DataFrame, sizes:
 
     Inner joins throughout: unknown products drop out, and duplicate catalogue
     rows or repeated packs multiply, as the catalogues define them. The three
-    catalogues are reference data, broadcast after a size check.
+    catalogues are lookup data, broadcast after a size check.
     """
     game = catalog.select("traprod", "startdate", "enddate").join(
         names.select("traprod", "gamename"), "traprod")

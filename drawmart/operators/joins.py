@@ -1,4 +1,4 @@
-"""Join helpers for dimension and reference tables."""
+"""Join helpers for dimension and lookup tables."""
 
 from __future__ import annotations
 

@@ -1 +1 @@
-"""Readers of the raw feeds, reference tables and landed files, and the table sinks."""
+"""Readers of the raw feeds, lookup tables and landed files, and the table sinks."""

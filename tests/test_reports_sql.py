@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from drawmart.plans import audit_jobs, fact_jobs, instant_jobs, reference_jobs, reports
+from drawmart.plans import audit_jobs, fact_jobs, instant_jobs, playmode_jobs, reports
 
 CASES = {
     "issue_sales_3d": (reports.issue_sales_3d, reports.ISSUE_SALES_3D_SQL),
@@ -34,13 +34,13 @@ CASES = {
                                      fact_jobs.DRAW_SALES_BY_ISSUE_PROVINCE_SQL),
     "star_join_fact": (fact_jobs.star_join_fact, fact_jobs.STAR_JOIN_FACT_SQL),
     "province_d2_to_fact": (fact_jobs.province_d2_to_fact, fact_jobs.PROVINCE_D2_TO_FACT_SQL),
-    "classify_play_mode": (reference_jobs.classify_play_mode, reference_jobs.CLASSIFY_PLAY_MODE_SQL),
+    "classify_play_mode": (playmode_jobs.classify_play_mode, playmode_jobs.CLASSIFY_PLAY_MODE_SQL),
     "instant_deliveries_by_station": (instant_jobs.instant_deliveries_by_station,
                                       instant_jobs.INSTANT_DELIVERIES_BY_STATION_SQL),
     "instant_sales_by_product_month": (instant_jobs.instant_sales_by_product_month,
                                        instant_jobs.INSTANT_SALES_BY_PRODUCT_MONTH_SQL),
     "pack_amount_mismatches": (instant_jobs.pack_amount_mismatches, instant_jobs.PACK_AMOUNT_MISMATCHES_SQL),
-    "play_mode_names": (reference_jobs.play_mode_names, reference_jobs.PLAY_MODE_NAMES_SQL),
+    "play_mode_names": (playmode_jobs.play_mode_names, playmode_jobs.PLAY_MODE_NAMES_SQL),
     "official_sales_snapshot": (audit_jobs.official_sales_snapshot, audit_jobs.OFFICIAL_SALES_SNAPSHOT_SQL),
 }
 
