@@ -181,3 +181,33 @@ SELECT game_base + TRY_CAST(sell_issue AS BIGINT) AS cs_issue_sell_fk,
        etl_date, cwl_id, substr(CAST(game_base + TRY_CAST(valid_issue AS BIGINT) AS VARCHAR), 4) AS issue
 FROM keyed
 """
+
+BEIJING_D2_TO_FACT_SQL = "WITH " + TK.beijing_cte_sql() + """,
+ptypes AS (
+  SELECT rid, coalesce(array_to_string(list_sort(list_distinct(
+           list(TRY_CAST(play_type AS INTEGER)) FILTER (WHERE TRY_CAST(play_type AS INTEGER) IS NOT NULL))),
+           ','), '') AS pl
+  FROM bj_slot_lines GROUP BY rid
+),
+keyed AS (
+  SELECT d.*, l.pos, l.play_type, l.times, l.total_num, t.pl,
+         CAST(""" + _GAME_PREFIX_SQL.format(c="d.cwl_id") + """ AS BIGINT) * 10000000 AS game_base
+  FROM bj_d2 d JOIN bj_slot_lines l ON l.rid = d.rid JOIN ptypes t ON t.rid = d.rid
+  WHERE d.status = '0'
+)
+SELECT raw_hash, valid_issue, CAST(pos AS INTEGER) AS cs_index, serial AS cs_ticket_code,
+       CASE WHEN pos = 0 THEN 1 ELSE 0 END AS cs_ticket_mark,
+       CAST(CASE WHEN pos = 0 THEN total_cost ELSE 0 END AS BIGINT) AS cs_ticket_price,
+       2 AS cs_price, CAST(2 * times * total_num AS BIGINT) AS cs_total_price,
+       total_num AS cs_frequency, game_base + TRY_CAST(valid_issue AS BIGINT) AS cs_issue_fk,
+       TRY_CAST(substr(order_datetime, 1, 4) || substr(order_datetime, 6, 2) || substr(order_datetime, 9, 2)
+                AS INTEGER) AS cs_date_fk,
+       TRY_CAST(substr(order_datetime, 12, 2) AS INTEGER) * 3600
+         + TRY_CAST(substr(order_datetime, 15, 2) AS INTEGER) * 60
+         + TRY_CAST(substr(order_datetime, 18, 2) AS INTEGER) AS cs_time_fk,
+       CAST(NULL AS INTEGER) AS cs_cp_fk, TRY_CAST(station_id AS BIGINT) AS cs_s_fk,
+       times AS cs_multiple_fk, TRY_CAST(play_type AS INTEGER) AS cs_pl_fk, pl AS cs_ticket_pl_fk,
+       CAST(TRY_CAST(valid_issue AS BIGINT) - TRY_CAST(sell_issue AS BIGINT) AS INTEGER) AS cs_t_offset_fk,
+       CAST(NULL AS BIGINT) AS cs_w_fk, game_base + TRY_CAST(sell_issue AS BIGINT) AS cs_issue_sell_fk
+FROM keyed
+"""

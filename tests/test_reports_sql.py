@@ -34,6 +34,7 @@ CASES = {
                                      fact_jobs.DRAW_SALES_BY_ISSUE_PROVINCE_SQL),
     "star_join_fact": (fact_jobs.star_join_fact, fact_jobs.STAR_JOIN_FACT_SQL),
     "province_d2_to_fact": (fact_jobs.province_d2_to_fact, fact_jobs.PROVINCE_D2_TO_FACT_SQL),
+    "beijing_d2_to_fact": (fact_jobs.beijing_d2_to_fact, fact_jobs.BEIJING_D2_TO_FACT_SQL),
     "classify_play_mode": (playmode_jobs.classify_play_mode, playmode_jobs.CLASSIFY_PLAY_MODE_SQL),
     "instant_deliveries_by_station": (instant_jobs.instant_deliveries_by_station,
                                       instant_jobs.INSTANT_DELIVERIES_BY_STATION_SQL),
