@@ -67,9 +67,10 @@ def instant_sales_by_product_month(spark: SparkSession, base: str) -> DataFrame:
 # expansion into single tickets restated over the raw tables.
 _INSTANT_ROWS_SQL = """
 WITH game AS (
-  SELECT c.traprod, n.gamename FROM instant_catalog c JOIN instant_names n ON c.traprod = n.traprod
+  SELECT c.traprod, c.startdate, c.enddate, n.gamename
+  FROM instant_catalog c JOIN instant_names n ON c.traprod = n.traprod
 ), joined AS (
-  SELECT p.*, s.piecesinunit, s.price AS pack_price
+  SELECT p.*, g.startdate, g.enddate, g.gamename, s.piecesinunit, s.price AS pack_price
   FROM pack_sales p JOIN game g ON p.product = g.traprod JOIN pack_sizes s ON p.product = s.traprod
 ), tickets AS (
   SELECT joined.*, i FROM joined,
@@ -100,3 +101,13 @@ FROM pack_sales p JOIN game g ON p.product = g.traprod JOIN pack_sizes s ON p.pr
 WHERE CAST(p.wageramt AS DECIMAL(20, 2)) IS DISTINCT FROM
       CAST(CAST(s.price AS DECIMAL(20, 2)) * CAST(s.piecesinunit AS DECIMAL(20, 0)) AS DECIMAL(20, 2))
 """
+
+INSTANT_PACKS_TO_D2_SQL = _INSTANT_ROWS_SQL + """
+SELECT concat_ws('_', batchnumber, unit, CAST(i AS VARCHAR)) AS jkp_code, fromtype AS jkp_from_type,
+       fromtratrm AS jkp_from_station, fromtratrm AS jkp_from_machine, totype AS jkp_to_type,
+       totraagt AS jkp_to_station, totratrm AS jkp_to_machine, settletype AS jkp_sold_type,
+       startdate AS jkp_start_date, enddate AS jkp_end_date, tratime AS jkp_date, batchnumber AS jkp_serial,
+       gamenumber AS jkp_game, CAST(pack_price AS DECIMAL(20, 2)) AS jkp_cost,
+       '""" + I.INSTANT_LABEL_PREFIX + """' || gamename AS jkp_label, substr(tratime, 1, 10) AS dt
+FROM tickets
+"""

@@ -41,6 +41,7 @@ CASES = {
     "instant_sales_by_product_month": (instant_jobs.instant_sales_by_product_month,
                                        instant_jobs.INSTANT_SALES_BY_PRODUCT_MONTH_SQL),
     "pack_amount_mismatches": (instant_jobs.pack_amount_mismatches, instant_jobs.PACK_AMOUNT_MISMATCHES_SQL),
+    "instant_packs_to_d2": (instant_jobs.instant_packs_to_d2, instant_jobs.INSTANT_PACKS_TO_D2_SQL),
     "play_mode_names": (playmode_jobs.play_mode_names, playmode_jobs.PLAY_MODE_NAMES_SQL),
     "official_sales_snapshot": (audit_jobs.official_sales_snapshot, audit_jobs.OFFICIAL_SALES_SNAPSHOT_SQL),
 }
