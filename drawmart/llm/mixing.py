@@ -110,6 +110,17 @@ def mix_sources(docs: DataFrame, size: F.Column, *, key: str = "doc_id", source:
                             F.ceil("expected")).alias("copies")))
 
 
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as it is taken, with its number in ``copy``.
+
+    A column of ``docs`` named ``copy`` is replaced.
+    """
+    mix = mix_sources(docs, word_count(docs["text"]), **options)
+    return (mix.where("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("n"))
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "copy"], F.col("n").alias("copy")))
+
+
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Per document, the words that a mix of all sources by weights 1, 2, 3 takes from it."""
     docs = read_corpus(spark, base)

@@ -194,9 +194,10 @@ def near_links(values: DataFrame, radius: int = MAX_BITS, shard: int = SHARD) ->
 
 def near_duplicates(docs: DataFrame, *, words: int = SHINGLE_WORDS, radius: int = MAX_BITS,
                     text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key``, ``fingerprint`` (long) and ``component_id`` of every row.
+    """``key``, ``fingerprint`` (long), ``component_id`` and ``linked`` of every row.
 
-    The component is the least key among all rows that links lead to. Equal
+    The component is the least key among all rows that links lead to, and
+    ``linked`` the least of their fingerprints, which no other group has. Equal
     fingerprints are one value in the search, however many rows have them. Null
     and empty texts have fingerprint 0 and are linked like others. Repeated
     rows give repeated results; a null key is never a component's name unless
@@ -209,8 +210,31 @@ def near_duplicates(docs: DataFrame, *, words: int = SHINGLE_WORDS, radius: int
     first = (least.join(groups, F.col("value") == F.col("node"), "left")
              .select("value", "first", F.coalesce("component", "value").alias("group")))
     names = first.groupBy("group").agg(F.min("first").alias("component_id"))
-    named = first.join(names, "group").select("value", "component_id")
-    return prints.join(named, F.col("fingerprint") == F.col("value")).select(key, "fingerprint", "component_id")
+    named = first.join(names, "group").select("value", "component_id", F.col("group").alias("linked"))
+    return (prints.join(named, F.col("fingerprint") == F.col("value"))
+            .select(key, "fingerprint", "component_id", "linked"))
+
+
+def without_near_duplicates(docs: DataFrame, *, words: int = SHINGLE_WORDS, radius: int = MAX_BITS,
+                            text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that with the least key.
+
+    Rows that share a key are told apart by their fingerprints, so documents
+    with unlike texts stay even under one key. A row without a key stays only
+    if its group has no other.
+    """
+    found = stored(near_duplicates(docs, words=words, radius=radius, text=text, key=key)
+                   .select(F.col(key).alias("_key"), F.col("fingerprint").alias("_print"), "linked"), "near-duplicates")
+    kept = (found.groupBy("linked").agg(F.min(F.struct(F.col("_key").isNull(), "_key", "_print")).alias("row"))
+            .select("row._key", "row._print"))
+    shared = found.groupBy(F.col("_key").alias("k")).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    kept = stored(kept.join(shared, F.col("_key").eqNullSafe(F.col("k")), "left").drop("k"), "kept-documents")
+    same_key = docs[key].eqNullSafe(F.col("_key"))
+    alone = docs.join(kept.where("_rows IS NULL"), same_key, "left_semi")
+    sharing = (docs.join(kept.where("_rows > 1"), same_key)
+               .where(_fingerprints(words)(docs[text]) == F.col("_print"))
+               .dropDuplicates(["_key", "_print"]))
+    return alone.union(sharing.select(*[docs[c] for c in docs.columns]))
 
 
 def document_components(spark: SparkSession, base: str) -> DataFrame:
