@@ -42,7 +42,7 @@ def _draw(k: int) -> F.Column:
 
 
 def fingerprints(texts: DataFrame, by: list[str], samples: int = SAMPLES) -> DataFrame:
-    """``by`` and ``fingerprint`` (an array of longs) of every text.
+    """``by`` and ``fingerprint`` (an array of ints) of every text.
 
     ``by`` names the columns that tell the rows of ``texts`` apart. Words end
     at ASCII white space. Null and empty texts have one empty word, so they are
@@ -53,7 +53,8 @@ def fingerprints(texts: DataFrame, by: list[str], samples: int = SAMPLES) -> Dat
               .select(*by, F.xxhash64("w").alias("word")).groupBy(*by, "word").agg(F.count("*").alias("n"))
               .select(*by, "word", F.ln("n").alias("weight")))
     least = counts.groupBy(*by).agg(*[F.min(_draw(k)).alias(f"s{k}") for k in range(samples)])
-    return least.select(*by, F.array(*[F.xxhash64(f"s{k}") for k in range(samples)]).alias("fingerprint"))
+    return least.select(*by, F.array(*[F.xxhash64(f"s{k}").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
+                                       for k in range(samples)]).alias("fingerprint"))
 
 
 def likeness(a: str, b: str) -> F.Column:
@@ -64,7 +65,7 @@ def likeness(a: str, b: str) -> F.Column:
 
 def as_text(fingerprint: str) -> F.Column:
     """A fingerprint as eight hexadecimal digits for each position."""
-    return F.array_join(F.transform(fingerprint, lambda x: F.lower(F.lpad(F.hex(x.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))), "")
+    return F.array_join(F.transform(fingerprint, lambda x: F.lower(F.lpad(F.hex(x), 8, "0"))), "")
 
 
 def next_rows(rows: DataFrame, key: str) -> DataFrame:
@@ -93,33 +94,30 @@ def edited_fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     empty. Rows that repeat both ``doc_id`` and text are one document in this
     order and each get its result.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("print", F.xxhash64("text"))
-    rows = stored(texts.select("doc_id", "print", F.char_length("text").alias("n_chars")), "document-sizes")
-    order = stored(next_rows(rows.distinct(), "doc_id"), "document-order")
-    at = F.struct("doc_id", "print")
-    before = order.select(F.col("next.doc_id").alias("i"), F.col("next.print").alias("p"), at.alias("into"),
-                          F.floor(F.col("n_chars") / 2).cast("int").alias("half"))
-    # Equal rows are one text from here on. A null key joins as a value of its own.
-    own = texts.select(at.alias("at"), "text").dropDuplicates(["at"])
-    parts = (own.join(before.select(F.struct(F.col("i").alias("doc_id"), F.col("p").alias("print")).alias("at"), "into",
-                                    "half"), "at")
-             .select(F.col("into").alias("at"), "half", F.expr("left(text, half)").alias("added")))
-    edited = own.join(parts, "at").select(
-        "at", F.char_length("text").alias("n_chars"), "text",
-        F.concat(F.expr("left(text, char_length(text) - half)"), "added").alias("edited"))
-    both = edited.select("at", F.explode(F.array(F.struct(F.lit(False).alias("changed"), "text"),
-                                                 F.struct(F.lit(True).alias("changed"), F.col("edited").alias("text"))))
-                         .alias("v")).select("at", "v.changed", "v.text")
-    prints = stored(fingerprints(both, ["at", "changed"], samples), "fingerprints")
-    plain = prints.where("NOT changed").select("at", "fingerprint")
-    return (edited.select("at", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
-            .join(plain, "at")
-            .join(prints.where("changed").select("at", F.col("fingerprint").alias("edited_fingerprint")), "at")
-            .join(order.select(at.alias("at"), F.struct("next.doc_id", "next.print").alias("next")), "at")
-            .join(plain.select(F.col("at").alias("next"), F.col("fingerprint").alias("next_fingerprint")), "next")
-            .join(rows.select(at.alias("at")), "at")
-            .select("at.doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
-                    "fingerprint", "edited_fingerprint", "next_fingerprint"))
+    # A row is known by two numbers that are never null: its id and a hash of the rest.
+    at = ["id", "print"]
+    texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.withColumn("print", F.xxhash64("text", F.col("doc_id").isNull()))
+    rows = stored(texts.select("doc_id", *at, F.char_length("text").cast("long").alias("n_chars")), "document-sizes")
+    order = stored(next_rows(rows.distinct(), "doc_id").select(*at, "n_chars", "next.id", "next.print").toDF(
+        *at, "n_chars", "next_id", "next_print"), "document-order")
+    # Texts are dealt out once; all that follows works where they lie, but for the
+    # pieces that go to the document before.
+    own = texts.select(*at, "text").repartition(*at).dropDuplicates(at)
+    before = order.select(F.col("next_id").alias("id"), F.col("next_print").alias("print"), F.col("id").alias("to_id"),
+                          F.col("print").alias("to_print"), F.floor(F.col("n_chars") / 2).cast("int").alias("half"))
+    pieces = (own.join(before, at)
+              .select(F.col("to_id").alias("id"), F.col("to_print").alias("print"), "half",
+                      F.expr("left(text, half)").alias("added")))
+    edited = own.join(pieces, at).select(
+        *at, F.concat(F.expr("left(text, char_length(text) - half)"), "added").alias("text"))
+    prints = stored(fingerprints(own, at, samples)
+                    .join(fingerprints(edited, at, samples).withColumnRenamed("fingerprint", "edited_fingerprint"), at)
+                    .join(edited.select(*at, F.sha2("text", 256).alias("edited_sha256")), at), "fingerprints")
+    following = prints.select(F.col("id").alias("next_id"), F.col("print").alias("next_print"),
+                              F.col("fingerprint").alias("next_fingerprint"))
+    return (rows.join(prints, at).join(order.drop("n_chars"), at).join(following, ["next_id", "next_print"])
+            .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "next_fingerprint"))
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
