@@ -79,30 +79,19 @@ def binomial(n: Column, k: Column, max_k: int = 10) -> Column:
     """Exact C(n, k) as a long for 0 <= k <= max_k, 0 when k > n, NULL for bad input.
 
     Step j multiplies by (n - k + j) and divides by j; after step j the value
-    is C(n - k + j, j), so every division is exact and nothing overflows for
-    realistic boards.
+    is C(n - k + j, j), so every division is exact. A count beyond a long is NULL.
     """
     c = F.lit(1).cast("long")
     for j in range(1, max_k + 1):
         active = k >= j
         c = F.call_function(
             "div",
-            c * F.when(active, n - k + j).otherwise(F.lit(1)).cast("long"),
+            F.try_multiply(c, F.when(active, n - k + j).otherwise(F.lit(1)).cast("long")),
             F.when(active, F.lit(j)).otherwise(F.lit(1)).cast("long"),
         )
     return F.when((k < 0) | (k > max_k), F.lit(None).cast("long")).when(n < k, F.lit(0).cast("long")).otherwise(c)
 
 
-def binomial_sql(n: str, k: str, max_k: int = 10) -> str:
-    """SQL text of :func:`binomial` over the SQL expressions ``n`` and ``k``."""
-    c = "CAST(1 AS BIGINT)"
-    for j in range(1, max_k + 1):
-        c = (f"(({c}) * CAST(IF({k} >= {j}, {n} - {k} + {j}, 1) AS BIGINT))"
-             f" div CAST(IF({k} >= {j}, {j}, 1) AS BIGINT)")
-    return (f"CASE WHEN {k} < 0 OR {k} > {max_k} THEN CAST(NULL AS BIGINT)"
-            f" WHEN {n} < {k} THEN CAST(0 AS BIGINT) ELSE {c} END")
-
-
 def board_shape(rules: dict, game: Column, code: Column, numbers: Column) -> Column:
     """Struct ``(decodable, kind, pick, n, blues)`` of one board under a rule table.
 
@@ -134,21 +123,7 @@ def shape_bets(shape: Column, max_k: int = 10) -> Column:
     factor = (F.when(kind == SINGLE, F.lit(0)).when(kind == PICK, F.lit(1))
               .when(kind == TWO_ZONE_PICK, shape["blues"]))
     combos = binomial(shape["n"], F.when(kind == SINGLE, F.lit(0)).otherwise(shape["pick"]), max_k)
-    return F.when(kind == SINGLE, F.lit(1).cast("long")).otherwise(combos * factor)
-
-
-def shape_bets_sql(shape: str, max_k: int = 10) -> str:
-    """SQL text of :func:`shape_bets` for the struct column or field named ``shape``.
-
-    Building the chain as one SQL expression keeps plan construction to a
-    single step per board slot.
-    """
-    kind = f"{shape}.kind"
-    factor = (f"CASE WHEN {kind} = '{SINGLE}' THEN 0 WHEN {kind} = '{PICK}' THEN 1"
-              f" WHEN {kind} = '{TWO_ZONE_PICK}' THEN {shape}.blues END")
-    k = f"(CASE WHEN {kind} = '{SINGLE}' THEN 0 ELSE {shape}.pick END)"
-    combos = binomial_sql(f"{shape}.n", k, max_k)
-    return f"CASE WHEN {kind} = '{SINGLE}' THEN CAST(1 AS BIGINT) ELSE ({combos}) * ({factor}) END"
+    return F.when(kind == SINGLE, F.lit(1).cast("long")).otherwise(F.try_multiply(combos, factor.cast("long")))
 
 
 def max_pick(rules: dict) -> int:
@@ -156,5 +131,5 @@ def max_pick(rules: dict) -> int:
 
 
 def line_cost(multiple: Column, bets: Column) -> Column:
-    """Cost of one board for one draw: price × multiple × bets."""
-    return F.lit(BET_PRICE) * multiple * bets
+    """Cost of one board for one draw: price × multiple × bets, NULL beyond a long."""
+    return F.try_multiply(F.lit(BET_PRICE) * multiple.cast("long"), bets)

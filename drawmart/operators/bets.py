@@ -28,51 +28,53 @@ def slot_filled(bettype: Column) -> Column:
 
 def price_terminal_slots(df: DataFrame, game: str = "cwl_id",
                          rules: dict = R.TERMINAL_RULES) -> DataFrame:
-    """Price the five fixed board slots of the terminal feed and gather the used ones.
+    """Gather the used board slots of the terminal feed and price them.
 
-    Adds ``bets`` (used slots in slot order, each with a ``decodable`` flag) and
-    ``bad_position`` (0-based index among used slots of the first undecodable
-    board, NULL when all decode). Each slot is priced as flat columns in three
-    projections (shape, bets, line), so no array lambda is needed, the whole
-    step stays in generated code, and no heavy expression is evaluated twice.
+    Adds ``bets`` (used slots in slot order) and ``bad_position`` (0-based index
+    among used slots of the first board that cannot be priced, NULL when all
+    can). All slots pass through one pricing expression, which keeps the
+    generated code small enough for the JVM to compile.
     """
-    g = F.col(game)
-    slots = range(1, BJ_SLOT_COUNT + 1)
-    keep = [F.col(c) for c in df.columns]
-    shaped = df.select(*keep, *[
-        R.board_shape(rules, g, F.trim(F.col(f"brd{n}_1")), F.trim(F.col(f"brd{n}_4"))).alias(f"_shape{n}")
-        for n in slots])
-    max_k = R.max_pick(rules)
-    counted = shaped.select(*keep, *[F.col(f"_shape{n}") for n in slots], *[
-        F.expr(f"CAST(({R.shape_bets_sql(f'_shape{n}', max_k)}) AS INT)").alias(f"_bets{n}")
-        for n in slots])
-    lines = []
-    for n in slots:
-        times = to_int(F.trim(F.col(f"brd{n}_2")))
-        bets = F.col(f"_bets{n}")
-        line = F.struct(
-            F.trim(F.col(f"brd{n}_1")).alias("play_type"),
-            F.trim(F.col(f"brd{n}_4")).alias("bet_number"),
-            times.alias("times"),
-            bets.alias("total_num"),
-            R.line_cost(times, bets).cast("int").alias("total_cost"),
-            F.col(f"_shape{n}")["decodable"].alias("decodable"),
-        )
-        lines.append(F.when(slot_filled(F.col(f"brd{n}_1")), line))
-    gathered = counted.select(*keep, F.array_compact(F.array(*lines)).alias("bets"))
-    return gathered.select(*keep, "bets", terminal_bad_position(g, rules).alias("bad_position"))
+    boards = F.array_compact(F.array(*[
+        F.when(slot_filled(F.col(f"brd{n}_1")), F.struct(
+            F.lit(True).alias("well_formed"), F.trim(F.col(f"brd{n}_1")).alias("bettype"),
+            to_int(F.trim(F.col(f"brd{n}_2"))).alias("times"), F.trim(F.col(f"brd{n}_4")).alias("bet_number")))
+        for n in range(1, BJ_SLOT_COUNT + 1)]))
+    return price_boards(df, boards, F.col(game), rules)
+
+
+def price_boards(df: DataFrame, boards: Column, game: Column, rules: dict, **options) -> DataFrame:
+    """``df`` with the priced ``bets`` of its boards and the ``bad_position`` among them."""
+    return df.select("*", boards.alias("_boards")).select(
+        *df.columns, price_vendor_boards(F.col("_boards"), game, rules, **options).alias("bets"),
+        first_bad_board(F.col("_boards"), game, rules).alias("bad_position"))
+
 
+# A board with this many characters has 20 numbers at most. With a multiple up to
+# this one, the dearest (pick 10 of 20) costs less than an int can hold.
+SMALL_BOARD, SMALL_MULTIPLE = 40, 5000
 
-def terminal_bad_position(game: Column, rules: dict = R.TERMINAL_RULES) -> Column:
-    """0-based index, among used slots, of the first slot whose code the rules cannot price.
 
-    Built from the rule lookup alone (no pricing), so a filter on it that
-    Catalyst pushes below the de-duplication stays small and cheap.
+def first_bad_board(boards: Column, game: Column, rules: dict = R.VENDOR_RULES) -> Column:
+    """0-based position of the first malformed or undecodable board, or of one whose
+    bets or cost the stored ints cannot hold; NULL when there is none.
+
+    Catalyst evaluates a filter on this below the de-duplication, so it stays
+    cheap: only boards large enough to overflow are priced here.
     """
-    flags = [F.when(slot_filled(F.col(f"brd{n}_1")),
-                    R.rule_lookup(rules, game, F.trim(F.col(f"brd{n}_1"))).isNotNull())
-             for n in range(1, BJ_SLOT_COUNT + 1)]
-    return _first_false(F.array_compact(F.array(*flags)))
+    max_k = R.max_pick(rules)
+
+    def fits(b):
+        def holds(shape):
+            bets = R.shape_bets(shape, max_k)
+            return bets.try_cast("int").isNotNull() & (
+                b["times"].isNull() | R.line_cost(b["times"], bets).try_cast("int").isNotNull())
+        return F.exists(F.array(R.board_shape(rules, game, b["bettype"], b["bet_number"])), holds)
+
+    return _first_false(F.transform(boards, lambda b: (
+        b["well_formed"] & R.rule_lookup(rules, game, b["bettype"]).isNotNull()
+        & (((F.length(b["bet_number"]) <= SMALL_BOARD)
+            & F.coalesce(b["times"] <= SMALL_MULTIPLE, F.lit(True))) | fits(b)))))
 
 
 def _first_false(flags: Column) -> Column:
@@ -109,41 +111,20 @@ def price_vendor_boards(boards: Column, game: Column, rules: dict = R.VENDOR_RUL
         b["times"].alias("times"), b["bet_number"].alias("bet_number"),
         R.board_shape(rules, game, b["bettype"], b["bet_number"]).alias("shape")))
     counted = F.transform(shaped, lambda b: b.withField(
-        "bets", R.shape_bets(b["shape"], max_k).cast("int")))
+        "bets", R.shape_bets(b["shape"], max_k)))
 
     def line(b):
         ok = b["shape"]["decodable"]
         play = F.when(ok, b["bettype"]) if null_undecodable else b["bettype"]
         return F.struct(
             play.alias("play_type"), b["bet_number"].alias("bet_number"),
-            b["times"].alias("times"), b["bets"].alias("total_num"),
-            R.line_cost(b["times"], b["bets"]).cast("int").alias("total_cost"),
+            b["times"].alias("times"), b["bets"].try_cast("int").alias("total_num"),
+            R.line_cost(b["times"], b["bets"]).try_cast("int").alias("total_cost"),
             ok.alias("decodable"), b["well_formed"].alias("well_formed"))
 
     return F.transform(counted, line)
 
 
-def first_bad_board(boards: Column, game: Column, rules: dict = R.VENDOR_RULES) -> Column:
-    """0-based position of the first malformed or undecodable vendor board, else NULL.
-
-    Reads the split boards and the rule lookup only, not the priced lines.
-    """
-    return _first_false(F.transform(boards, lambda b: b["well_formed"] & R.rule_lookup(
-        rules, game, b["bettype"]).isNotNull()))
-
-
-def format_board_content(df: DataFrame) -> Column:
-    """Used terminal slots rendered as ``bettyp:…;multiple:…;system:…;board:…`` texts.
-
-    The text form is what the per-row decoders of the terminal feed consume;
-    ``str_to_map(text, ';', ':')`` reads one back.
-    """
-    texts = [F.when(slot_filled(F.col(f"brd{n}_1")), F.format_string(
-        "bettyp:%s;multiple:%s;system:%s;board:%s",
-        *[F.col(f"brd{n}_{k}") for k in range(1, 5)])) for n in range(1, BJ_SLOT_COUNT + 1)]
-    return F.array_compact(F.array(*texts))
-
-
 def bets_to_maps(df: DataFrame, bets: str = "bets") -> DataFrame:
     """Store the bet lines as five maps keyed by 0-based position as text."""
     b = F.col(bets)
@@ -189,13 +170,15 @@ def explode_lines(df: DataFrame, bets: str = "bets", pos: str = "position", valu
     return out.where(F.col(pos).isNotNull())
 
 
-def expand_draws(df: DataFrame, draws: Column, first_issue: Column) -> DataFrame:
-    """One row per draw ``i`` in ``0..draws-1`` with ``valid_issue = first_issue + i``.
+def expand_draws(df: DataFrame, fans_out: Column, draws: Column, first_issue: Column) -> DataFrame:
+    """One row per draw played, with its issue in ``valid_issue``.
 
-    Zero, negative or NULL draws give no row. Issues are added as integers,
-    with no year rollover, as the terminal feed does.
+    A ticket that ``fans_out`` gives a row for each draw ``i`` in
+    ``0..draws-1``, with issue ``first_issue + i`` (no year rollover, as in the
+    terminal feed); zero, negative or NULL draws give none. Any other ticket
+    gives one row and keeps its issue's text.
     """
-    exploded = df.select("*", F.posexplode(F.array_repeat(F.lit(0), draws)).alias("_draw", "_zero"))
-    return exploded.withColumn(
-        "valid_issue", (first_issue.cast("long") + F.col("_draw")).cast("string")
-    ).drop("_draw", "_zero")
+    copies = F.when(fans_out, draws).otherwise(F.lit(1))
+    exploded = df.select("*", F.posexplode(F.array_repeat(F.lit(0), copies)).alias("_draw", "_zero"))
+    later = (first_issue.try_cast("long") + F.col("_draw")).cast("string")
+    return exploded.withColumn("valid_issue", F.when(fans_out, later).otherwise(first_issue)).drop("_draw", "_zero")

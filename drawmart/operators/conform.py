@@ -3,7 +3,7 @@
 Each feed is mapped into the D2 layout with one ``select``; boards are priced
 by :mod:`drawmart.operators.bets`. Tickets with a board that cannot be priced
 are not dropped silently: the ``*_priced`` functions keep them flagged, and
-:func:`split_rejects` routes them to a quarantine with their raw row.
+the jobs route them to a quarantine with their raw row.
 """
 
 from __future__ import annotations
@@ -129,7 +129,7 @@ def migrate_station_id(station: Column) -> Column:
 def beijing_priced(raw: DataFrame, game: str | None = None, sold_before: str | None = None,
                    hash_columns=None, dedupe: bool = True) -> DataFrame:
     """De-duplicated terminal tickets with ``raw_hash``, ``cwl_id``, priced ``bets``
-    and ``bad_position``; one row per distinct raw row.
+    ``bad_position`` and ``reject_reason``; one row per distinct raw row.
 
     ``hash_columns`` defaults to every column of ``raw`` in order (the 34 feed
     columns plus the load day when present). A stream passes ``dedupe=False``
@@ -142,8 +142,13 @@ def beijing_priced(raw: DataFrame, game: str | None = None, sold_before: str | N
     cols = list(hash_columns or raw.columns)
     df = dedupe_raw(raw) if dedupe else raw
     df = df.withColumn("raw_hash", C.row_fingerprint(cols))
-    df = df.withColumn("cwl_id", game_of_product(F.col("traprod"))).where(F.col("cwl_id").isNotNull())
-    return B.price_terminal_slots(df)
+    df = df.withColumn("cwl_id", game_of_product(F.col("traprod")))
+    df = B.price_terminal_slots(df)
+    # Boards of an unknown product have no rules, so they count as unpriced; say why.
+    issue_needed = (F.col("cwl_id") == R.THREE_D) & F.col("indraw").try_cast("long").isNull()
+    return df.withColumn("reject_reason", F.when(F.col("cwl_id").isNull(), "unknown product")
+                         .when(F.col("bad_position").isNotNull(), "board cannot be priced")
+                         .when(issue_needed, "first issue is not a number"))
 
 
 def beijing_d2(priced: DataFrame, dt=None, keep_lines: bool = False) -> DataFrame:
@@ -155,14 +160,13 @@ def beijing_d2(priced: DataFrame, dt=None, keep_lines: bool = False) -> DataFram
     ``etl_date``. With ``keep_lines`` the in-memory ``bets`` array is returned
     instead of the five maps.
     """
-    df = priced.where(F.col("bad_position").isNull())
+    df = priced.where(F.col("reject_reason").isNull())
     is_3d = F.col("cwl_id") == R.THREE_D
-    draws = F.when(is_3d, F.col("draws")).otherwise(F.lit(1))
-    df = B.expand_draws(df, draws, F.col("indraw"))
+    df = B.expand_draws(df, is_3d, F.col("draws"), F.col("indraw"))
     stake = C.whole_amount(F.col("traamt"))
     total_cost = F.when(is_3d, C.int_div(stake, F.col("draws").cast("long"))).otherwise(stake)
     load_day = F.col("etl_date") if dt is None else F.lit(dt)
-    lines = F.transform(F.col("bets"), lambda b: b.dropFields("decodable"))
+    lines = F.transform(F.col("bets"), lambda b: b.dropFields("decodable", "well_formed"))
     out = df.select(
         "raw_hash",
         F.col("trasn").alias("serial"),
@@ -184,11 +188,11 @@ def beijing_d2(priced: DataFrame, dt=None, keep_lines: bool = False) -> DataFram
 
 
 def beijing_rejects(priced: DataFrame) -> DataFrame:
-    """Quarantine rows: the raw terminal row of each undecodable ticket, with the
-    first bad board's position."""
-    raw_cols = [c for c in priced.columns if c not in ("raw_hash", "cwl_id", "bets", "bad_position")]
-    return priced.where(F.col("bad_position").isNotNull()).select(
-        "raw_hash", "cwl_id", "bad_position", *raw_cols)
+    """Quarantine rows: the raw terminal row of each rejected ticket, with the reason
+    and the first bad board's position."""
+    own = ("raw_hash", "cwl_id", "bad_position", "reject_reason")
+    raw_cols = [c for c in priced.columns if c not in (*own, "bets")]
+    return priced.where(F.col("reject_reason").isNotNull()).select(*own, *raw_cols)
 
 
 BJ_D2_COLUMNS = ("raw_hash", "serial", "cwl_id", "station_id", "machine_id", "sell_issue",
@@ -206,11 +210,7 @@ def fujian_priced(fj: DataFrame) -> DataFrame:
     """Fujian rows with repaired text, priced ``bets`` and ``bad_position``; one row per input row."""
     text = repair_bet_delimiter(F.col("cwl_id"), F.col("play_serial_number"), F.col("bet_number"))
     boards = B.split_vendor_boards(F.trim(text))
-    df = fj.select("*", boards.alias("_boards"))
-    return df.select(
-        *fj.columns,
-        B.price_vendor_boards(F.col("_boards"), F.col("cwl_id")).alias("bets"),
-        B.first_bad_board(F.col("_boards"), F.col("cwl_id")).alias("bad_position"))
+    return B.price_boards(fj, boards, F.col("cwl_id"), R.VENDOR_RULES)
 
 
 def _strip_flags(bets: Column) -> Column:
@@ -271,11 +271,8 @@ FJ_D2_COLUMNS = ("id", "ticket_id", "province", "station_id", "machine_id", "sel
 
 def yunnan_priced(yn: DataFrame) -> DataFrame:
     """Yunnan rows with priced ``bets``; undecodable boards keep NULL type, bets and cost."""
-    df = yn.select("*", B.split_vendor_boards(F.trim(F.col("content"))).alias("_boards"))
-    return df.select(
-        *yn.columns,
-        B.price_vendor_boards(F.col("_boards"), F.col("cwl_id"), null_undecodable=True).alias("bets"),
-        B.first_bad_board(F.col("_boards"), F.col("cwl_id")).alias("bad_position"))
+    boards = B.split_vendor_boards(F.trim(F.col("content")))
+    return B.price_boards(yn, boards, F.col("cwl_id"), R.VENDOR_RULES, null_undecodable=True)
 
 
 def yunnan_d2(priced: DataFrame, reformat: bool = False, keep_lines: bool = False) -> DataFrame:
@@ -307,16 +304,3 @@ YN_D2_COLUMNS = ("id", "ticket_id", "province", "station_id", "machine_id", "sel
                  "valid_issue", "order_datetime", "order_method", "order_num", "total_cost",
                  "status", "play_type_map", "bet_number_map", "times_map", "total_num_map",
                  "total_cost_map", "etl_date", "cwl_id", "issue")
-
-
-def split_rejects(priced: DataFrame, strict: bool = False):
-    """(accepted, rejected) halves of a priced frame; ``strict`` fails the job on
-    the first rejected row instead, with that row in the message."""
-    bad = F.col("bad_position").isNotNull()
-    if strict:
-        raw = F.to_json(F.struct(*[F.col(c) for c in priced.columns if c != "bets"]))
-        checked = priced.withColumn(
-            "bad_position",
-            F.when(bad, F.raise_error(F.concat(F.lit("undecodable bet: "), raw))).otherwise(F.col("bad_position")))
-        return checked, checked.where(F.lit(False))
-    return priced.where(~bad), priced.where(bad)

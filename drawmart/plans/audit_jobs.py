@@ -16,10 +16,18 @@ from drawmart.sources.tables import read_table
 def official_sales_snapshot_job(report: DataFrame, target: str, day: str | None = None) -> DataFrame:
     """Conform the report for one day (or every day) and replace those cur_date partitions."""
     snap = A.official_snapshot(report, day)
-    sinks.overwrite_dynamic_partitions(snap, target, by=("cur_date",))
+    _store_snapshot(snap, target, day)
     return snap
 
 
+def _store_snapshot(snap: DataFrame, target: str, day: str | None) -> None:
+    """Replace the named day as a whole, even by nothing, or else each day that has rows."""
+    if day is None:
+        sinks.overwrite_dynamic_partitions(snap, target, by=("cur_date",))
+    else:
+        sinks.overwrite_static_partition(snap, target, cur_date=day)
+
+
 def official_sales_snapshot(spark: SparkSession, base: str) -> DataFrame:
     out = f"{run_dir(spark, 'official_snapshot')}/snapshot"
     snap = official_sales_snapshot_job(read_table(spark, base, "official_sales"), out)
@@ -43,8 +51,8 @@ def daily_sales_audit_job(spark: SparkSession, report: DataFrame, star: DataFram
     """
     official = A.official_snapshot(report, day)
     cube = A.cube_snapshot(star, day)
-    sinks.overwrite_dynamic_partitions(official, f"{out}/official", by=("cur_date",))
-    sinks.overwrite_dynamic_partitions(cube, f"{out}/cube", by=("cur_date",))
+    _store_snapshot(official, f"{out}/official", day)
+    _store_snapshot(cube, f"{out}/cube", day)
     official_s = spark.read.schema(official.schema).parquet(f"{out}/official")
     cube_s = spark.read.schema(cube.schema).parquet(f"{out}/cube")
     if day is not None:

@@ -39,7 +39,8 @@ def beijing_tickets_to_d2_job(raw: DataFrame, target: str, quarantine: str, dt=N
     D2 is partitioned by dt, cwl_id and valid_issue and only partitions that
     receive rows are replaced, so a rerun with the same arguments leaves the
     table unchanged. Rejected tickets keep their raw row in ``quarantine``,
-    partitioned by load day. The de-duplicated, priced tickets are persisted
+    partitioned by load day; every loaded day is replaced there, so a ticket
+    corrected since leaves it. The de-duplicated, priced tickets are persisted
     once and feed both writes. Returns the D2 rows written.
     """
     priced = K.beijing_priced(raw, game=game, sold_before=sold_before,
@@ -47,9 +48,9 @@ def beijing_tickets_to_d2_job(raw: DataFrame, target: str, quarantine: str, dt=N
     try:
         d2 = K.beijing_d2(priced, dt=dt)
         sinks.overwrite_dynamic_partitions(d2, target, by=BJ_PARTITIONS)
-        rejects = K.beijing_rejects(priced)
         day = F.col("etl_date") if dt is None else F.lit(dt)
-        sinks.overwrite_dynamic_partitions(rejects.withColumn("dt", day), quarantine, by=("dt",))
+        sinks.overwrite_days(K.beijing_rejects(priced).withColumn("dt", day), quarantine, "dt",
+                             priced.withColumn("dt", day))
     finally:
         priced.unpersist()
     return d2
@@ -148,12 +149,13 @@ def backfill_station_ids(spark: SparkSession, base: str) -> DataFrame:
 
 def fujian_tickets_to_d2_job(fj: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Conform Fujian rows into D2 (partitioned by etl_date, cwl_id, issue) and
-    quarantine rows with a malformed or undecodable board, raw row kept."""
+    quarantine rows with a malformed or undecodable board, raw row kept, replacing
+    every loaded day there."""
     priced = K.fujian_priced(fj).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         d2 = K.fujian_d2(priced)
         sinks.overwrite_dynamic_partitions(d2, target, by=PROVINCE_PARTITIONS)
-        sinks.overwrite_dynamic_partitions(K.fujian_rejects(priced), quarantine, by=("etl_date", "cwl_id"))
+        sinks.overwrite_days(K.fujian_rejects(priced), quarantine, "etl_date", priced)
     finally:
         priced.unpersist()
     return d2

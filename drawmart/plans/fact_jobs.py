@@ -9,6 +9,7 @@ from drawmart.operators import bets as B
 from drawmart.operators import conform as K
 from drawmart.operators import fact as FT
 from drawmart.plans import tickets as TK
+from drawmart.session import run_dir
 from drawmart.sources import sinks
 from drawmart.sources.tables import read_table
 
@@ -19,30 +20,35 @@ def beijing_fact_from_d2(d2: DataFrame, lo: str | None = None, hi: str | None =
     return FT.beijing_fact(rows)
 
 
-def beijing_d2_to_fact_job(stored_d2: DataFrame, target: str, etl_date: str, cwlid: str,
+def beijing_d2_to_fact_job(d2: DataFrame, target: str, etl_date: str, cwlid: str,
                            valid_issue: str, lo: str | None = None, hi: str | None = None) -> DataFrame:
-    """Stored terminal D2 (five maps) → fact, written under the one partition named
-    by the arguments (the whole issue range lands in that partition)."""
-    fact = beijing_fact_from_d2(B.maps_to_bets(stored_d2), lo, hi)
-    sinks.overwrite_static_partition(fact, target, etl_date=etl_date, cwlid=cwlid, valid_issue=valid_issue)
-    return fact
+    """Terminal D2, stored (five maps) or in memory (``bets``) → fact, written under the
+    one partition named by the arguments; returns what was written.
+
+    The whole issue range lands in that partition, so the files keep each row's own issue.
+    """
+    fact = beijing_fact_from_d2(d2 if "bets" in d2.columns else B.maps_to_bets(d2), lo, hi)
+    path = sinks.overwrite_static_partition(fact, target, keep=("valid_issue",), etl_date=etl_date,
+                                            cwlid=cwlid, valid_issue=valid_issue)
+    return d2.sparkSession.read.schema(fact.schema).parquet(path)
 
 
 def beijing_d2_to_fact(spark: SparkSession, base: str) -> DataFrame:
-    """Terminal fact over every issue of the feed."""
-    return beijing_fact_from_d2(TK.beijing_d2(spark, base, keep_lines=True))
+    """Terminal fact over every issue of the feed, stored as one load."""
+    return beijing_d2_to_fact_job(TK.beijing_d2(spark, base, keep_lines=True),
+                                  f"{run_dir(spark, 'beijing_fact')}/fact", "all", "all", "all")
 
 
 def province_fact_from_d2(d2: DataFrame) -> DataFrame:
     return FT.province_fact(K.filter_valid_status(d2, K.VALID_PROVINCIAL))
 
 
-def province_d2_to_fact_job(stored_d2: DataFrame, target: str) -> DataFrame:
-    """Stored Fujian/Yunnan D2 → fact, partitioned by etl_date, cwl_id and issue,
-    replacing only the partitions that receive rows."""
-    fact = province_fact_from_d2(B.maps_to_bets(stored_d2))
+def province_d2_to_fact_job(d2: DataFrame, target: str) -> DataFrame:
+    """Fujian/Yunnan D2, stored or in memory → fact, partitioned by etl_date, cwl_id and
+    issue, replacing only the partitions that receive rows; returns the stored fact."""
+    fact = province_fact_from_d2(d2 if "bets" in d2.columns else B.maps_to_bets(d2))
     sinks.overwrite_dynamic_partitions(fact, target, by=("etl_date", "cwl_id", "issue"))
-    return fact
+    return d2.sparkSession.read.schema(fact.schema).parquet(target)
 
 
 PROVINCE_D2_FOR_FACT = ("ticket_id", "sell_issue", "valid_issue", "order_datetime", "station_id",
@@ -56,7 +62,8 @@ def province_d2(spark: SparkSession, base: str) -> DataFrame:
 
 
 def province_d2_to_fact(spark: SparkSession, base: str) -> DataFrame:
-    return province_fact_from_d2(province_d2(spark, base))
+    """Provincial fact over both feeds, stored by load day, game and issue."""
+    return province_d2_to_fact_job(province_d2(spark, base), f"{run_dir(spark, 'province_fact')}/fact")
 
 
 STAR_INPUT = ("cs_ticket_code", "cs_index", "cs_issue_fk", "cs_s_fk", "cs_ticket_mark",
@@ -65,10 +72,10 @@ STAR_INPUT = ("cs_ticket_code", "cs_index", "cs_issue_fk", "cs_s_fk", "cs_ticket
 
 def star_fact(spark: SparkSession, base: str, province_only: bool = False) -> DataFrame:
     """All fact lines joined to issue and station dimensions (internal, with play mode)."""
-    prov = province_d2_to_fact(spark, base).select(*STAR_INPUT)
+    prov = province_fact_from_d2(province_d2(spark, base)).select(*STAR_INPUT)
     facts = prov
     if not province_only:
-        bj = beijing_d2_to_fact(spark, base).withColumn(
+        bj = beijing_fact_from_d2(TK.beijing_d2(spark, base, keep_lines=True)).withColumn(
             "cwl_id", F.lit(None).cast("string")).select(*STAR_INPUT)
         facts = bj.unionByName(prov)
     return FT.join_star(facts, read_table(spark, base, "issue_dim"), read_table(spark, base, "station_dim"))

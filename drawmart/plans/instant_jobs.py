@@ -25,12 +25,14 @@ def instant_packs_to_d2_job(packs_d2: DataFrame, target: str, dt: str) -> None:
     sinks.overwrite_static_partition(packs_d2, target, dt=dt)
 
 
-def instant_packs_to_d2(spark: SparkSession, base: str) -> DataFrame:
-    """Instant D2 rows; with no load day given, each row is filed under its delivery day."""
-    rows = instant_d2(spark, base).withColumn("dt", F.substring("jkp_date", 1, 10))
+def instant_packs_to_d2(spark: SparkSession, base: str, dt: str | None = None) -> DataFrame:
+    """Instant D2 rows loaded under day ``dt``, by default the day of the latest delivery."""
+    if dt is None:
+        dt = read_table(spark, base, "pack_sales").agg(F.substring(F.max("tratime"), 1, 10)).first()[0]
+    rows = instant_d2(spark, base)
     out = f"{run_dir(spark, 'instant_d2')}/d2"
-    sinks.overwrite_dynamic_partitions(rows, out, by=("dt",))
-    return spark.read.schema(rows.schema).parquet(out).select(*I.INSTANT_D2_COLUMNS, "dt")
+    instant_packs_to_d2_job(rows, out, dt or "none")
+    return spark.read.schema(rows.schema.add("dt", "string")).parquet(out).select(*I.INSTANT_D2_COLUMNS, "dt")
 
 
 def overwrite_day_partition(spark: SparkSession, base: str) -> DataFrame:
@@ -108,6 +110,7 @@ SELECT concat_ws('_', batchnumber, unit, CAST(i AS VARCHAR)) AS jkp_code, fromty
        totraagt AS jkp_to_station, totratrm AS jkp_to_machine, settletype AS jkp_sold_type,
        startdate AS jkp_start_date, enddate AS jkp_end_date, tratime AS jkp_date, batchnumber AS jkp_serial,
        gamenumber AS jkp_game, CAST(pack_price AS DECIMAL(20, 2)) AS jkp_cost,
-       '""" + I.INSTANT_LABEL_PREFIX + """' || gamename AS jkp_label, substr(tratime, 1, 10) AS dt
+       '""" + I.INSTANT_LABEL_PREFIX + """' || gamename AS jkp_label,
+       (SELECT substr(max(tratime), 1, 10) FROM pack_sales) AS dt
 FROM tickets
 """

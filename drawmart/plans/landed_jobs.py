@@ -72,8 +72,7 @@ def export_sql_file(spark: SparkSession, sql_path: str, out: str) -> DataFrame:
     """Run the SQL file over the session's registered tables, replace ``out`` with
     one headerless CSV part, and return that part read back with the query's schema."""
     result = sinks.export_query_csv(spark, sql_path, out)
-    return (spark.read.schema(result.schema).options(**sinks.CSV_TEXT_OPTIONS)
-            .option("nullValue", "").csv(out))
+    return spark.read.schema(result.schema).options(**sinks.CSV_TEXT_OPTIONS).csv(out)
 
 
 def play_mode_rules(spark: SparkSession, path: str) -> DataFrame:

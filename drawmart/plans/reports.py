@@ -16,6 +16,7 @@ from drawmart.functions import columns as C
 from drawmart.operators import conform as K
 from drawmart.plans import tickets as TK
 from drawmart.plans.tickets import count_numbers_sql
+from drawmart.session import run_dir
 from drawmart.sources.tables import read_table
 
 
@@ -432,20 +433,25 @@ def approx_active_stations_per_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def undecodable_tickets(spark: SparkSession, base: str) -> DataFrame:
-    """Terminal and Fujian tickets with a board the rules cannot price, and its position."""
-    bj = TK.beijing_priced(spark, base).where(F.col("bad_position").isNotNull()).select(
-        F.lit("bj").alias("feed"), F.col("trasn").alias("id"), "cwl_id",
-        F.col("bad_position").alias("position"))
-    fj = K.fujian_priced(read_table(spark, base, "fj_tickets")).where(
-        F.col("bad_position").isNotNull()).select(
-        F.lit("fj").alias("feed"), F.col("serial").alias("id"), "cwl_id",
-        F.col("bad_position").alias("position"))
-    return bj.unionByName(fj)
+    """Terminal and Fujian tickets with a board the rules cannot price, and its position.
+
+    The rejected tickets are stored with their whole raw rows, one table for each feed.
+    """
+    out = run_dir(spark, "undecodable")
+
+    def kept(feed: str, rejects: DataFrame, serial: str) -> DataFrame:
+        rejects.write.parquet(f"{out}/{feed}")
+        return spark.read.schema(rejects.schema).parquet(f"{out}/{feed}").select(
+            F.lit(feed).alias("feed"), F.col(serial).alias("id"), "cwl_id", F.col("bad_position").alias("position"))
+
+    bj = K.beijing_rejects(TK.beijing_priced(spark, base)).where("cwl_id IS NOT NULL AND bad_position IS NOT NULL")
+    fj = K.fujian_rejects(K.fujian_priced(read_table(spark, base, "fj_tickets")))
+    return kept("bj", bj, "trasn").unionByName(kept("fj", fj, "serial"))
 
 
 def stake_mismatch_tickets(spark: SparkSession, base: str) -> DataFrame:
     """Decodable terminal tickets whose stake differs from draws × the priced boards."""
-    priced = TK.beijing_priced(spark, base).where(F.col("bad_position").isNull())
+    priced = TK.beijing_priced(spark, base).where("cwl_id IS NOT NULL AND bad_position IS NULL")
     per_draw = F.aggregate(F.col("bets")["total_cost"], F.lit(0).cast("long"),
                            lambda acc, x: acc + x.cast("long"))
     expected = F.greatest(F.col("draws"), F.lit(0)).cast("long") * per_draw

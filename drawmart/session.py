@@ -2,11 +2,14 @@
 
 On a cluster the shared folder is the one the cluster names in
 ``spark.checkpoint.dir``; it is read from the session and never replaced.
-Only when a session has none (a local test) is a private folder set.
+Only a session that runs on this machine alone may do without: it gets a
+private folder. On a cluster a missing setting is an error, since no other
+machine would see such a folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -19,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, setting a private one only when unset."""
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None) or sc._jsc.sc().conf().get(CHECKPOINT_CONF, "")
+    if not path and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
     if not path:
         path = tempfile.mkdtemp(prefix="drawmart-")
         spark.conf.set(CHECKPOINT_CONF, path)

@@ -16,14 +16,28 @@ def _partition_path(target: str, parts: dict) -> str:
     return target.rstrip("/") + "".join(f"/{k}={v}" for k, v in parts.items())
 
 
-def overwrite_static_partition(df: DataFrame, target: str, **parts) -> None:
+def overwrite_static_partition(df: DataFrame, target: str, keep=(), **parts) -> str:
     """Replace the one partition named by ``parts`` as a whole; empty input empties it.
 
-    Only that partition's folder is rewritten, so every other partition of the
-    table is untouched. The partition columns must not be in ``df``.
+    Only that partition's folder, which is returned, is rewritten, so every
+    other partition of the table is untouched. Columns named like a partition
+    key are left out of the files, but for those in ``keep``.
     """
-    df = df.drop(*parts.keys())
-    df.write.mode("overwrite").parquet(_partition_path(target, parts))
+    df = df.drop(*[k for k in parts if k not in keep])
+    path = _partition_path(target, parts)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def overwrite_days(df: DataFrame, target: str, day: str, loaded: DataFrame) -> None:
+    """Replace the partition of every day in ``loaded``, with no rows where ``df`` has none.
+
+    ``day`` is the partition column in both frames; only the days without rows,
+    a short list, pass through the driver.
+    """
+    overwrite_dynamic_partitions(df, target, by=(day,))
+    for row in loaded.select(day).distinct().join(df.select(day).distinct(), day, "left_anti").collect():
+        overwrite_static_partition(df.where(F.lit(False)), target, **{day: row[0]})
 
 
 def overwrite_dynamic_partitions(df: DataFrame, target: str, by, **static) -> None:
@@ -72,11 +86,15 @@ def _flatten_nested(df: DataFrame) -> DataFrame:
                        else F.col(f.name) for f in df.schema.fields])
 
 
+# Written and read with these, texts come back as they were, with quotes,
+# backslashes and line breaks. NULL is \\N, which no text should be; '' is a quoted field.
 CSV_TEXT_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false",
-                    "ignoreTrailingWhiteSpace": "false"}
+                    "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "escape": '"',
+                    "nullValue": "\\N", "lineSep": "\n"}
 
 
-def write_single_csv(df: DataFrame, out: str, encoding: str = "UTF-8", sort_keys=None) -> None:
+def write_single_csv(df: DataFrame, out: str, encoding: str = "UTF-8", sort_keys=None,
+                     null: str = CSV_TEXT_OPTIONS["nullValue"]) -> None:
     """Overwrite ``out`` with exactly one headerless CSV part.
 
     The query runs in parallel; only the final write is one task. Nested
@@ -85,7 +103,7 @@ def write_single_csv(df: DataFrame, out: str, encoding: str = "UTF-8", sort_keys
     df = _flatten_nested(df).repartition(1)
     if sort_keys:
         df = df.sortWithinPartitions(*sort_keys)
-    df.write.mode("overwrite").options(**CSV_TEXT_OPTIONS).option("encoding", encoding).csv(out)
+    df.write.mode("overwrite").options(**CSV_TEXT_OPTIONS | {"nullValue": null, "encoding": encoding}).csv(out)
 
 
 def export_query_csv(spark: SparkSession, sql_path: str, out: str) -> DataFrame:
@@ -104,7 +122,7 @@ def write_report_csv(df: DataFrame, out: str, sort_keys, encoding: str = "GBK")
     before = spark.conf.get(key, "false")
     spark.conf.set(key, "true")
     try:
-        write_single_csv(df, out, encoding=encoding, sort_keys=sort_keys)
+        write_single_csv(df, out, encoding=encoding, sort_keys=sort_keys, null="")
     finally:
         spark.conf.set(key, before)
 

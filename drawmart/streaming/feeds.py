@@ -28,15 +28,21 @@ from drawmart.operators import conform as K
 
 FINGERPRINT = "_fingerprint"
 
+# Longer than the time since 1970, so no file's age exceeds it.
+MAX_FILE_AGE = "40000d"
+
 
 def read_feed_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                      max_files_per_trigger: int | None = None, **options) -> DataFrame:
     """A file source over ``path`` (a folder or a glob) with a declared schema.
 
+    No file is too old to be read, whatever its modification time: the file
+    source would otherwise skip files a week older than the newest.
     ``max_files_per_trigger`` bounds each micro-batch; CSV options such as
     ``nullValue`` pass through ``options``.
     """
-    reader = spark.readStream.schema(schema).format(fmt).options(**options)
+    reader = (spark.readStream.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE)
+              .options(**options))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
@@ -182,7 +188,7 @@ def station_day_windows(stream: DataFrame, delay: str = "1 day") -> DataFrame:
     unique = (timed.withColumn(FINGERPRINT, exact_row_key(cols))
               .dropDuplicatesWithinWatermark([FINGERPRINT]).drop(FINGERPRINT))
     priced = K.beijing_priced(unique, dedupe=False, hash_columns=[c for c in cols if c != "sale_ts"])
-    valid = priced.where(F.col("bad_position").isNull()
+    valid = priced.where(F.col("reject_reason").isNull()
                          & (F.coalesce(F.col("iscancel"), F.lit(0)) == 0))
     return (valid.groupBy(F.window("sale_ts", "1 day").alias("day"),
                           K.migrate_station_id(F.col("traagt")).alias("station_id"))
@@ -201,11 +207,6 @@ def write_station_day_windows(stream: DataFrame, target: str, checkpoint: str,
 # ------------------------------------------------------------------ ingest --
 
 
-# Files older than this, relative to the newest file seen, would be skipped by
-# the file source; a late file copied with its original time must still load.
-MAX_FILE_AGE = "3650d"
-
-
 def ingest_landed_files(spark: SparkSession, landing: str, schema: T.StructType, target: str,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Load every landed CSV file not yet loaded into the raw table ``target``, then stop.
@@ -217,6 +218,6 @@ def ingest_landed_files(spark: SparkSession, landing: str, schema: T.StructType,
     """
     rows = read_feed_stream(spark, landing, schema, fmt="csv",
                             max_files_per_trigger=max_files_per_trigger,
-                            maxFileAge=MAX_FILE_AGE, header="false", nullValue="null",
+                            header="false", nullValue="null",
                             ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     return run_available(_file_sink(rows, target, checkpoint))

@@ -50,12 +50,12 @@ def test_line_cost_and_bet_count(spark):
     assert [(r.c, r.n) for r in got] == [(24, 12), (2, 3)]
 
 
-def test_sql_form_of_board_pricing_matches_brute_force(spark):
+def test_bets_of_every_kind_matches_brute_force(spark):
     cases = [("pick", k, n, 0) for n in range(0, 30, 4) for k in range(1, 11)] + \
             [("two_zone", 6, n, b) for n in (5, 6, 9) for b in (0, 1, 3)] + [("single", 0, 3, 0), (None, None, 3, 0)]
     df = spark.createDataFrame(cases, "kind string, pick int, n int, blues int")
     shaped = df.select(F.struct("kind", "pick", "n", "blues").alias("s"))
-    got = [r[0] for r in shaped.select(F.expr(R.shape_bets_sql("s"))).collect()]
+    got = [r[0] for r in shaped.select(R.shape_bets(F.col("s"))).collect()]
     for (kind, k, n, b), bets in zip(cases, got):
         if kind == "single":
             assert bets == 1
