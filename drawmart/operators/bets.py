@@ -163,11 +163,13 @@ def explode_lines(df: DataFrame, bets: str = "bets", pos: str = "position", valu
     plain ``posexplode``; the outer form stops the optimizer from inferring a
     ``size(bets) > 0`` filter and pushing the whole pricing expression that
     builds ``bets`` below the de-duplication, where it would be evaluated
-    twice and bloat the plan.
+    twice and bloat the plan. Asking for the whole line keeps it from being
+    split into one array for each field, which would price every board again
+    for each.
     """
     cols = [c for c in (keep if keep is not None else df.columns) if c != bets]
     out = df.select(*cols, F.posexplode_outer(bets).alias(pos, value))
-    return out.where(F.col(pos).isNotNull())
+    return out.where(F.col(pos).isNotNull() & F.col(value).isNotNull())
 
 
 def expand_draws(df: DataFrame, fans_out: Column, draws: Column, first_issue: Column) -> DataFrame:
