@@ -229,12 +229,13 @@ def without_near_duplicates(docs: DataFrame, *, words: int = SHINGLE_WORDS, radi
             .select("row._key", "row._print"))
     shared = found.groupBy(F.col("_key").alias("k")).agg(F.count("*").alias("_rows")).where("_rows > 1")
     kept = stored(kept.join(shared, F.col("_key").eqNullSafe(F.col("k")), "left").drop("k"), "kept-documents")
-    same_key = docs[key].eqNullSafe(F.col("_key"))
-    alone = docs.join(kept.where("_rows IS NULL"), same_key, "left_semi")
-    sharing = (docs.join(kept.where("_rows > 1"), same_key)
-               .where(_fingerprints(words)(docs[text]) == F.col("_print"))
-               .dropDuplicates(["_key", "_print"]))
-    return alone.union(sharing.select(*[docs[c] for c in docs.columns]))
+    # Both cases read one and the same join, so texts are dealt out once. Only rows
+    # that share a key are fingerprinted again.
+    joined = docs.join(kept, docs[key].eqNullSafe(F.col("_key")))
+    again = _fingerprints(words)(F.when(F.col("_rows") > 1, docs[text]))
+    sharing = joined.where(F.col("_rows") > 1).where(again == F.col("_print")).dropDuplicates(["_key", "_print"])
+    columns = [docs[c] for c in docs.columns]
+    return joined.where("_rows IS NULL").select(*columns).union(sharing.select(*columns))
 
 
 def document_components(spark: SparkSession, base: str) -> DataFrame:
