@@ -118,3 +118,31 @@ def reconcile(official: DataFrame, cube: DataFrame, how: str = "left") -> DataFr
 def audit_mismatches(audit: DataFrame) -> DataFrame:
     """Rows whose sales do not match, in report order."""
     return audit.where(F.col("result") == "false").orderBy(*REPORT_ORDER)
+
+
+def period_audit(official: DataFrame, cube: DataFrame) -> DataFrame:
+    """Both snapshots reconciled draw by draw and summed per month and per year, game and province.
+
+    Exact repeats of official rows count once. Both sides meet in one
+    aggregation, so a draw that one side lacks stays. ``result`` is 'true' only
+    if every draw agrees, also where differences cancel out.
+    """
+    key = ("gamename", "drawnumber", "provinceid", "cur_date")
+    nothing = F.lit(None).cast("decimal(20,2)")
+    sides = official.distinct().select(*key, F.col("sales").alias("official"), nothing.alias("cube")).unionByName(
+        cube.select(F.col("cube_game_name").alias("gamename"), F.col("cube_draw_number").alias("drawnumber"),
+                    F.col("cube_province").alias("provinceid"), "cur_date", nothing.alias("official"),
+                    F.col("cube_ticket_price").alias("cube")))
+    draws = sides.groupBy(*key).agg(F.sum("official").alias("official"), F.sum("cube").alias("cube"))
+    periods = draws.withColumn("period", F.explode(F.array(F.substring("cur_date", 1, 7), F.substring("cur_date", 1, 4))))
+    one_side = F.col("official").isNull() | F.col("cube").isNull()
+    money = {c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(30,2)") for c in ("official", "cube")}
+    return periods.groupBy("period", "gamename", "provinceid").agg(
+        money["official"].alias("official"), money["cube"].alias("cube"),
+        (money["official"] - money["cube"]).cast("decimal(30,2)").alias("difference"),
+        F.count_if(F.col("official") == F.col("cube")).alias("matched"),
+        F.count_if(F.col("official") != F.col("cube")).alias("differing"),
+        F.count_if(F.col("cube").isNull()).alias("official_only"),
+        F.count_if(F.col("official").isNull()).alias("cube_only"),
+        F.when(F.count_if(one_side | (F.col("official") != F.col("cube"))) == 0, "true").otherwise("false")
+        .alias("result"))

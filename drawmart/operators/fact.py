@@ -141,3 +141,49 @@ def fact_control_totals(star: DataFrame, by=("cwl_id",)) -> DataFrame:
         F.sum("cs_ticket_mark").cast("long").alias("tickets"),
         F.sum("cs_total_price").cast("long").alias("total_price"),
         F.sum("cs_ticket_price").cast("long").alias("ticket_price"))
+
+
+def unmatched_keys(fact: DataFrame, issue_dim: DataFrame, station_dim: DataFrame) -> DataFrame:
+    """Issue and station keys of facts that no dimension row has, with the sales behind each.
+
+    These are the facts that :func:`join_star` drops. Facts are summed per key
+    pair first, so the dimensions meet a few rows per key and not every fact. A
+    NULL key is unmatched; a fact that lacks both dimensions counts under both.
+    """
+    sums = fact.groupBy("cs_issue_fk", "cs_s_fk").agg(
+        F.count("*").alias("lines"), F.sum("cs_ticket_mark").alias("tickets"),
+        F.sum("cs_ticket_price").alias("ticket_price"),
+        F.min("cs_date_fk").alias("first_day"), F.max("cs_date_fk").alias("last_day"))
+    measures = ("lines", "tickets", "ticket_price", "first_day", "last_day")
+
+    def missing(name: str, key: str, known: DataFrame) -> DataFrame:
+        return (sums.join(known, F.col(key) == F.col("_pk"), "left_anti")
+                .select(F.lit(name).alias("dimension"), F.col(key).alias("fact_key"), *measures))
+
+    lost = (missing("issue", "cs_issue_fk", issue_dim.select(F.col("issue_pk").alias("_pk")))
+            .unionByName(missing("station", "cs_s_fk", station_dim.select(F.col("s_pk").alias("_pk")))))
+    return lost.groupBy("dimension", "fact_key").agg(
+        *[F.sum(m).cast("long").alias(m) for m in measures[:3]],
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+
+
+def fill_play_mode(fact: DataFrame, winners: DataFrame) -> DataFrame:
+    """``fact`` with ``cs_cp_fk`` set to the code of the play-mode rule that won its issue, or NULL.
+
+    ``winners`` has one ``rule`` for each ``issue_pk``.
+    """
+    codes = bounded_broadcast(winners.select("issue_pk", F.col("rule.code").cast("long").alias("_code")))
+    return (fact.join(codes, F.col("cs_issue_fk") == F.col("issue_pk"), "left")
+            .withColumn("cs_cp_fk", F.col("_code")).select(*fact.columns))
+
+
+def play_mode_totals(fact: DataFrame, winners: DataFrame) -> DataFrame:
+    """Tickets and sales for each ``cs_cp_fk``, with the label of its first winning rule."""
+    measures = ("tickets", "lines", "total_price", "ticket_price")
+    issues = fact.groupBy("cs_cp_fk", "cs_issue_fk").agg(
+        F.sum("cs_ticket_mark").alias("tickets"), F.count("*").alias("lines"),
+        F.sum("cs_total_price").alias("total_price"), F.sum("cs_ticket_price").alias("ticket_price"))
+    return (issues.join(winners.select("issue_pk", "rule"), F.col("cs_issue_fk") == F.col("issue_pk"), "left")
+            .groupBy("cs_cp_fk")
+            .agg(F.min_by("rule.cp_play_mode", "rule.pos").alias("cp_play_mode"),
+                 *[F.sum(m).cast("long").alias(m) for m in measures]))

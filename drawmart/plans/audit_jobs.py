@@ -10,7 +10,7 @@ from drawmart.operators import fact as FT
 from drawmart.plans.fact_jobs import _FACTS_SQL, star_fact
 from drawmart.session import run_dir
 from drawmart.sources import sinks
-from drawmart.sources.tables import read_table
+from drawmart.sources.tables import read_table, table_path
 
 
 def official_sales_snapshot_job(report: DataFrame, target: str, day: str | None = None) -> DataFrame:
@@ -70,6 +70,13 @@ def daily_sales_audit(spark: SparkSession, base: str) -> DataFrame:
     return audit.select(*A.AUDIT_COLUMNS)
 
 
+def period_sales_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly and yearly audit of the official report against the exported sales cube."""
+    cube = spark.read.parquet(table_path(base, "cube_sales")).withColumnsRenamed(
+        {"tickets": "cs_ticket_mark", "total_price": "cs_total_price", "ticket_price": "cs_ticket_price"})
+    return A.period_audit(A.official_snapshot(read_table(spark, base, "official_sales")), A.cube_snapshot(cube))
+
+
 def audit_mismatches(spark: SparkSession, base: str) -> DataFrame:
     """Audit rows whose official sales differ from the cube ticket price, in report order."""
     return A.audit_mismatches(audit_frame(spark, base)).select(

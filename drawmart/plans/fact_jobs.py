@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from drawmart.operators import bets as B
 from drawmart.operators import conform as K
 from drawmart.operators import fact as FT
+from drawmart.operators import playmodes as PM
 from drawmart.plans import tickets as TK
 from drawmart.session import run_dir
 from drawmart.sources import sinks
@@ -97,6 +98,33 @@ def fact_control_totals(spark: SparkSession, base: str) -> DataFrame:
     return FT.fact_control_totals(star_fact(spark, base, province_only=True), by=("cwl_id",))
 
 
+def unmatched_fact_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Keys through which the star join, and so the audit, loses sales."""
+    columns = ("cs_issue_fk", "cs_s_fk", "cs_ticket_mark", "cs_ticket_price", "cs_date_fk")
+    facts = (beijing_fact_from_d2(TK.beijing_d2(spark, base, keep_lines=True)).select(*columns)
+             .unionByName(province_fact_from_d2(province_d2(spark, base)).select(*columns)))
+    return FT.unmatched_keys(facts, read_table(spark, base, "issue_dim"), read_table(spark, base, "station_dim"))
+
+
+def fill_play_mode_job(fact: DataFrame, winners: DataFrame, target: str) -> DataFrame:
+    """Store ``fact`` with its play-mode key filled; returns the stored fact."""
+    filled = FT.fill_play_mode(fact, winners)
+    filled.write.mode("overwrite").parquet(target)
+    return fact.sparkSession.read.schema(filled.schema).parquet(target)
+
+
+def play_mode_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Tickets and sales per play mode over both facts, stored with their play-mode key."""
+    winners = PM.winning_rules(read_table(spark, base, "issue_dim", ["issue_pk", "issue_playmode"]),
+                               read_table(spark, base, "play_modes"))
+    out = run_dir(spark, "play_mode_facts")
+    terminal = fill_play_mode_job(beijing_fact_from_d2(TK.beijing_d2(spark, base, keep_lines=True)),
+                                  winners, f"{out}/terminal")
+    provincial = fill_play_mode_job(province_fact_from_d2(province_d2(spark, base)), winners, f"{out}/provincial")
+    columns = ("cs_cp_fk", "cs_issue_fk", "cs_ticket_mark", "cs_total_price", "cs_ticket_price")
+    return FT.play_mode_totals(terminal.select(*columns).unionByName(provincial.select(*columns)), winners)
+
+
 # Reference SQL (DuckDB): fact lines of the three feeds restated over the raw
 # tables (see the conformance SQL in ``plans.tickets``), then the star join.
 _GAME_PREFIX_SQL = ("CASE {c} WHEN '10001' THEN 101 WHEN '10002' THEN 102 WHEN '10003' THEN 103 "

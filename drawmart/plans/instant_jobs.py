@@ -35,6 +35,23 @@ def instant_packs_to_d2(spark: SparkSession, base: str, dt: str | None = None) -
     return spark.read.schema(rows.schema.add("dt", "string")).parquet(out).select(*I.INSTANT_D2_COLUMNS, "dt")
 
 
+def instant_days_to_d2_job(packs_d2: DataFrame, target: str, days: DataFrame) -> None:
+    """Replace the delivery days ``dt`` listed in ``days``; one without packs keeps no rows."""
+    sinks.overwrite_days(packs_d2.withColumn("dt", F.substring("jkp_date", 1, 10)), target, "dt", days)
+
+
+def instant_d2_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Stored tickets and value per delivery day and outlet after every day was loaded twice."""
+    rows = instant_d2(spark, base)
+    days = read_table(spark, base, "pack_sales").select(F.substring("tratime", 1, 10).alias("dt"))
+    out = f"{run_dir(spark, 'instant_by_day')}/d2"
+    for _ in range(2):
+        instant_days_to_d2_job(rows, out, days)
+    stored = spark.read.schema(rows.schema.add("dt", "string")).parquet(out)
+    return stored.groupBy("dt", "jkp_to_station").agg(
+        F.count(F.lit(1)).alias("tickets"), F.sum("jkp_cost").cast("decimal(30,2)").alias("value"))
+
+
 def overwrite_day_partition(spark: SparkSession, base: str) -> DataFrame:
     """Static partition overwrite by name: write 07-01, then 07-02, then an empty 07-01."""
     rows = instant_d2(spark, base)

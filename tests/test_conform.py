@@ -84,13 +84,12 @@ def test_fujian_keno_delimiter_repair_and_rejects(spark):
     assert [r.serial for r in K.fujian_rejects(priced).collect()] == ["b"]
 
 
-def test_play_mode_first_rule_wins_both_ways(spark):
+def test_first_play_mode_rule_wins(spark):
     from drawmart.operators import playmodes as PM
     rules = spark.createDataFrame([(0, 10, "01$双色球"), (1, 11, "02$色球"), (2, 12, "03$双色球"), (3, 13, "x$3D")],
                                   "pos int, code long, cp_play_mode string")
     labels = spark.createDataFrame([(1, "01$双色球"), (2, "福彩3D"), (3, "none"), (4, None)],
                                    "issue_pk long, issue_playmode string")
     want = [(1, 10), (2, 13), (3, None), (4, None)]
-    for bound in (100, 1):
-        got = PM.classify_play_mode(labels, rules, max_rules=bound).orderBy("issue_pk").collect()
-        assert [(r.issue_pk, r.code) for r in got] == want
+    got = PM.classify_play_mode(labels, rules).orderBy("issue_pk").collect()
+    assert [(r.issue_pk, r.code) for r in got] == want
