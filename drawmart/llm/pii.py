@@ -67,8 +67,8 @@ _SIGNS = (
     ("([{<", re.compile(r"[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]", re.I), "@"),
     ("([{<", re.compile(r"[\[({<]\s{0,3}(?:dot|punkt|point|punto|\.)\s{0,3}[\])}>]", re.I), "."),
     (("dot", "punkt"), re.compile(r"(?<=[A-Za-z0-9])\s{1,3}(?:dot|punkt)\s{1,3}(?=[A-Za-z0-9])", re.I), "."),
-    # A bare "at" counts only before a name that goes on with a dot and another name.
-    (("at",), re.compile(r"(?<=[A-Za-z0-9])\s{1,3}at\s{1,3}(?=[A-Za-z0-9-]+\.[A-Za-z]{2,})", re.I), "@"),
+    # A bare "at" counts only before a name that goes on with a dot and another name, and that is no web host.
+    (("at",), re.compile(r"(?<=[A-Za-z0-9])\s{1,3}at\s{1,3}(?!www\.)(?=[A-Za-z0-9-]+\.[A-Za-z]{2,})", re.I), "@"),
     (("plus",), re.compile(rf"\bplus\s{{1,3}}(?=[0-9]|(?:{_DIGIT})\b)", re.I), "+"),
 )
 
@@ -174,9 +174,6 @@ def rewrite(text: str) -> Rewritten | None:
         out.replace([(m.start(), m.end(), LOOK_ALIKES.get(m[0], "")) for m in _ODD.finditer(text)])
     low = out.text.lower()
     for needles, pattern, sign in _SIGNS:
-        # A bare "at" is common prose, so it is looked for only where a dot was written out.
-        if sign == "@" and needles == ("at",) and out.text == text:
-            continue
         if any(n in low for n in needles):
             out.replace([(*(m.span() if sign == "+" else _widened(out.text, *m.span())), sign)
                          for m in pattern.finditer(out.text)])

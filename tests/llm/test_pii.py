@@ -45,6 +45,7 @@ def test_plain_spans_match_the_expressions_on_random_text():
 @pytest.mark.parametrize(("before", "disguised", "kind"), [
     ("write to ", "ann.lee [at] mail [dot] example [dot] com", "email"),
     ("write to ", "ann.lee at mail dot example dot com", "email"),
+    ("write to ", "ann.lee at example.com", "email"),
     ("write to ", "ann(at)example(dot)org", "email"),
     ("é ", "аnn＠example．com", "email"),
     ("call ", "+1 four nine nine five five five zero one zero zero", "phone"),
@@ -59,7 +60,7 @@ def test_disguised_identifiers_map_to_their_source_characters(before, disguised,
     assert pii.redact(text) == f"{before}<{kind}>; bye"
 
 
-@pytest.mark.parametrize("text", ["", "one of the two", "meet at noon", "a dot on the i", "plus one",
+@pytest.mark.parametrize("text", ["", "one of the two", "meet at noon", "see us at www.example.com", "a dot on the i", "plus one",
                                   "Un un un un un un un un un un un un un un un un", "x" * 100_000,
                                   "1" * 100_000, " " * 100_000, "(" * 100_000])
 def test_ordinary_and_extreme_texts_hold_nothing(text):
