@@ -60,7 +60,7 @@ _DIGIT = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
 _ODD = re.compile("[" + re.escape("".join(LOOK_ALIKES) + INVISIBLE) + "]")
 # Four spelled digits in a row at least; a single "one" is ordinary prose.
 _SPELLED = re.compile(rf"\b(?:{_DIGIT})(?:[\s.,-]{{1,3}}(?:{_DIGIT}|[0-9]+)){{3,}}\b", re.I)
-_SPELLED_DIGIT = re.compile(_DIGIT, re.I)
+_SPELLED_PART = re.compile(rf"{_DIGIT}|[0-9]+", re.I)
 _SPELLED_WORDS = frozenset(w + end for w in DIGIT_WORDS for end in ("", ",", "."))
 # Written-out signs: a text that holds one of the first strings is searched for the pattern.
 _SIGNS = (
@@ -167,6 +167,18 @@ def _widened(text: str, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
+def _joined_digits(run: str, at: int) -> Iterator[tuple[int, int, str]]:
+    """Changes that turn the spelled digits of a run at ``at`` into digits, without white space between single ones."""
+    end, single = 0, False  # of the part before
+    for m in _SPELLED_PART.finditer(run):
+        digits = DIGIT_WORDS.get(m[0].lower(), m[0])
+        if single and len(digits) == 1 and run[end:m.start()].isspace():
+            yield at + end, at + m.start(), ""
+        if digits != m[0]:
+            yield at + m.start(), at + m.end(), digits
+        end, single = m.end(), len(digits) == 1
+
+
 def rewrite(text: str) -> Rewritten | None:
     """The text without disguises, or None if it has none."""
     out = Rewritten(text)
@@ -178,8 +190,7 @@ def rewrite(text: str) -> Rewritten | None:
             out.replace([(*(m.span() if sign == "+" else _widened(out.text, *m.span())), sign)
                          for m in pattern.finditer(out.text)])
     if not _SPELLED_WORDS.isdisjoint((low.replace("-", " ") if "-" in low else low).split()):
-        out.replace([(r.start() + m.start(), r.start() + m.end(), DIGIT_WORDS[m[0].lower()])
-                     for r in _SPELLED.finditer(out.text) for m in _SPELLED_DIGIT.finditer(r[0])])
+        out.replace([change for r in _SPELLED.finditer(out.text) for change in _joined_digits(r[0], r.start())])
     return None if out.text == text else out
 
 

@@ -52,6 +52,7 @@ def test_plain_spans_match_the_expressions_on_random_text():
     ("call ", "plus one 499 five five five zero one zero zero", "phone"),
     ("pay ", "four one one one 1111 1111 1111", "card"),
     ("host ", "10 dot 0 dot 0 dot 17", "ip"),
+    ("host ", "one nine two dot one six eight dot one dot one", "ip"),
     ("host ", "10.0​.0.17", "ip"),
 ])
 def test_disguised_identifiers_map_to_their_source_characters(before, disguised, kind):
