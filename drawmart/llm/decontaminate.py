@@ -3,14 +3,13 @@
 Texts become templates: a number, a name (a word with one capital,
 its first letter, inside a sentence) and a unit after a number each turn into a placeholder of their type.
 Windows of five template words are joined by hash with those of the benchmark.
-An item counts as found if four fifths of its windows occur in the document and
-its slots are consistent: one value in the item always stands for one value in
-the document. A found item whose values differ was re-parameterised.
+An item counts as found if in one place of the document four fifths of its
+windows occur and its slots are consistent: one value in the item always stands
+for one value there. A found item whose values differ was re-parameterised.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -93,6 +92,7 @@ class Benchmark(NamedTuple):
     template: np.ndarray
     own: np.ndarray
     total: np.ndarray  # different windows of each item
+    window: np.ndarray  # hash of the window that starts at each word
 
 
 def benchmark_block(texts: pa.Array) -> Benchmark:
@@ -111,38 +111,92 @@ def benchmark_block(texts: pa.Array) -> Benchmark:
         places.append(place[keep])
         hashes.append(hash_[keep])
     place, hash_ = np.concatenate([*places, np.empty(0, np.int64)]), np.concatenate([*hashes, np.empty(0, np.uint64)])
+    window = np.zeros(len(item), np.uint64)
+    window[place] = hash_
     order = np.lexsort((place, hash_))
     place, hash_ = place[order], hash_[order]
     total = np.zeros(base, np.int64)
     if len(place):
         pairs = np.unique(np.rec.fromarrays([item[place], hash_]))
         total = np.bincount(pairs.f0, minlength=base)
-    return Benchmark(hash_, place, sizes, item, template, own, total)
+    return Benchmark(hash_, place, sizes, item, template, own, total, window)
+
+
+def _runs(*keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys begin."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    return np.flatnonzero(new)
+
+
+def _shares(bench: Benchmark, group: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The share of its item's windows that each group of hits has."""
+    order = np.lexsort((bench.window[place], group))
+    different = order[_runs(group[order], bench.window[place[order]])]
+    item = np.zeros(int(group.max(initial=-1)) + 1, np.int64)
+    item[group] = bench.item[place]
+    return np.bincount(group[different], minlength=len(item)) / bench.total[item]
+
+
+def _consistent(bench: Benchmark, own: np.ndarray, group: np.ndarray, at: np.ndarray, place: np.ndarray, groups: int):
+    """For each group of hits whether its slots are consistent, and whether values differ."""
+    slots = []
+    size = np.minimum(np.bincount(bench.item), WINDOW)[bench.item[place]]
+    for k in range(WINDOW):
+        g, a, b = (x[size > k] for x in (group, at + k, place + k))
+        slot = bench.template[b] <= _UNIT
+        slots.append((g[slot], bench.own[b[slot]], own[a[slot]]))
+    group, value, there = (np.concatenate(x) for x in zip(*slots, strict=True))
+    order = np.lexsort((there, value, group))
+    group, value, there = group[order], value[order], there[order]
+    run = _runs(group, value, there)
+    count = np.diff(np.r_[run, len(group)])
+    group, value, same = group[run], value[run], there[run] == value[run]
+    order = np.lexsort((~same, -count, value, group))  # the most common value there first
+    most = order[_runs(group[order], value[order])]
+    agree = np.bincount(group[most], count[most], groups)
+    return agree >= CONSISTENT * np.bincount(group, count, groups), np.bincount(group[most], ~same[most], groups) > 0
 
 
 def found_items(templates: Templates, bench: Benchmark, data: np.ndarray, offsets: np.ndarray):
     """For each text that holds items: (text, item, share of windows found, whether values differ)."""
     text, template, own = templates.read(data, offsets)
-    hits = defaultdict(lambda: (set(), defaultdict(Counter)))
     quick = np.zeros(1 << 20, bool)
     quick[(bench.hash >> np.uint64(44)).astype(np.int64)] = True
+    hits = [(np.empty(0, np.int64), np.empty(0, np.int64))]
     for n in bench.sizes:
         start, hash_ = windows(text, template, n)
         maybe = quick[(hash_ >> np.uint64(44)).astype(np.int64)]
         start, hash_ = start[maybe], hash_[maybe]
         lo, hi = np.searchsorted(bench.hash, hash_), np.searchsorted(bench.hash, hash_, side="right")
-        for at, h, a, b in zip(*(x[hi > lo].tolist() for x in (start, hash_, lo, hi)), strict=True):
-            for place in bench.place[a:b].tolist():
-                seen, slots = hits[int(text[at]), int(bench.item[place])]
-                seen.add(h)
-                for k in range(n):
-                    if bench.template[place + k] <= _UNIT:
-                        slots[int(bench.own[place + k])][int(own[at + k])] += 1
-    for (t, item), (seen, slots) in hits.items():
-        share = len(seen) / int(bench.total[item])
-        agree = sum(max(c.values()) for c in slots.values())
-        if share >= MIN_SHARE and agree >= CONSISTENT * sum(c.total() for c in slots.values()):
-            yield t, item, share, any(c.most_common(1)[0][0] != value for value, c in slots.items())
+        count = hi - lo
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        hits.append((np.repeat(start, count), bench.place[np.repeat(lo, count) + nth]))
+    at, place = (np.concatenate(x) for x in zip(*hits, strict=True))
+    pairs, pair = np.unique(text[at] * len(bench.total) + bench.item[place], return_inverse=True)
+    enough = (_shares(bench, pair, place) >= MIN_SHARE)[pair]
+    at, place, pair = at[enough], place[enough], pair[enough]
+    length, best = np.bincount(bench.item)[bench.item[place]], {}
+    # An occurrence is a group of hits about equally far from their places in the item. Words put in or
+    # left out change that distance, so it may vary: not at all, then by 1, 2, 4 ... up to the item's length.
+    slack = 0
+    while len(at):
+        shift = (at - place - (at - place).min()) // max(slack, 1) + 1
+        if slack:  # stretches overlap by half, so none parts an occurrence
+            at2, place2, pair2, shift = np.r_[at, at], np.r_[place, place], np.r_[pair, pair], np.r_[shift, shift - 1]
+        else:
+            at2, place2, pair2 = at, place, pair
+        keys, group = np.unique(pair2 * (int(shift.max()) + 1) + shift, return_inverse=True)
+        share = _shares(bench, group, place2)
+        likely = (share >= MIN_SHARE)[group]
+        good, changed = _consistent(bench, own, group[likely], at2[likely], place2[likely], len(keys))
+        for g in np.flatnonzero(good & (share >= MIN_SHARE)).tolist():
+            key = int(pairs[keys[g] // (int(shift.max()) + 1)])
+            best[key] = max(best.get(key, (False, 0.0)), (not changed[g], float(share[g])))
+        slack = max(1, 2 * slack)
+        at, place, pair, length = (x[length >= slack] for x in (at, place, pair, length))
+    for key, (same, share) in sorted(best.items()):
+        yield *divmod(key, len(bench.total)), share, not same
 
 
 _FOUND = T.ArrayType(T.StructType([T.StructField("item", T.IntegerType()), T.StructField("share", T.DoubleType()),
@@ -184,8 +238,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """Pairs ``key, item, share, changed`` of documents and the benchmark items they hold.
 
-    ``share`` is the part of the item's windows found, ``changed`` says whether
-    numbers, names or units differ. All documents meet the whole benchmark, one
+    ``share`` is the part of the item's windows found in one place, ``changed`` says
+    whether numbers, names or units differ in every such place. All documents meet the whole benchmark, one
     block of it at a time. Null and empty texts hold nothing and are held by
     nothing, nor is an item of placeholders only; repeated rows give repeated
     pairs; other columns are ignored.

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from drawmart.llm import decontaminate
+from drawmart.llm.textarrays import slices
 
 ITEMS = [
     (10, "A train leaves Lyon at 9 and covers 120 km in 2 hours. When does Anna meet the train that left Nice at 9?"),
@@ -31,19 +34,28 @@ def test_planted_items(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - set(planted)
 
 
+def changes(item, text):
+    """Whether values differ, if the text holds the item."""
+    bench = decontaminate.benchmark_block(pa.array([item]))
+    (data, offsets), = slices(pa.array([text]))
+    return [f[3] for f in decontaminate.found_items(decontaminate.Templates(), bench, data, offsets)]
+
+
+PENS = "He has 5 red pens and 5 blue pens, then 5 green pens and 5 grey pens"
+
+
 def test_values_must_be_consistent():
-    import pyarrow as pa
+    assert changes(PENS, PENS) == [False]
+    assert changes(PENS, PENS.replace("5", "8")) == [True]
+    assert changes(PENS, "He has 5 red pens and 6 blue pens, then 7 green pens and 8 grey pens") == []
 
-    from drawmart.llm.textarrays import slices
-    item = "He has 5 red pens and 5 blue pens, then 5 green pens and 5 grey pens"
-    bench = decontaminate.benchmark_block(pa.array([item]))
 
-    def found(text):
-        (data, offsets), = slices(pa.array([text]))
-        return [(f[3]) for f in decontaminate.found_items(decontaminate.Templates(), bench, data, offsets)]
-    assert found(item) == [False]
-    assert found(item.replace("5", "8")) == [True]
-    assert found("He has 5 red pens and 6 blue pens, then 7 green pens and 8 grey pens") == []
+def test_each_occurrence_counts_alone():
+    others = [PENS.replace("5", n) for n in "678"]
+    assert changes(PENS, ". ".join([*others, PENS])) == [False]
+    assert changes(PENS, ". ".join([*others, PENS.replace("and 5 blue", "and also 5 blue")])) != []
+    filler = " so it goes on and on" * 50
+    assert changes(PENS, PENS[:34] + filler + PENS[22:]) == []
 
 
 def test_empty_tables(spark):
