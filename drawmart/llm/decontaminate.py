@@ -2,6 +2,7 @@
 
 Texts become templates: a number, a name (a word with one capital,
 its first letter, inside a sentence) and a unit after a number each turn into a placeholder of their type.
+Such a word that opens a sentence may be a name or not, so it is read both ways.
 Windows of five template words are joined by hash with those of the benchmark.
 An item counts as found if in one place of the document four fifths of its
 windows occur and its slots are consistent: one value in the item always stands
@@ -51,7 +52,10 @@ class Templates:
         return self.reader.read(np.frombuffer(" ".join(words).encode(), np.uint8), np.array([0, len(" ".join(words))])).hash
 
     def read(self, data: np.ndarray, offsets: np.ndarray):
-        """Number of the text, template word and own hash of every word (signs are left out)."""
+        """Number of the text, template word, own hash and whether it may be a name too, of every word.
+
+        Signs are left out.
+        """
         words = self.reader.read(data, offsets)
         head = data[words.start]
         real = (head > 127) | ((LOWER[head] >= 97) & (LOWER[head] <= 122)) | ((head >= 48) & (head <= 57))
@@ -64,22 +68,42 @@ class Templates:
         unit[1:] &= number[:-1]
         unit[:1] = False
         second = data[np.minimum(start + 1, len(data) - 1)]
-        name = (head >= 65) & (head <= 90) & ((second >= 97) & (second <= 122) | (second > 127)) & ~first & ~number
-        return text, np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, hash_))), hash_
+        name = (head >= 65) & (head <= 90) & ((second >= 97) & (second <= 122) | (second > 127)) & ~number & ~unit
+        template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name & ~first, _NAME, hash_)))
+        return text, template, hash_, name & first
+
 
+def windows(text: np.ndarray, template: np.ndarray, either: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Start and hash of each window of ``n`` words in one text with at least one plain word.
 
-def windows(text: np.ndarray, template: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of each window of ``n`` words in one text with at least one plain word."""
+    First come all windows as they stand, then those with words of ``either``
+    read as names, one choice of places at a time. Windows shorter than usual
+    are read one way only: with a word less they would fit too much.
+    """
     count = len(text) - n + 1
     if count <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    total, plain = np.zeros(count, np.uint64), np.zeros(count, bool)
+        return
+    total, plain, open_ = np.zeros(count, np.uint64), np.zeros(count, np.int8), np.zeros(count, np.int8)
     for k in range(n):
         part = template[k:k + count]
         total = (total + part) * _STEP
-        plain |= part > _UNIT
-    start = np.flatnonzero(plain & (text[:count] == text[n - 1:]))
-    return start, mixed(total[start] + np.uint64(n))
+        plain += part > _UNIT
+        open_ |= either[k:k + count].astype(np.int8) << k
+    start = np.flatnonzero((plain > 0) & (text[:count] == text[n - 1:]))
+    yield start, mixed(total[start] + np.uint64(n))
+    if n < WINDOW:
+        return
+    start = start[open_[start] > 0]
+    total, plain, open_ = total[start], plain[start], open_[start]
+    powers = np.cumprod(np.full(n, _STEP))[::-1]
+    for names in range(1, 1 << n):
+        some = np.flatnonzero(((open_ & names) == names) & (plain > names.bit_count()))
+        if len(some):
+            hash_ = total[some]
+            for k in range(n):
+                if names >> k & 1:
+                    hash_ += (_NAME - template[start[some] + k]) * powers[k]
+            yield start[some], mixed(hash_ + np.uint64(n))
 
 
 class Benchmark(NamedTuple):
@@ -99,25 +123,26 @@ def benchmark_block(texts: pa.Array) -> Benchmark:
     """The windows of some items. An item with fewer than five words is one window."""
     read, parts, base = Templates().read, [], 0
     for data, offsets in slices(texts):
-        text, template, own = read(data, offsets)
-        parts.append((text + base, template, own))
+        text, *words = read(data, offsets)
+        parts.append((text + base, *words))
         base += len(offsets) - 1
-    item, template, own = (np.concatenate(x) for x in zip(*parts, strict=True))
+    item, template, own, either = (np.concatenate(x) for x in zip(*parts, strict=True))
     length = np.bincount(item, minlength=base)
     places, hashes, sizes = [], [], sorted({min(WINDOW, n) for n in length.tolist() if n})
+    window = np.zeros(len(item), np.uint64)
     for n in sizes:
-        place, hash_ = windows(item, template, n)
-        keep = np.minimum(length, WINDOW)[item[place]] == n
-        places.append(place[keep])
-        hashes.append(hash_[keep])
+        for place, hash_ in windows(item, template, either, n):
+            keep = np.minimum(length, WINDOW)[item[place]] == n
+            place, hash_ = place[keep], hash_[keep]
+            window[place] = np.where(window[place] == 0, hash_, window[place])
+            places.append(place)
+            hashes.append(hash_)
     place, hash_ = np.concatenate([*places, np.empty(0, np.int64)]), np.concatenate([*hashes, np.empty(0, np.uint64)])
-    window = np.zeros(len(item), np.uint64)
-    window[place] = hash_
     order = np.lexsort((place, hash_))
     place, hash_ = place[order], hash_[order]
     total = np.zeros(base, np.int64)
     if len(place):
-        pairs = np.unique(np.rec.fromarrays([item[place], hash_]))
+        pairs = np.unique(np.rec.fromarrays([item[place], window[place]]))
         total = np.bincount(pairs.f0, minlength=base)
     return Benchmark(hash_, place, sizes, item, template, own, total, window)
 
@@ -144,7 +169,7 @@ def _consistent(bench: Benchmark, own: np.ndarray, group: np.ndarray, at: np.nda
     size = np.minimum(np.bincount(bench.item), WINDOW)[bench.item[place]]
     for k in range(WINDOW):
         g, a, b = (x[size > k] for x in (group, at + k, place + k))
-        slot = bench.template[b] <= _UNIT
+        slot = (bench.template[b] <= _UNIT) | (bench.own[b] != own[a])  # other words met as names
         slots.append((g[slot], bench.own[b[slot]], own[a[slot]]))
     group, value, there = (np.concatenate(x) for x in zip(*slots, strict=True))
     order = np.lexsort((there, value, group))
@@ -160,12 +185,11 @@ def _consistent(bench: Benchmark, own: np.ndarray, group: np.ndarray, at: np.nda
 
 def found_items(templates: Templates, bench: Benchmark, data: np.ndarray, offsets: np.ndarray):
     """For each text that holds items: (text, item, share of windows found, whether values differ)."""
-    text, template, own = templates.read(data, offsets)
+    text, template, own, either = templates.read(data, offsets)
     quick = np.zeros(1 << 20, bool)
     quick[(bench.hash >> np.uint64(44)).astype(np.int64)] = True
     hits = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    for n in bench.sizes:
-        start, hash_ = windows(text, template, n)
+    for start, hash_ in (w for n in bench.sizes for w in windows(text, template, either, n)):
         maybe = quick[(hash_ >> np.uint64(44)).astype(np.int64)]
         start, hash_ = start[maybe], hash_[maybe]
         lo, hi = np.searchsorted(bench.hash, hash_), np.searchsorted(bench.hash, hash_, side="right")
@@ -173,6 +197,9 @@ def found_items(templates: Templates, bench: Benchmark, data: np.ndarray, offset
         nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         hits.append((np.repeat(start, count), bench.place[np.repeat(lo, count) + nth]))
     at, place = (np.concatenate(x) for x in zip(*hits, strict=True))
+    once = np.lexsort((place, at))  # two places may meet in several readings
+    once = once[_runs(at[once], place[once])]
+    at, place = at[once], place[once]
     pairs, pair = np.unique(text[at] * len(bench.total) + bench.item[place], return_inverse=True)
     enough = (_shares(bench, pair, place) >= MIN_SHARE)[pair]
     at, place, pair = at[enough], place[enough], pair[enough]

@@ -58,6 +58,16 @@ def test_each_occurrence_counts_alone():
     assert changes(PENS, PENS[:34] + filler + PENS[22:]) == []
 
 
+def test_names_that_open_sentences():
+    item = "James has 5 pens. James buys 3 more. How many pens does James have?"
+    assert changes(item, item) == [False]
+    assert changes(item, item.replace("James", "Maria")) == [True]
+    assert changes(item, "And so " + item.replace("James", "Maria")) == [True]
+    item = "{} runs home. {} eats an apple. {} reads a book. {} then sleeps"
+    assert changes(item.format(*["James"] * 4), item.format(*["Maria"] * 4)) == [True]
+    assert changes(item.format(*["James"] * 4), item.format("Maria", "Peter", "Carla", "Oscar")) == []
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
