@@ -1,6 +1,6 @@
 """Find documents that hold benchmark items, even with other numbers, names or units.
 
-Texts become templates: a number, a name (a word with one capital,
+Texts become templates: a number (1,900 and 2.5 are one each), a name (a word with one capital,
 its first letter, inside a sentence) and a unit after a number each turn into a placeholder of their type.
 Such a word that opens a sentence may be a name or not, so it is read both ways.
 Windows of five template words are joined by hash with those of the benchmark.
@@ -41,6 +41,20 @@ _STOPS = np.zeros(256, bool)
 _STOPS[[ord(c) for c in ".!?:;\n\r|"]] = True
 
 
+def _numbers(data: np.ndarray, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each word whether it goes on with the number before it, after a single comma or point.
+
+    Inner groups have three digits, as in 1,234,567.89; dates and lists stay apart.
+    """
+    digit = (data >= 48) & (data <= 57)
+    on = np.zeros(len(text), bool)
+    on[1:] = ((text[1:] == text[:-1]) & (start[1:] == end[:-1] + 1) & digit[start[1:]] & digit[start[:-1]]
+              & digit[end[:-1] - 1] & np.isin(data[start[1:] - 1], (44, 46)))
+    inner = np.r_[on[1:], False] & on
+    number = np.cumsum(~on)
+    return on & ~np.isin(number, number[inner & (end - start != 3)])
+
+
 class Templates:
     """Turns texts into template words; made once for a task."""
 
@@ -59,10 +73,19 @@ class Templates:
         words = self.reader.read(data, offsets)
         head = data[words.start]
         real = (head > 127) | ((LOWER[head] >= 97) & (LOWER[head] <= 122)) | ((head >= 48) & (head <= 57))
-        text, start, hash_, head = words.text[real], words.start[real], words.hash[real], head[real]
+        text, start, end, hash_ = words.text[real], words.start[real], words.end[real], words.hash[real]
+        last = start  # of the parts of a number
+        on = _numbers(data, text, start, end)
+        if on.any():
+            begin = np.flatnonzero(~on)
+            nth = np.arange(len(on)) - np.repeat(begin, np.diff(np.r_[begin, len(on)]))
+            powers = np.cumprod(np.r_[np.uint64(1), np.full(nth.max(), _STEP)])
+            hash_ = np.add.reduceat(hash_ * powers[nth], begin)
+            text, start, last = text[begin], start[begin], start[np.r_[begin[1:], len(on)] - 1]
+        head = data[start]
         stops = np.cumsum(_STOPS[data])
         first = np.ones(len(text), bool)
-        first[1:] = (text[1:] != text[:-1]) | (stops[start[1:]] != stops[start[:-1]])
+        first[1:] = (text[1:] != text[:-1]) | (stops[start[1:]] != stops[last[:-1]])
         number = ((head >= 48) & (head <= 57)) | np.isin(hash_, self.numbers)
         unit = np.isin(hash_, self.units)
         unit[1:] &= number[:-1]

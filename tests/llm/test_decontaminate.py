@@ -68,6 +68,13 @@ def test_names_that_open_sentences():
     assert changes(item.format(*["James"] * 4), item.format("Maria", "Peter", "Carla", "Oscar")) == []
 
 
+def test_numbers_with_separators():
+    item = "A bike costs 900 dollars and a helmet costs 150 dollars; how much do both cost?"
+    assert changes(item, item.replace("900", "1,900").replace("150", "2,150")) == [True]
+    assert changes(item.replace("900", "2.5"), item.replace("900", "1,234,567.89")) == [True]
+    assert changes(item.replace("900", "1,2,3"), item.replace("900", "4, 5, 6")) == [True]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
