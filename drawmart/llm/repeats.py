@@ -9,6 +9,8 @@ settled by the first. What is left, different pieces around one gram, is sorted:
 suffixes at two of three positions are named by their first three letters, the
 names are sorted by the same method, and the remaining suffixes are merged in.
 Neighbours in that order that agree in 100 bytes are repeats of the earliest.
+A gram with more different pieces than one sort can hold, such as a line found in
+many texts, is taken apart instead: its windows are dealt out by their hashes.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +33,7 @@ SORTED_BYTES = 1 << 21
 
 _PIECES = "gram long, content long, id long, print long, start int, size int"
 _SHARED = "gram long, id long, print long, start int, size int, copy boolean"
+_CONTESTED = "apart boolean, part long, id long, print long, start int, piece binary"
 _SPANS = "id long, print long, start int, end int"
 
 
@@ -177,24 +181,70 @@ def repeated_spans(pieces: list[bytes], at: np.ndarray) -> tuple[np.ndarray, np.
     return piece[start], window[start] - begin[piece[start]], window[end] - begin[piece[end]] + LENGTH
 
 
+def _part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces by their gram; those of a crowded gram as single windows by their hash."""
+    reader, names = WordReader(), ["apart", "part", "id", "print", "start", "piece"]
+    for batch in batches:
+        crowded = batch["crowded"]
+        whole = batch.filter(pc.invert(crowded))
+        yield pa.RecordBatch.from_arrays([whole[c] for c in ("crowded", "gram", *names[2:])], names)
+        batch = batch.filter(crowded)
+        for first in range(0, batch.num_rows, 1000):
+            rows = batch.slice(first, 1000)
+            pieces = rows["piece"].to_pylist()
+            size = np.array([len(p) for p in pieces], np.int64)
+            piece = np.repeat(np.arange(len(pieces)), size - LENGTH + 1)
+            window = np.arange(len(piece)) + piece * (LENGTH - 1)
+            hashes = window_hashes(reader, np.frombuffer(b"".join(pieces), np.uint8), window)
+            start = rows["start"].to_numpy()[piece] + window - (np.cumsum(size) - size)[piece]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.ones(len(piece), bool)), pa.array(hashes.view(np.int64)), rows["id"].take(pa.array(piece)),
+                 rows["print"].take(pa.array(piece)), pa.array(start.astype(np.int32)), pa.nulls(len(piece), pa.binary())], names)
+
+
+def window_hashes(reader: WordReader, data: np.ndarray, window: np.ndarray) -> np.ndarray:
+    """Hashes of the strings of ``LENGTH`` bytes that start at the places ``window``."""
+    if len(data) >= len(reader.powers):
+        reader._extend(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(reader.codes[data] * reader.powers[:len(data)], out=sums[1:])
+    return mixed((sums[window + LENGTH] - sums[window]) * reader.inverses[window])
+
+
+def _later(rows: np.ndarray) -> np.ndarray:
+    """Of windows in order (part, id, print, start), those whose string starts earlier elsewhere."""
+    first = np.r_[True, rows[0, 1:] != rows[0, :-1]]
+    own = rows[:, np.flatnonzero(first)[np.cumsum(first) - 1]]
+    return (rows != own).any(0)
+
+
 def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spans(ids: np.ndarray, prints: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(prints), pa.array(start.astype(np.int32)),
+                                           pa.array(end.astype(np.int32))], ["id", "print", "start", "end"])
+
     def found(rows: pa.Table) -> pa.RecordBatch:
         ids, prints, start = (rows[c].to_numpy() for c in ("id", "print", "start"))
         keys = np.rec.fromarrays([ids, prints])
         at = (np.unique(keys, return_inverse=True)[1].astype(np.int64) << 32) + start
         piece, a, b = repeated_spans(rows["piece"].to_pylist(), at)
-        return pa.RecordBatch.from_arrays([pa.array(ids[piece]), pa.array(prints[piece]),
-                                           pa.array((start[piece] + a).astype(np.int32)),
-                                           pa.array((start[piece] + b).astype(np.int32))], ["id", "print", "start", "end"])
+        return spans(ids[piece], prints[piece], start[piece] + a, start[piece] + b)
 
-    held = None
+    held, earliest = None, np.empty((4, 0), np.int64)  # of the last window's string
     for batch in batches:
+        single = batch.filter(batch["apart"])
+        if single.num_rows:  # these come last, and stream through
+            rows = np.c_[earliest, np.array([single[c].to_numpy() for c in ("part", "id", "print", "start")], np.int64)]
+            later = _later(rows)
+            earliest = rows[:, np.flatnonzero((rows[0] == rows[0, -1]))[:1]]
+            yield spans(*rows[1:, later], rows[3, later] + LENGTH)
+        batch = batch.filter(pc.invert(batch["apart"]))
         if not batch.num_rows:
             continue
         table = pa.Table.from_batches([batch])
         held = table if held is None else pa.concat_tables([held, table])
         if held.nbytes >= SORTED_BYTES:  # all but the last gram, which may go on
-            gram = held["gram"].to_numpy()
+            gram = held["part"].to_numpy()
             cut = int(np.searchsorted(gram, gram[-1]))
             if cut:
                 yield found(held.slice(0, cut))
@@ -237,9 +287,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     shared = stored(pieces.repartition("gram").sortWithinPartitions("gram", "content", *at, "start")
                     .mapInArrow(_share, _SHARED), "shared-pieces")
     placed = texts.repartition(*at)
-    contested = (placed.join(shared.where("NOT copy"), at)
-                 .select("gram", *at, "start", F.expr("substring(cast(text AS binary), start + 1, size)").alias("piece")))
-    found = (contested.repartition("gram").sortWithinPartitions("gram").mapInArrow(_sort, _SPANS))
+    different = shared.where("NOT copy")
+    # At most one gram for each SORTED_BYTES of pieces, so the list is short.
+    crowded = (different.groupBy("gram").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > SORTED_BYTES)
+               .select("gram", F.lit(True).alias("crowded")))
+    different = different.join(F.broadcast(crowded), "gram", "left")
+    contested = (placed.join(different, at)
+                 .select("gram", F.coalesce("crowded", F.lit(False)).alias("crowded"), *at, "start",
+                         F.expr("substring(cast(text AS binary), start + 1, size)").alias("piece"))
+                 .mapInArrow(_part, _CONTESTED))
+    found = (contested.repartition("part").sortWithinPartitions("apart", "part", *at, "start").mapInArrow(_sort, _SPANS))
     copies = shared.where("copy").select(*at, "start", (F.col("start") + F.col("size")).alias("end"))
     spans = (found.union(copies).groupBy(*at)
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))  # those of one document

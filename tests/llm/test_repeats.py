@@ -61,3 +61,29 @@ def test_documents_with_all_kinds_of_repeats(spark):
     both = repeats.without_repeats(df.where("doc_id = 3")).collect()
     assert len(both) == len(same_key)
     assert repeats.without_repeats(df.limit(0)).collect() == []
+
+
+def test_a_line_in_many_different_texts(spark, monkeypatch):
+    """The pieces around the line are not sorted together, however many texts have it."""
+    rng = random.Random(4)
+    limit, sorted_bytes, sort = 1_000, spark.sparkContext.accumulator(0), repeats.repeated_spans
+
+    def counted(pieces, at):
+        sorted_bytes.add(sum(map(len, pieces)))
+        return sort(pieces, at)
+    monkeypatch.setattr(repeats, "SORTED_BYTES", limit)
+    monkeypatch.setattr(repeats, "repeated_spans", counted)
+
+    def noise(n):
+        return "".join(rng.choices("abcdefgh ", k=n))
+    line, long_line = noise(95), noise(130)
+    docs = [(i, noise(60) + rng.choice("xy") * 3 + line + rng.choice("xyz") * 4 + noise(60)) for i in range(400)]
+    docs += [(1000 + i, noise(50) + long_line + noise(50)) for i in range(300)]
+    docs += docs[:3]  # repeated rows
+    rng.shuffle(docs)
+    want = plain(docs)
+    got = repeats.without_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(5)).collect()
+    assert sorted((r.doc_id, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in got) == sorted(
+        (k, *want[k, t]) for k, t in docs)
+    assert sum(r.n_removed for r in got) > 60_000
+    assert sorted_bytes.value < 20 * limit  # those of the 700 lines have 70,000 bytes at least
