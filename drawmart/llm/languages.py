@@ -110,7 +110,7 @@ def language_model(docs: DataFrame):
         if not names:
             lettered[:] = False
         # The loss of a codeword: how strongly each bit's vote speaks against it.
-        votes = np.clip(np.array(votes).reshape(len(texts), codes.shape[1]), -50, 50)
+        votes = np.array(votes).reshape(len(texts), codes.shape[1])
         loss = np.logaddexp(0, -votes[:, None, :] * codes[None]).mean(2) if names else np.zeros((len(texts), 1))
         chance = np.exp(loss.min(1, keepdims=True) - loss)
         score = np.where(lettered, chance.max(1) / chance.sum(1), 0.0)

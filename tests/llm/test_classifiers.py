@@ -26,6 +26,14 @@ def test_languages_of_held_out_documents(spark, tables_root):
     assert np.mean([r.lang_pred == truth[r.doc_id] for r in held]) >= 0.98
 
 
+def test_long_text_in_three_languages(spark):
+    words = {"aa": "bado ", "bb": "fiku ", "cc": "zemy "}
+    docs = spark.createDataFrame([(i, w * 20, lang) for i in range(40) for lang, w in words.items()],
+                                 "doc_id long, text string, lang string")
+    mixed = spark.createDataFrame([(words["aa"] * 250 + words["bb"] * 450 + words["cc"] * 300,)], "text string")
+    assert mixed.select(languages.language_model(docs)("text").alias("f")).first().f.lang == "bb"
+
+
 def test_quality_of_held_out_documents(spark, tables_root):
     base = f"{tables_root}/sf0.1"
     labels = {r.doc_id: r.quality for r in read_corpus(spark, base, "labels").collect()}
