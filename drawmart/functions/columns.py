@@ -31,6 +31,11 @@ def row_fingerprint(cols) -> Column:
     return F.md5(F.concat(F.lit("["), F.concat_ws(",", *parts), F.lit("]")))
 
 
+def strip_space(text) -> Column:
+    """``text`` without surrounding white space of any kind (``trim`` takes spaces only)."""
+    return F.btrim(_c(text), F.lit(" \t\n\x0b\f\r"))
+
+
 def whole_amount(amount) -> Column:
     """Stake truncated toward zero to whole yuan."""
     return _c(amount).cast("long")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawmart.functions import betrules as R
-from drawmart.functions.columns import to_int
+from drawmart.functions.columns import strip_space, to_int
 from drawmart.schemas import BJ_SLOT_COUNT, D2_MAP_COLUMNS
 
 LINE_FIELDS = ("play_type", "bet_number", "times", "total_num", "total_cost")
@@ -22,7 +22,7 @@ EMPTY_SLOT_MARKERS = ("null", "")
 
 def slot_filled(bettype: Column) -> Column:
     """A terminal slot is used when its trimmed bet type is not NULL, ``null`` or ``''``."""
-    t = F.trim(bettype)
+    t = strip_space(bettype)
     return t.isNotNull() & ~t.isin(*EMPTY_SLOT_MARKERS)
 
 
@@ -31,15 +31,18 @@ def price_terminal_slots(df: DataFrame, game: str = "cwl_id",
     """Gather the used board slots of the terminal feed and price them.
 
     Adds ``bets`` (used slots in slot order) and ``bad_position`` (0-based index
-    among used slots of the first board that cannot be priced, NULL when all
-    can). All slots pass through one pricing expression, which keeps the
+    among used slots of the first board that cannot be priced or whose multiple is
+    no int, NULL when there is none). All slots pass through one pricing expression, which keeps the
     generated code small enough for the JVM to compile.
     """
-    boards = F.array_compact(F.array(*[
-        F.when(slot_filled(F.col(f"brd{n}_1")), F.struct(
-            F.lit(True).alias("well_formed"), F.trim(F.col(f"brd{n}_1")).alias("bettype"),
-            to_int(F.trim(F.col(f"brd{n}_2"))).alias("times"), F.trim(F.col(f"brd{n}_4")).alias("bet_number")))
-        for n in range(1, BJ_SLOT_COUNT + 1)]))
+    def slot(n: int) -> Column:
+        bettype, multiple, numbers = (strip_space(f"brd{n}_{k}") for k in (1, 2, 4))
+        times = to_int(multiple)
+        return F.when(slot_filled(F.col(f"brd{n}_1")), F.struct(
+            (multiple.isNull() | times.isNotNull()).alias("well_formed"), bettype.alias("bettype"),
+            times.alias("times"), numbers.alias("bet_number")))
+
+    boards = F.array_compact(F.array(*[slot(n) for n in range(1, BJ_SLOT_COUNT + 1)]))
     return price_boards(df, boards, F.col(game), rules)
 
 
@@ -77,6 +80,11 @@ def first_bad_board(boards: Column, game: Column, rules: dict = R.VENDOR_RULES)
             & F.coalesce(b["times"] <= SMALL_MULTIPLE, F.lit(True))) | fits(b)))))
 
 
+def first_undecodable(bets: Column) -> Column:
+    """0-based position of the first priced board whose bet type has no rule, or NULL."""
+    return _first_false(F.transform(bets, lambda b: F.coalesce(b["decodable"], F.lit(False))))
+
+
 def _first_false(flags: Column) -> Column:
     pos = F.array_position(flags, F.lit(False))
     return F.when(pos > 0, (pos - 1).cast("int"))

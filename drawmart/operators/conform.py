@@ -94,7 +94,7 @@ def derive_cancel_status(flag: Column) -> Column:
 def repair_applies(game: Column, play: Column, text: Column) -> Column:
     """The vendor keno fault: game 90016, play 6 and a trimmed text starting ``20``."""
     return ((game == REPAIR_GAME) & (play == REPAIR_PLAY)
-            & F.trim(text).startswith(REPAIR_PREFIX)).eqNullSafe(True)
+            & C.strip_space(text).startswith(REPAIR_PREFIX)).eqNullSafe(True)
 
 
 def repair_bet_delimiter(game: Column, play: Column, text: Column) -> Column:
@@ -145,10 +145,11 @@ def beijing_priced(raw: DataFrame, game: str | None = None, sold_before: str | N
     df = df.withColumn("cwl_id", game_of_product(F.col("traprod")))
     df = B.price_terminal_slots(df)
     # Boards of an unknown product have no rules, so they count as unpriced; say why.
-    issue_needed = (F.col("cwl_id") == R.THREE_D) & F.col("indraw").try_cast("long").isNull()
+    no_issue = ((F.col("cwl_id") == R.THREE_D) & F.col("indraw").isNotNull()
+                & F.col("indraw").try_cast("int").isNull())
     return df.withColumn("reject_reason", F.when(F.col("cwl_id").isNull(), "unknown product")
                          .when(F.col("bad_position").isNotNull(), "board cannot be priced")
-                         .when(issue_needed, "first issue is not a number"))
+                         .when(no_issue, "first issue is not a number"))
 
 
 def beijing_d2(priced: DataFrame, dt=None, keep_lines: bool = False) -> DataFrame:
@@ -209,7 +210,7 @@ BJ_FEED_COLUMNS = tuple(f.name for f in BJ_FEED.fields)
 def fujian_priced(fj: DataFrame) -> DataFrame:
     """Fujian rows with repaired text, priced ``bets`` and ``bad_position``; one row per input row."""
     text = repair_bet_delimiter(F.col("cwl_id"), F.col("play_serial_number"), F.col("bet_number"))
-    boards = B.split_vendor_boards(F.trim(text))
+    boards = B.split_vendor_boards(C.strip_space(text))
     return B.price_boards(fj, boards, F.col("cwl_id"), R.VENDOR_RULES)
 
 
@@ -271,7 +272,7 @@ FJ_D2_COLUMNS = ("id", "ticket_id", "province", "station_id", "machine_id", "sel
 
 def yunnan_priced(yn: DataFrame) -> DataFrame:
     """Yunnan rows with priced ``bets``; undecodable boards keep NULL type, bets and cost."""
-    boards = B.split_vendor_boards(F.trim(F.col("content")))
+    boards = B.split_vendor_boards(C.strip_space("content"))
     return B.price_boards(yn, boards, F.col("cwl_id"), R.VENDOR_RULES, null_undecodable=True)
 
 

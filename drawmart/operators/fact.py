@@ -66,8 +66,9 @@ def _line_measures(d2_lines: DataFrame) -> dict:
     }
 
 
-def beijing_fact(d2: DataFrame, cp_code: Column | None = None) -> DataFrame:
-    """The 18-column terminal fact (plus raw_hash and valid_issue) from D2 rows with ``bets``."""
+def beijing_fact(d2: DataFrame, cp_code: Column | None = None, keep=()) -> DataFrame:
+    """The 18-column terminal fact (plus raw_hash and valid_issue) from D2 rows with ``bets``,
+    followed by the D2 columns named in ``keep``."""
     m = _line_measures(lines := explode_fact_lines(d2))
     cp = cp_code if cp_code is not None else F.lit(None).cast("int")
     return lines.select(
@@ -90,6 +91,7 @@ def beijing_fact(d2: DataFrame, cp_code: Column | None = None) -> DataFrame:
         m["cs_offset"].alias("cs_t_offset_fk"),
         F.lit(None).cast("long").alias("cs_w_fk"),
         m["cs_issue_sell_fk"].alias("cs_issue_sell_fk"),
+        *keep,
     )
 
 

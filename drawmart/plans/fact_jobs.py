@@ -15,10 +15,10 @@ from drawmart.sources import sinks
 from drawmart.sources.tables import read_table
 
 
-def beijing_fact_from_d2(d2: DataFrame, lo: str | None = None, hi: str | None = None) -> DataFrame:
+def beijing_fact_from_d2(d2: DataFrame, lo: str | None = None, hi: str | None = None, keep=()) -> DataFrame:
     """Fact rows of valid terminal D2 rows (``bets`` in memory), optionally one issue range."""
     rows = K.filter_valid_status(K.filter_issue_range(d2, lo, hi), K.VALID_TERMINAL)
-    return FT.beijing_fact(rows)
+    return FT.beijing_fact(rows, keep=keep)
 
 
 def beijing_d2_to_fact_job(d2: DataFrame, target: str, etl_date: str, cwlid: str,
@@ -26,12 +26,14 @@ def beijing_d2_to_fact_job(d2: DataFrame, target: str, etl_date: str, cwlid: str
     """Terminal D2, stored (five maps) or in memory (``bets``) → fact, written under the
     one partition named by the arguments; returns what was written.
 
-    The whole issue range lands in that partition, so the files keep each row's own issue.
+    The whole issue range lands in that partition, so the files keep each row's own
+    issue as ``ticket_issue``; a reader of the whole table sees both.
     """
-    fact = beijing_fact_from_d2(d2 if "bets" in d2.columns else B.maps_to_bets(d2), lo, hi)
-    path = sinks.overwrite_static_partition(fact, target, keep=("valid_issue",), etl_date=etl_date,
-                                            cwlid=cwlid, valid_issue=valid_issue)
-    return d2.sparkSession.read.schema(fact.schema).parquet(path)
+    fact = (beijing_fact_from_d2(d2 if "bets" in d2.columns else B.maps_to_bets(d2), lo, hi)
+            .withColumnRenamed("valid_issue", "ticket_issue"))
+    path = sinks.overwrite_static_partition(fact, target, etl_date=etl_date, cwlid=cwlid, valid_issue=valid_issue)
+    return (d2.sparkSession.read.schema(fact.schema).parquet(path)
+            .withColumnRenamed("ticket_issue", "valid_issue"))
 
 
 def beijing_d2_to_fact(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from drawmart.functions import betrules as R
 from drawmart.functions import columns as C
+from drawmart.operators import bets as B
 from drawmart.operators import conform as K
 from drawmart.plans import tickets as TK
 from drawmart.plans.tickets import count_numbers_sql
@@ -400,7 +401,7 @@ FROM lags GROUP BY feed, etl_date
 
 
 # Relative standard deviation asked of the HyperLogLog++ sketches.
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: rank error at most N / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -444,14 +445,16 @@ def undecodable_tickets(spark: SparkSession, base: str) -> DataFrame:
         return spark.read.schema(rejects.schema).parquet(f"{out}/{feed}").select(
             F.lit(feed).alias("feed"), F.col(serial).alias("id"), "cwl_id", F.col("bad_position").alias("position"))
 
-    bj = K.beijing_rejects(TK.beijing_priced(spark, base)).where("cwl_id IS NOT NULL AND bad_position IS NOT NULL")
+    no_rule = B.first_undecodable(F.col("bets"))
+    bj = K.beijing_rejects(TK.beijing_priced(spark, base).where("cwl_id IS NOT NULL AND bad_position IS NOT NULL")
+                           .withColumn("bad_position", no_rule).where("bad_position IS NOT NULL"))
     fj = K.fujian_rejects(K.fujian_priced(read_table(spark, base, "fj_tickets")))
     return kept("bj", bj, "trasn").unionByName(kept("fj", fj, "serial"))
 
 
 def stake_mismatch_tickets(spark: SparkSession, base: str) -> DataFrame:
     """Decodable terminal tickets whose stake differs from draws × the priced boards."""
-    priced = TK.beijing_priced(spark, base).where("cwl_id IS NOT NULL AND bad_position IS NULL")
+    priced = TK.beijing_priced(spark, base).where("reject_reason IS NULL")
     per_draw = F.aggregate(F.col("bets")["total_cost"], F.lit(0).cast("long"),
                            lambda acc, x: acc + x.cast("long"))
     expected = F.greatest(F.col("draws"), F.lit(0)).cast("long") * per_draw

@@ -7,6 +7,7 @@ task is retried without leaving partial files in the target.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,14 +17,14 @@ def _partition_path(target: str, parts: dict) -> str:
     return target.rstrip("/") + "".join(f"/{k}={v}" for k, v in parts.items())
 
 
-def overwrite_static_partition(df: DataFrame, target: str, keep=(), **parts) -> str:
+def overwrite_static_partition(df: DataFrame, target: str, **parts) -> str:
     """Replace the one partition named by ``parts`` as a whole; empty input empties it.
 
     Only that partition's folder, which is returned, is rewritten, so every
     other partition of the table is untouched. Columns named like a partition
-    key are left out of the files, but for those in ``keep``.
+    key are left out of the files.
     """
-    df = df.drop(*[k for k in parts if k not in keep])
+    df = df.drop(*parts)
     path = _partition_path(target, parts)
     df.write.mode("overwrite").parquet(path)
     return path
@@ -32,12 +33,26 @@ def overwrite_static_partition(df: DataFrame, target: str, keep=(), **parts) ->
 def overwrite_days(df: DataFrame, target: str, day: str, loaded: DataFrame) -> None:
     """Replace the partition of every day in ``loaded``, with no rows where ``df`` has none.
 
-    ``day`` is the partition column in both frames; only the days without rows,
-    a short list, pass through the driver.
+    ``day`` is the partition column in both frames. Only days that held rows and
+    get none are emptied one by one; they, a short list, pass through the driver.
     """
+    before = stored_days(df.sparkSession, target, day)
     overwrite_dynamic_partitions(df, target, by=(day,))
-    for row in loaded.select(day).distinct().join(df.select(day).distinct(), day, "left_anti").collect():
-        overwrite_static_partition(df.where(F.lit(False)), target, **{day: row[0]})
+    if before:
+        left = loaded.where(F.col(day).isin(*before)).select(day).distinct()
+        for row in left.join(df.select(day).distinct(), day, "left_anti").collect():
+            overwrite_static_partition(df.where(F.lit(False)), target, **{day: row[0]})
+
+
+def stored_days(spark: SparkSession, target: str, day: str) -> list[str]:
+    """The days, partitions of ``target``, that hold rows; none when nothing is stored yet."""
+    try:
+        stored = spark.read.parquet(target)
+    except AnalysisException:
+        return []
+    if day not in stored.columns:
+        return []
+    return [r[0] for r in stored.select(F.col(day).cast("string")).distinct().collect() if r[0] is not None]
 
 
 def overwrite_dynamic_partitions(df: DataFrame, target: str, by, **static) -> None:

@@ -7,8 +7,8 @@ import time
 
 from pyspark.sql import functions as F
 
-from drawmart.plans import audit_jobs, d2_jobs, fact_jobs, landed_jobs
-from drawmart.schemas import BJ_TICKETS
+from drawmart.plans import audit_jobs, d2_jobs, fact_jobs, landed_jobs, reports
+from drawmart.schemas import BJ_TICKETS, TABLES
 from drawmart.streaming import feeds
 from rows import bj_frame, bj_row
 
@@ -36,6 +36,34 @@ def test_no_ticket_stops_a_load(spark, scratch):
                        "product": "unknown product"}
 
 
+def test_values_that_are_no_ints_reject_a_ticket(spark, scratch):
+    rows = [bj_row(trasn="ok"), bj_row(trasn="tabs", brd1_1="\t2000 ", brd1_2="\t1\n"), bj_row(trasn="no multiple", brd1_2=None),
+            bj_row(trasn="no issue", indraw=None), bj_row(trasn="word", brd1_2="x"), bj_row(trasn="long", brd1_2="99999999999"),
+            bj_row(trasn="long issue", indraw="99999999999"), bj_row(trasn="word issue", indraw="x"),
+            bj_row(trasn="other game", traprod="22", brd1_1="1", indraw="99999999999")]
+    stored, rejects = load(spark, rows, scratch)
+    assert set(stored) == {"ok", "tabs", "no multiple", "no issue", "other game"}
+    assert set(rejects) == {"word", "long", "long issue", "word issue"}
+
+
+def test_reports_of_rejected_tickets(spark, scratch):
+    keno = dict(traprod="22", traamt=1.0)
+    rows = [bj_row(trasn="no rule", brd2_1="9999", brd1_2="x"), bj_row(trasn="too dear", **keno | {"brd1_1": "10", "brd1_4": NUMBERS}),
+            bj_row(trasn="issue", indraw="99999999999", traamt=1.0), bj_row(trasn="stake", traamt=1.0)]
+    bj_frame(spark, rows).write.parquet(f"{scratch}/bj_tickets.parquet")
+    texts = ["20", "\t206^1^1 2", "06^1"]
+    fj = [(str(i), t, "90016", "6") for i, t in enumerate(texts)]
+    names = ["serial", "bet_number", "cwl_id", "play_serial_number"]
+    schema = TABLES["fj_tickets"]
+    (spark.createDataFrame([tuple(dict(zip(names, r)).get(f) for f in schema.names) for r in fj], schema)
+     .write.parquet(f"{scratch}/fj_tickets.parquet"))
+    undecodable = {(r.feed, r.id, r.position) for r in reports.undecodable_tickets(spark, scratch).collect()}
+    assert undecodable == {("bj", "no rule", 1), ("fj", "0", 0), ("fj", "2", 0)}
+    assert [r.trasn for r in reports.stake_mismatch_tickets(spark, scratch).collect()] == ["stake"]
+    trace = {r.serial: (r.repaired_text, r.repaired) for r in reports.fujian_repair_trace(spark, scratch).collect()}
+    assert trace == {"0": ("20", "true"), "1": ("\t206$1$1 2", "true"), "2": ("06^1", "false")}
+
+
 def test_games_that_do_not_fan_out_keep_the_issue_text(spark, scratch):
     keno = bj_row(trasn="k", traprod="22", indraw="02026115", draws=4, brd1_1="2", brd1_4="01 02")
     d2 = d2_jobs.beijing_tickets_to_d2_job(bj_frame(spark, [keno]), f"{scratch}/d2", f"{scratch}/rejects")
