@@ -152,14 +152,14 @@ def beijing_priced(raw: DataFrame, game: str | None = None, sold_before: str | N
                          .when(no_issue, "first issue is not a number"))
 
 
-def beijing_d2(priced: DataFrame, dt=None, keep_lines: bool = False) -> DataFrame:
+def beijing_d2(priced: DataFrame, dt=None, keep_lines: bool = False, keep=()) -> DataFrame:
     """Accepted terminal tickets as D2 rows: 3D fans out over its draws.
 
     3D gives one row per draw with ``total_cost = trunc(traamt) div draws`` (the
     remainder is lost); other games keep the whole stake on the first issue.
     ``dt`` is the load day written into the rows; by default each row's own
     ``etl_date``. With ``keep_lines`` the in-memory ``bets`` array is returned
-    instead of the five maps.
+    instead of the five maps. Columns of ``priced`` named in ``keep`` stay.
     """
     df = priced.where(F.col("reject_reason").isNull())
     is_3d = F.col("cwl_id") == R.THREE_D
@@ -184,6 +184,7 @@ def beijing_d2(priced: DataFrame, dt=None, keep_lines: bool = False) -> DataFram
         F.coalesce(F.col("ismancan"), F.lit(0)).cast("string").alias("cancel_flag"),
         lines.alias("bets"),
         load_day.alias("dt"),
+        *keep,
     )
     return out if keep_lines else B.bets_to_maps(out)
 

@@ -49,6 +49,14 @@ def streaming_beijing_d2(spark: SparkSession, base: str) -> DataFrame:
         F.col("total_cost").cast("long").alias("total_cost"), "status")
 
 
+def stored_day_files(spark: SparkSession, target: str) -> DataFrame:
+    """Rows, stake and data files that each load day of a stored D2 table holds."""
+    return (spark.read.parquet(target).withColumn("_file", F.input_file_name())
+            .groupBy(F.col("dt").cast("string").alias("dt"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("total_cost").cast("long").alias("total_cost"),
+                 F.count_distinct("_file").cast("int").alias("files")))
+
+
 def late_row_split(spark: SparkSession, base: str, allowed_days: int = 1) -> DataFrame:
     """Every raw row once per occurrence with its delay, from the on-time and late tables."""
     out = run_dir(spark, "late_split")

@@ -7,11 +7,12 @@ task is retried without leaving partial files in the target.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from drawmart.sources.tables import has_files
+
 
 def _partition_path(target: str, parts: dict) -> str:
     return target.rstrip("/") + "".join(f"/{k}={v}" for k, v in parts.items())
@@ -46,13 +47,9 @@ def overwrite_days(df: DataFrame, target: str, day: str, loaded: DataFrame) -> N
 
 def stored_days(spark: SparkSession, target: str, day: str) -> list[str]:
     """The days, partitions of ``target``, that hold rows; none when nothing is stored yet."""
-    try:
-        stored = spark.read.parquet(target)
-    except AnalysisException:
-        return []
-    if day not in stored.columns:
+    if not has_files(spark, target):
         return []
-    return [r[0] for r in stored.select(F.col(day).cast("string")).distinct().collect() if r[0] is not None]
+    return [r[0] for r in spark.read.parquet(target).select(F.col(day).cast("string")).distinct().collect() if r[0] is not None]
 
 
 def overwrite_dynamic_partitions(df: DataFrame, target: str, by, **static) -> None:

@@ -7,6 +7,7 @@ text ids such as ``01000`` intact.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,14 @@ def read_table(spark: SparkSession, base: str, name: str, columns=None) -> DataF
     return df.select(*columns) if columns else df
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet folder holds any data file yet."""
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException:
+        return False
+
+
 def scan_partition(spark: SparkSession, table: str, columns=None, **parts) -> DataFrame:
     """Read a catalog table or a Parquet path, keeping one value per partition column.
 

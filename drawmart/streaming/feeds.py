@@ -3,12 +3,13 @@
 Every job reads a file source with a declared schema, keeps its progress in a
 checkpoint folder and writes through a sink that is exactly-once on replay:
 the file sink's own commit log, or a ``foreachBatch`` write that replaces
-whole outputs. Run with ``trigger(availableNow=True)``, a job processes every
+whole outputs or leaves out what is stored already. Run with ``trigger(availableNow=True)``, a job processes every
 file not yet seen and stops; a later run on the same checkpoint resumes from
 there, so a stop between runs neither loses nor repeats rows.
 
-De-duplication across micro-batches keeps one state entry per distinct row
-(a 32-character key, not the row). At cluster scale that state belongs
+The D2 job finds repeats of earlier batches in its own tables and keeps no state.
+The issue totals keep one state entry per distinct row (a 32-character key, not
+the row). At cluster scale that state belongs
 in the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass`` =
 ``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
@@ -17,6 +18,7 @@ which keeps it on local disk and snapshots it to the checkpoint.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from drawmart.functions import betrules as R
 from drawmart.functions import columns as C
 from drawmart.operators import conform as K
+from drawmart.sources import sinks
+from drawmart.sources.tables import has_files
 
 FINGERPRINT = "_fingerprint"
 
@@ -129,23 +133,79 @@ def keep_issue_totals(stream: DataFrame, target: str, checkpoint: str) -> Stream
 STREAM_D2_PARTITIONS = ("dt",)
 
 
-def beijing_d2_stream(stream: DataFrame, target: str, quarantine: str, checkpoint: str):
+def beijing_d2_stream(stream: DataFrame, target: str, quarantine: str, checkpoint: str) -> T.StructType:
     """Conform the terminal feed into D2 as files arrive; returns the D2 row schema.
 
-    Two file-sink queries share the source: accepted draw rows are appended to
-    ``target``, rejected tickets to ``quarantine``, both by load day. Each keeps
-    its own checkpoint and commit log, so a restart resumes without repeats.
-    The stream partitions D2 by load day only (game and issue stay columns):
-    every task of a micro-batch writes a file into each folder it touches,
-    and a batch mostly carries the current load day, so finer folders would
-    only multiply small files; the batch compaction job rewrites them later.
+    Each micro-batch is read once and appends accepted draw rows to ``target``
+    and rejected tickets to ``quarantine``, both by load day and with the
+    :func:`exact_row_key` of their raw row as ``_fingerprint``. A row whose key
+    one of its own load day's stored rows has is a repeat, whichever batch it
+    came in. So no state grows with the rows ever seen, and a batch that is
+    replayed after a failure adds only what it had not stored yet: a ticket's
+    draws lie in one file, which is there as a whole or not at all.
+
+    D2 is partitioned by load day only (game and issue stay columns), since a
+    batch mostly carries the current load day and finer folders would multiply
+    small files; :func:`compact_days` merges them.
     """
-    priced = K.beijing_priced(drop_repeat_rows(stream), dedupe=False)
-    d2 = K.beijing_d2(priced)
-    rejects = K.beijing_rejects(priced)
-    run_available(_file_sink(d2, target, f"{checkpoint}/d2", by=STREAM_D2_PARTITIONS))
-    run_available(_file_sink(rejects, quarantine, f"{checkpoint}/rejects", by=("etl_date",)))
-    return d2.schema
+    raw_columns = stream.columns
+    keyed = stream.withColumn(FINGERPRINT, exact_row_key(raw_columns))
+    # The plan's rows have these columns, so every table can be read before it holds any.
+    shape = K.beijing_priced(stream.sparkSession.createDataFrame([], keyed.schema), hash_columns=raw_columns, dedupe=False)
+    tables = ((target, "dt", _d2_with_key(shape).schema), (quarantine, "etl_date", K.beijing_rejects(shape).schema))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates([FINGERPRINT]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            days = [r[0] for r in rows.select("etl_date").distinct().collect()]  # those of one batch
+            unseen = rows
+            for path, day, schema in tables:
+                unseen = unseen.join(_stored_keys(spark, path, schema, day, days), FINGERPRINT, "left_anti")
+            new = K.beijing_priced(unseen, hash_columns=raw_columns, dedupe=False).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                # No shuffle between here and the files: it could part a ticket's draws.
+                for (path, day, _), out in zip(tables, (_d2_with_key(new), K.beijing_rejects(new))):
+                    out.write.mode("append").partitionBy(day).parquet(path)
+            finally:
+                new.unpersist()
+        finally:
+            rows.unpersist()
+
+    run_available(keyed.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint)
+                  .trigger(availableNow=True).start())
+    return T.StructType([f for f in tables[0][2] if f.name != FINGERPRINT])
+
+
+def _d2_with_key(priced: DataFrame) -> DataFrame:
+    return K.beijing_d2(priced, keep=(FINGERPRINT,))
+
+
+def _stored_keys(spark: SparkSession, path: str, schema: T.StructType, day: str, days: list) -> DataFrame:
+    """Keys of the raw rows that a table holds for some load days (None for rows without one)."""
+    if not has_files(spark, path):
+        return spark.createDataFrame([], f"{FINGERPRINT} string")
+    here = F.col(day).isin(*[d for d in days if d is not None])
+    return (spark.read.schema(schema).parquet(path).where(here | F.col(day).isNull() if None in days else here)
+            .select(FINGERPRINT).distinct())
+
+
+def compact_days(spark: SparkSession, target: str, files: int, days=None) -> list[str]:
+    """Merge the files of a day-partitioned table so that no load day has more than ``files``.
+
+    Only days with more are rewritten (of ``days``, by default all), each as a
+    whole with the same rows; returns them. Run it between runs of the stream
+    that fills the table: rows appended while a day is rewritten would be lost.
+    """
+    table = spark.read.parquet(target).withColumn("dt", F.col("dt").cast("string"))
+    if days is not None:
+        table = table.where(F.col("dt").isin(*days))
+    many = (table.select("dt", F.input_file_name().alias("file")).groupBy("dt")
+            .agg(F.count_distinct("file").alias("n")).where(F.col("n") > files).select("dt").collect())
+    many = sorted(r.dt for r in many)  # names of folders
+    if many:
+        sinks.write_compacted(table.where(F.col("dt").isin(*many)), target, files, by=("dt",))
+    return many
 
 
 # ------------------------------------------------------------ late row split --

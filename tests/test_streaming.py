@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from drawmart.operators import conform as K
+from drawmart.plans import stream_jobs
 from drawmart.schemas import BJ_TICKETS
 from drawmart.streaming import feeds as S
 from rows import bj_frame, bj_row
@@ -84,3 +85,35 @@ def test_rows_differing_only_by_null_text_both_survive(spark, scratch):
     schema = S.beijing_d2_stream(stream, f"{scratch}/d2", f"{scratch}/bad", f"{scratch}/ck")
     assert spark.read.schema(schema).parquet(f"{scratch}/d2").count() == \
         K.beijing_d2(K.beijing_priced(bj_frame(spark, [a, b, a]))).count() == 2
+
+
+def test_stream_goes_on_after_compaction_and_replay(spark, scratch):
+    days = ("2026-05-01", "2026-05-02")
+    first = [bj_row(trasn=f"{i}", etl_date=days[i % 2], draws=3, traamt=6.0) for i in range(6)]
+    bad = bj_row(trasn="bad", brd1_1="9999", etl_date=days[0])
+    landing, d2, rejects = f"{scratch}/in", f"{scratch}/d2", f"{scratch}/bad"
+
+    def run(checkpoint):
+        stream = S.read_feed_stream(spark, landing, BJ_TICKETS, max_files_per_trigger=1)
+        return S.beijing_d2_stream(stream, d2, rejects, checkpoint)
+
+    def held():
+        table = spark.read.parquet(d2).select("serial", "valid_issue", F.col("dt").cast("string"))
+        return sorted(map(tuple, table.collect()))
+
+    for rows in (first[:2] + [bad], first[2:4] + first[:1], first[4:] + [bad, first[5]]):
+        _land(spark, rows, landing)
+    schema = run(f"{scratch}/ck")
+    wanted = sorted((r.serial, r.valid_issue, r.dt) for r in K.beijing_d2(K.beijing_priced(bj_frame(spark, first))).collect())
+    assert held() == wanted and "_fingerprint" not in schema.names
+    assert {r.dt: r.files for r in stream_jobs.stored_day_files(spark, d2).collect()} == {d: 3 for d in days}
+    assert S.compact_days(spark, d2, 1) == list(days)
+    assert [(r.files, r.rows, r.total_cost) for r in stream_jobs.stored_day_files(spark, d2).collect()] == [(1, 9, 18)] * 2
+    assert held() == wanted and S.compact_days(spark, d2, 1) == []
+    # The stream goes on; a lost checkpoint makes it read everything again, and nothing is stored twice.
+    late = bj_row(trasn="later", etl_date=days[0])
+    _land(spark, [late, first[3]], landing)
+    for checkpoint in (f"{scratch}/ck", f"{scratch}/ck", f"{scratch}/new"):
+        run(checkpoint)
+        assert held() == sorted([*wanted, ("later", "2026115", days[0])])
+    assert spark.read.parquet(rejects).count() == 1
