@@ -162,9 +162,10 @@ def beijing_d2_stream(stream: DataFrame, target: str, quarantine: str, checkpoin
             unseen = rows
             for path, day, schema in tables:
                 unseen = unseen.join(_stored_keys(spark, path, schema, day, days), FINGERPRINT, "left_anti")
-            new = K.beijing_priced(unseen, hash_columns=raw_columns, dedupe=False).persist(StorageLevel.MEMORY_AND_DISK)
+            # Few files for each day. No shuffle from here to the files: it could part a ticket's draws.
+            new = K.beijing_priced(unseen.hint("rebalance", "etl_date"), hash_columns=raw_columns,
+                                   dedupe=False).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                # No shuffle between here and the files: it could part a ticket's draws.
                 for (path, day, _), out in zip(tables, (_d2_with_key(new), K.beijing_rejects(new))):
                     out.write.mode("append").partitionBy(day).parquet(path)
             finally:
