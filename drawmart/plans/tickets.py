@@ -37,18 +37,20 @@ SALES_COLUMNS = ("province", "cwl_id", "station_id", "sell_issue", "valid_issue"
                  "order_datetime", "total_cost", "bets")
 
 
-def valid_sales(spark: SparkSession, base: str, migrate_stations: bool = True) -> DataFrame:
+def valid_sales(spark: SparkSession, base: str, migrate_stations: bool = True, keep=()) -> DataFrame:
     """Valid (status '0') D2 rows of all three feeds with their bet lines.
 
     Columns: province, cwl_id, station_id (legacy ids migrated), sell_issue,
-    valid_issue, order_datetime, total_cost, bets. A multi-draw ticket has one
+    valid_issue, order_datetime, total_cost, bets, and those in ``keep``, such
+    as the load day ``etl_date``. A multi-draw ticket has one
     row per draw it plays. The three branches are unioned without a shuffle.
     """
     bj = beijing_d2(spark, base, keep_lines=True).where(F.col("status") == "0") \
-        .withColumn("province", F.lit(K.PROVINCE_BEIJING))
+        .withColumn("province", F.lit(K.PROVINCE_BEIJING)).withColumnRenamed("dt", "etl_date")
     fj = fujian_d2(spark, base, keep_lines=True).where(F.col("status") == "0")
     yn = yunnan_d2(spark, base, keep_lines=True).where(F.col("status") == "0")
-    out = bj.select(*SALES_COLUMNS).unionByName(fj.select(*SALES_COLUMNS)).unionByName(yn.select(*SALES_COLUMNS))
+    columns = (*SALES_COLUMNS, *keep)
+    out = bj.select(*columns).unionByName(fj.select(*columns)).unionByName(yn.select(*columns))
     if migrate_stations:
         out = out.withColumn("station_id", K.migrate_station_id(F.col("station_id")))
     return out
