@@ -11,7 +11,7 @@ to the original positions.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -67,7 +67,7 @@ _SIGNS = (
     ("([{<", re.compile(r"[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]", re.I), "@"),
     ("([{<", re.compile(r"[\[({<]\s{0,3}(?:dot|punkt|point|punto|\.)\s{0,3}[\])}>]", re.I), "."),
     (("dot", "punkt"), re.compile(r"(?<=[A-Za-z0-9])\s{1,3}(?:dot|punkt)\s{1,3}(?=[A-Za-z0-9])", re.I), "."),
-    # A bare "at" counts only before a name that goes on with a dot and another name, and that is no web host.
+    # A bare "at" stands before a name that goes on with a dot and another name, and that is no web host.
     (("at",), re.compile(r"(?<=[A-Za-z0-9])\s{1,3}at\s{1,3}(?!www\.)(?=[A-Za-z0-9-]+\.[A-Za-z]{2,})", re.I), "@"),
     (("plus",), re.compile(rf"\bplus\s{{1,3}}(?=[0-9]|(?:{_DIGIT})\b)", re.I), "+"),
 )
@@ -179,6 +179,18 @@ def _joined_digits(run: str, at: int) -> Iterator[tuple[int, int, str]]:
         end, single = m.end(), len(digits) == 1
 
 
+def _is_account(text: str, end: int) -> bool:
+    """Whether the word that ends at ``end`` looks like an account's name: letters with a digit, dot or underscore.
+
+    Ordinary words stand before "at" in prose ("visit us at example.org").
+    """
+    start = end
+    while start and text[start - 1] in _LOCAL:
+        start -= 1
+    word = text[start:end].strip(".-%+")
+    return any(c.isalpha() for c in word) and any(c in "._" or c.isdigit() for c in word)
+
+
 def rewrite(text: str) -> Rewritten | None:
     """The text without disguises, or None if it has none."""
     out = Rewritten(text)
@@ -188,7 +200,7 @@ def rewrite(text: str) -> Rewritten | None:
     for needles, pattern, sign in _SIGNS:
         if any(n in low for n in needles):
             out.replace([(*(m.span() if sign == "+" else _widened(out.text, *m.span())), sign)
-                         for m in pattern.finditer(out.text)])
+                         for m in pattern.finditer(out.text) if needles != ("at",) or _is_account(out.text, m.start())])
     if not _SPELLED_WORDS.isdisjoint((low.replace("-", " ") if "-" in low else low).split()):
         out.replace([change for r in _SPELLED.finditer(out.text) for change in _joined_digits(r[0], r.start())])
     return None if out.text == text else out
@@ -203,10 +215,15 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
     clear = rewrite(text)
     if clear is None:
         return spans
+    plain = {k: [s for s in spans if s[0] == k] for k in KINDS}
+    free = dict.fromkeys(KINDS, 0)  # where the last disguised one of each kind ended
     for kind, start, end in plain_spans(clear.text):
         s, e = clear.origin(start)[0], clear.origin(end - 1)[1]
-        if not any(k == kind and a < e and s < b for k, a, b, _ in spans):
+        # Those of one kind never overlap, so the last to begin before the end decides.
+        before = bisect_left(plain[kind], e, key=lambda x: x[1])
+        if s >= free[kind] and not (before and plain[kind][before - 1][2] > s):
             spans.append((kind, s, e, True))
+            free[kind] = e
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

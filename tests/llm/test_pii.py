@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -61,7 +62,9 @@ def test_disguised_identifiers_map_to_their_source_characters(before, disguised,
     assert pii.redact(text) == f"{before}<{kind}>; bye"
 
 
-@pytest.mark.parametrize("text", ["", "one of the two", "meet at noon", "see us at www.example.com", "a dot on the i", "plus one",
+@pytest.mark.parametrize("text", ["", "one of the two", "meet at noon", "see us at www.example.com",
+                                  "Read more at example.com today.", "Visit us at example.org for news.", "He stayed at home.She left.",
+                                  "We met at St.Peter today", "Look at the dot on the wall", "In 2020 at example.org it began", "a dot on the i", "plus one",
                                   "Un un un un un un un un un un un un un un un un", "x" * 100_000,
                                   "1" * 100_000, " " * 100_000, "(" * 100_000])
 def test_ordinary_and_extreme_texts_hold_nothing(text):
@@ -69,6 +72,17 @@ def test_ordinary_and_extreme_texts_hold_nothing(text):
     assert pii.redact(text) == text
 
 
+def test_long_lists_of_addresses_take_time_in_proportion():
+    def seconds(n):
+        text = "".join(f"name{i}@example.com, name{i} at example.org – " for i in range(n))
+        start = time.process_time()
+        assert len(pii.find_spans(text)) == 2 * n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(50_000) < 40 * max(seconds(5000), 0.05)
+
+
 def test_rows_with_nulls_repeats_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "a@b.cd", "x"), (1, "a@b.cd", None), (None, None, "y")],
                                  "doc_id long, text string, spans string")
