@@ -66,6 +66,43 @@ def overwrite_dynamic_partitions(df: DataFrame, target: str, by, **static) -> No
        .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(target))
 
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
+def overwrite_table_partitions(df: DataFrame, table: str, by, within) -> None:
+    """Replace partitions of a catalog table, which is created if it is not there yet.
+
+    ``within`` is a partition column of text and the values loaded (None for
+    those that ``df`` has). Every partition under these values is replaced, also
+    one for which ``df`` has no rows. The partition columns come last in ``df``.
+    """
+    spark, (column, values) = df.sparkSession, within
+    stale = []
+    if spark.catalog.tableExists(table):
+        stored = spark.table(table).select(*by).distinct()
+        loaded = df.select(column).distinct() if values is None else \
+            spark.createDataFrame([(v,) for v in values], f"{column} string")
+        # Names of partitions, of the loaded values only.
+        stale = stored.join(loaded, column, "left_semi").join(df.select(*by).distinct(), list(by), "left_anti").collect()
+    else:
+        df.limit(0).write.partitionBy(*by).format("parquet").saveAsTable(table)
+    before = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        df.hint("rebalance", *by).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(OVERWRITE_MODE, before)
+    nothing = spark.createDataFrame([], T.StructType([f for f in df.schema if f.name not in by]))
+    for row in stale:
+        part = ", ".join(f"`{c}` = {_sql_text(row[c])}" for c in by)
+        spark.sql(f"INSERT OVERWRITE {table} PARTITION ({part}) SELECT * FROM {{nothing}}", nothing=nothing)
+
+
+def _sql_text(value: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def append_rows(df: DataFrame, target: str, by=None) -> None:
     """Append to a table; stored rows are never rewritten.
 

@@ -33,12 +33,13 @@ def has_files(spark: SparkSession, path: str) -> bool:
 
 
 def scan_partition(spark: SparkSession, table: str, columns=None, **parts) -> DataFrame:
-    """Read a catalog table or a Parquet path, keeping one value per partition column.
+    """Read a catalog table, keeping one value per partition column.
 
-    Partition values are bound as column predicates, never spliced into SQL
-    text, so Spark prunes the partitions and pushes the filter to the scan.
+    The catalog knows the columns' types, so a game ``01000`` stays text. Values
+    are bound as column predicates, never spliced into SQL text, so Spark reads
+    the matching partitions only.
     """
-    df = spark.read.parquet(table) if "/" in table else spark.table(table)
+    df = spark.table(table)
     for k, v in parts.items():
         if v is not None:
             df = df.where(F.col(k) == F.lit(v))
