@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from drawmart.functions import betrules as R
 from drawmart.functions import columns as C
 from drawmart.operators import bets as B
-from drawmart.schemas import BJ_FEED
+from drawmart.schemas import BJ_FEED, BJ_SLOT_COUNT
 
 # Terminal product code -> game id (cwl_id).
 GAME_BY_PRODUCT = {"12": R.TWO_ZONE, "9": R.THREE_D, "8": R.PICK_SEVEN, "22": R.KENO}
@@ -197,6 +197,26 @@ def beijing_rejects(priced: DataFrame) -> DataFrame:
     return priced.where(F.col("reject_reason").isNotNull()).select(*own, *raw_cols)
 
 
+# Names of a board's four columns in the feed's second layout, as in ``brd1bettype``.
+BOARD_FIELDS = ("bettype", "multiple", "system", "board")
+
+
+def from_named_boards(raw: DataFrame, issue: str) -> DataFrame:
+    """Rows of the terminal feed's second layout in the columns of the first, without exact repeats.
+
+    Boards have named columns, the first issue stands in the column ``issue``,
+    the sale time is a timestamp (printed with ``.0`` at its end) and some codes
+    are text. The row as it came stays whole in ``raw_row``.
+    """
+    boards = {f"brd{n}_{k}": F.col(f"brd{n}{name}") for n in range(1, BJ_SLOT_COUNT + 1)
+              for k, name in enumerate(BOARD_FIELDS, 1)}
+    changed = boards | {
+        "indraw": F.col(issue), "tratime": F.concat(F.date_format("tratime", "yyyy-MM-dd HH:mm:ss"), F.lit(".0")),
+        "entry": C.to_int("entry"), "iscancel": C.to_int("iscancel"), "ismancan": C.to_int("ismancan")}
+    return dedupe_raw(raw).select(
+        *[changed.get(c, F.col(c)).alias(c) for c in (*BJ_FEED_COLUMNS, "etl_date")], F.struct(*raw.columns).alias("raw_row"))
+
+
 BJ_D2_COLUMNS = ("raw_hash", "serial", "cwl_id", "station_id", "machine_id", "sell_issue",
                  "valid_issue", "order_datetime", "order_method", "order_num", "total_cost",
                  "status", "cancel_flag", "play_type_map", "bet_number_map", "times_map",

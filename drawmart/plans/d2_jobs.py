@@ -63,6 +63,26 @@ def beijing_tickets_to_d2(spark: SparkSession, base: str) -> DataFrame:
     return _read_back(spark, f"{out}/d2", d2, K.BJ_D2_COLUMNS)
 
 
+def named_boards_to_d2_job(raw: DataFrame, target: str, quarantine: str, issue: str, dt: str) -> DataFrame:
+    """Append terminal tickets that come in the second layout to D2 under load day ``dt``.
+
+    ``issue`` names the column of the first issue. Rejected tickets are appended
+    to ``quarantine`` with their row as it came. Stored rows are left alone, so
+    appending the same input twice doubles it. Returns the rows appended.
+    """
+    rows = K.from_named_boards(raw, issue)
+    priced = K.beijing_priced(rows, hash_columns=[c for c in rows.columns if c != "raw_row"],
+                              dedupe=False).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        d2 = K.beijing_d2(priced, dt=dt)
+        sinks.append_rows(d2, target, by=BJ_PARTITIONS)
+        rejects = K.beijing_rejects(priced).select("raw_hash", "reject_reason", "bad_position", "raw_row", F.lit(dt).alias("dt"))
+        sinks.append_rows(rejects, quarantine, by=("dt",))
+    finally:
+        priced.unpersist()
+    return d2
+
+
 def append_daily_d2_job(raw: DataFrame, target: str, days=None) -> DataFrame:
     """Append the conformed rows of the given load days (all when ``days`` is None).
 
