@@ -137,6 +137,19 @@ def join_star(fact: DataFrame, issue_dim: DataFrame, station_dim: DataFrame) ->
     return fact.join(issue, "cs_issue_fk").join(station, "cs_s_fk")
 
 
+def join_star_by_bucket(fact: DataFrame, issue_dim: DataFrame, station: DataFrame) -> DataFrame:
+    """:func:`join_star` for facts and stations stored in matching buckets of the station key.
+
+    Each task joins one bucket of the facts, where they lie, with the same bucket
+    of the stations; neither side moves, however large the network of outlets.
+    ``station`` has ``s_pk`` and ``s_province``.
+    """
+    issue = bounded_broadcast(issue_dim.select(
+        F.col("issue_pk").alias("cs_issue_fk"), "issue_name", "issue_dayofyear", "issue_playmode"))
+    met = fact.join(station.select("s_pk", "s_province"), F.col("cs_s_fk") == F.col("s_pk")).drop("s_pk")
+    return met.join(issue, "cs_issue_fk")
+
+
 def fact_control_totals(star: DataFrame, by=("cwl_id",)) -> DataFrame:
     """Sums of ticket marks, line prices and ticket prices, as a load check."""
     return star.groupBy(*by).agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,13 +77,28 @@ STAR_INPUT = ("cs_ticket_code", "cs_index", "cs_issue_fk", "cs_s_fk", "cs_ticket
 
 def star_fact(spark: SparkSession, base: str, province_only: bool = False) -> DataFrame:
     """All fact lines joined to issue and station dimensions (internal, with play mode)."""
+    return FT.join_star(star_input(spark, base, province_only), read_table(spark, base, "issue_dim"),
+                        read_table(spark, base, "station_dim"))
+
+
+def star_input(spark: SparkSession, base: str, province_only: bool = False) -> DataFrame:
+    """Fact lines of the provincial feeds and, unless ``province_only``, the terminal feed."""
     prov = province_fact_from_d2(province_d2(spark, base)).select(*STAR_INPUT)
     facts = prov
     if not province_only:
         bj = beijing_fact_from_d2(TK.beijing_d2(spark, base, keep_lines=True)).withColumn(
             "cwl_id", F.lit(None).cast("string")).select(*STAR_INPUT)
         facts = bj.unionByName(prov)
-    return FT.join_star(facts, read_table(spark, base, "issue_dim"), read_table(spark, base, "station_dim"))
+    return facts
+
+
+def bucketed_star_join(spark: SparkSession, base: str, buckets: int = 32) -> DataFrame:
+    """The rows of :func:`star_join_fact` from facts and stations stored in matching buckets."""
+    run = uuid.uuid4().hex[:12]
+    fact = sinks.write_bucketed(star_input(spark, base), f"star_facts_{run}", "cs_s_fk", buckets)
+    station = sinks.write_bucketed(read_table(spark, base, "station_dim", ["s_pk", "s_province"]),
+                                   f"star_stations_{run}", "s_pk", buckets)
+    return FT.join_star_by_bucket(fact, read_table(spark, base, "issue_dim"), station).select(*FT.STAR_COLUMNS)
 
 
 def star_join_fact(spark: SparkSession, base: str) -> DataFrame:

@@ -98,6 +98,16 @@ def overwrite_table_partitions(df: DataFrame, table: str, by, within) -> None:
         spark.sql(f"INSERT OVERWRITE {table} PARTITION ({part}) SELECT * FROM {{nothing}}", nothing=nothing)
 
 
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int) -> DataFrame:
+    """Make the catalog table ``table`` with one sorted file for each bucket of ``key``; returns it.
+
+    Two tables with as many buckets join on their keys without a shuffle. A key
+    with very many rows makes its bucket large, so choose many buckets.
+    """
+    (df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key).saveAsTable(table))
+    return df.sparkSession.table(table)
+
+
 def _sql_text(value: str) -> str:
     """A text as an SQL literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
