@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from drawmart.schemas import BJ_TICKETS
+from drawmart.schemas import BJ_TICKETS, TABLES
 
 EMPTY = "null"
 
@@ -27,3 +27,9 @@ def bj_row(**values) -> dict:
 def bj_frame(spark, rows):
     names = [f.name for f in BJ_TICKETS.fields]
     return spark.createDataFrame([tuple(r[n] for n in names) for r in rows], BJ_TICKETS)
+
+
+def vendor_frame(spark, name, rows):
+    """Rows of a vendor feed; columns not given are NULL."""
+    schema = TABLES[name]
+    return spark.createDataFrame([tuple(r.get(f) for f in schema.names) for r in rows], schema)

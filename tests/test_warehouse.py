@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from drawmart.plans import warehouse_jobs
-from drawmart.schemas import TABLES
-from rows import bj_frame, bj_row
+from rows import bj_frame, bj_row, vendor_frame
 
 A, B = "2026-05-01", "2026-05-02"
 COLUMNS = ("feed", "etl_date", "cwl_id", *warehouse_jobs.MEASURES)
 
 
-def vendor_frame(spark, name, rows):
-    schema = TABLES[name]
-    return spark.createDataFrame([tuple(r.get(f) for f in schema.names) for r in rows], schema)
-
-
 def fj_row(**values):
     return dict(serial="s", agent_id="35000001", sell_issue="2026100", valid_issue="2026100", serial_number="1",
                 sale_time="2026-04-30 10:00:00", cancel_flag="0", bet_number="2000$3$1 2 3", bet_type="1", print_flag="1",
