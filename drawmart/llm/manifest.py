@@ -23,7 +23,6 @@ from drawmart.llm.corpus import read_corpus, stored
 from drawmart.operators.joins import bounded_broadcast
 
 CHILDREN = 16
-STATE_BYTES = 32
 
 
 def _roots_of_primes(power: float, n: int) -> np.ndarray:
