@@ -10,7 +10,11 @@ suffixes at two of three positions are named by their first three letters, the
 names are sorted by the same method, and the remaining suffixes are merged in.
 Neighbours in that order that agree in 100 bytes are repeats of the earliest.
 A gram with more different pieces than one sort can hold, such as a line found in
-many texts, is taken apart instead: its windows are dealt out by their hashes.
+many texts, is taken apart instead: its windows are dealt out by 128 bits of hash.
+
+Every task settles the copies among its own pieces and windows before they are
+dealt out, so a passage that many texts share sends a few rows from each task to
+where its copies meet, however many there are.
 """
 
 from __future__ import annotations
@@ -31,9 +35,15 @@ LENGTH = 100
 GRAM = 32
 SORTED_BYTES = 1 << 21
 
-_PIECES = "gram long, content long, id long, print long, start int, size int"
+# How a piece is dealt out: with its gram, with its own copies (its gram is known to have other pieces), or
+# anywhere (it is known to be a copy).
+BY_GRAM, BY_CONTENT, SETTLED = range(3)
+# What a contested row is: a whole piece, one window, or a span known to start earlier elsewhere.
+PIECE, WINDOW, SPAN = range(3)
+
+_PIECES = "way byte, gram long, content long, id long, print long, start int, size int"
 _SHARED = "gram long, id long, print long, start int, size int, copy boolean"
-_CONTESTED = "apart boolean, part long, id long, print long, start int, piece binary"
+_CONTESTED = "kind byte, part long, check long, id long, print long, start int, size int, piece binary"
 _SPANS = "id long, print long, start int, end int"
 
 
@@ -111,17 +121,38 @@ def cut_pieces(reader: WordReader, data: np.ndarray, offsets: np.ndarray):
     return least[start], content, text[start], start - offsets[text[start]], end - start
 
 
+def _places(ids: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    """Numbers in the order of the pairs (id, print), leaving room for a start below them."""
+    return np.unique(np.rec.fromarrays([ids, prints]), return_inverse=True)[1].astype(np.int64) << 32
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces of the texts and the way each is dealt out.
+
+    Copies of an earlier piece of the same slice are settled. Of a gram's other
+    pieces two go to where the gram meets, which shows that it has several.
+    """
     reader = WordReader()
     for batch in batches:
         ids, prints, done = batch["id"].to_numpy(), batch["print"].to_numpy(), 0
+        order_of_texts = _places(ids, prints)
         for data, offsets in slices(batch["text"]):
             gram, content, text, start, size = cut_pieces(reader, data, offsets)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (gram.view(np.int64), content.view(np.int64), ids[done + text], prints[done + text],
-                                       start.astype(np.int32), size.astype(np.int32))],
-                ["gram", "content", "id", "print", "start", "size"])
+            text = text + done
             done += len(offsets) - 1
+            place = order_of_texts[text] + start
+            order = np.lexsort((place, content, gram))
+            gram, content, text, start, size, place = (x[order] for x in (gram, content, text, start, size, place))
+            new_gram = np.r_[True, gram[1:] != gram[:-1]][:len(gram)]
+            first = new_gram | np.r_[True, content[1:] != content[:-1]][:len(gram)]
+            group = np.cumsum(first) - 1
+            begin = group[new_gram][np.cumsum(new_gram) - 1]  # the first group of the same gram
+            way = np.where(first, np.where(group - begin < 2, BY_GRAM, BY_CONTENT), SETTLED).astype(np.int8)
+            keep = first | (place != place[first][group])  # but for repeated rows
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x[keep]) for x in (way, gram.view(np.int64), content.view(np.int64), ids[text], prints[text],
+                                             start.astype(np.int32), size.astype(np.int32))],
+                ["way", "gram", "content", "id", "print", "start", "size"])
 
 
 def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,28 +160,32 @@ def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Only the last first piece is kept between batches, however many copies it has.
     """
-    names = ["gram", "content", "id", "print", "start", "size"]
+    names = ["way", "gram", "content", "id", "print", "start", "size"]
     held, joined = None, False  # the last first piece, and whether the one before has its gram
 
     def out(rows, copy):
-        return pa.RecordBatch.from_arrays([pa.array(rows[k].astype(np.int32) if k > 3 else rows[k]) for k in (0, 2, 3, 4, 5)]
-                                          + [pa.array(np.full(rows.shape[1], copy))], ["gram", *names[2:], "copy"])
+        return pa.RecordBatch.from_arrays([pa.array(rows[k].astype(np.int32) if k > 4 else rows[k]) for k in (1, 3, 4, 5, 6)]
+                                          + [pa.array(np.full(rows.shape[1], copy))], ["gram", *names[3:], "copy"])
 
     for batch in batches:
         rows = np.array([batch[c].to_numpy() for c in names], np.int64)
+        settled = rows[0] == SETTLED
+        if settled.any():
+            yield out(rows[:, settled], True)
+            rows = rows[:, ~settled]
         if not rows.shape[1]:
             continue
         if held is not None:
             rows = np.c_[held, rows]
-        first = np.r_[True, (rows[:2, 1:] != rows[:2, :-1]).any(0)]
+        first = np.r_[True, (rows[:3, 1:] != rows[:3, :-1]).any(0)]
         own = rows[:, np.flatnonzero(first)[np.cumsum(first) - 1]]
-        yield out(rows[:, ~first & (rows[2:5] != own[2:5]).any(0)], True)
+        yield out(rows[:, ~first & (rows[3:6] != own[3:6]).any(0)], True)
         firsts = rows[:, first]
-        same = firsts[0, 1:] == firsts[0, :-1]
-        several = np.r_[joined, same][:-1] | same
+        same = (firsts[:2, 1:] == firsts[:2, :-1]).all(0)
+        several = np.r_[joined, same][:-1] | same | (firsts[0, :-1] == BY_CONTENT)
         yield out(firsts[:, :-1][:, several], False)
         held, joined = firsts[:, -1:], bool(same[-1]) if len(same) else joined
-    if held is not None and joined:
+    if held is not None and (joined or held[0, 0] == BY_CONTENT):
         yield out(held, False)
 
 
@@ -181,27 +216,6 @@ def repeated_spans(pieces: list[bytes], at: np.ndarray) -> tuple[np.ndarray, np.
     return piece[start], window[start] - begin[piece[start]], window[end] - begin[piece[end]] + LENGTH
 
 
-def _part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces by their gram; those of a crowded gram as single windows by their hash."""
-    reader, names = WordReader(), ["apart", "part", "id", "print", "start", "piece"]
-    for batch in batches:
-        crowded = batch["crowded"]
-        whole = batch.filter(pc.invert(crowded))
-        yield pa.RecordBatch.from_arrays([whole[c] for c in ("crowded", "gram", *names[2:])], names)
-        batch = batch.filter(crowded)
-        for first in range(0, batch.num_rows, 1000):
-            rows = batch.slice(first, 1000)
-            pieces = rows["piece"].to_pylist()
-            size = np.array([len(p) for p in pieces], np.int64)
-            piece = np.repeat(np.arange(len(pieces)), size - LENGTH + 1)
-            window = np.arange(len(piece)) + piece * (LENGTH - 1)
-            hashes = window_hashes(reader, np.frombuffer(b"".join(pieces), np.uint8), window)
-            start = rows["start"].to_numpy()[piece] + window - (np.cumsum(size) - size)[piece]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.ones(len(piece), bool)), pa.array(hashes.view(np.int64)), rows["id"].take(pa.array(piece)),
-                 rows["print"].take(pa.array(piece)), pa.array(start.astype(np.int32)), pa.nulls(len(piece), pa.binary())], names)
-
-
 def window_hashes(reader: WordReader, data: np.ndarray, window: np.ndarray) -> np.ndarray:
     """Hashes of the strings of ``LENGTH`` bytes that start at the places ``window``."""
     if len(data) >= len(reader.powers):
@@ -211,9 +225,54 @@ def window_hashes(reader: WordReader, data: np.ndarray, window: np.ndarray) -> n
     return mixed((sums[window + LENGTH] - sums[window]) * reader.inverses[window])
 
 
+def _part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces by their gram; those of a crowded gram as single windows by their hashes.
+
+    Windows that start earlier in the same slice are settled: stretches of them
+    leave as spans.
+    """
+    readers = WordReader(), WordReader(fold=np.arange(256)[::-1])
+
+    def contested(kind, part, check, ids, prints, start, size, piece=None):
+        n = len(part)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(n, kind, np.int8)), pa.array(part), pa.array(check), pa.array(ids), pa.array(prints),
+             pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)), piece or pa.nulls(n, pa.binary())],
+            ["kind", "part", "check", "id", "print", "start", "size", "piece"])
+
+    for batch in batches:
+        whole = batch.filter(pc.invert(batch["crowded"]))
+        gram, ids, prints, start = (whole[c].to_numpy() for c in ("gram", "id", "print", "start"))
+        none = np.zeros(len(gram), np.int64)
+        yield contested(PIECE, gram, none, ids, prints, start, none, whole["piece"].cast(pa.binary()))
+        batch = batch.filter(batch["crowded"])
+        for begin in range(0, batch.num_rows, 1000):
+            rows = batch.slice(begin, 1000)
+            ids, prints, start = (rows[c].to_numpy() for c in ("id", "print", "start"))
+            pieces = rows["piece"].to_pylist()
+            size = np.array([len(p) for p in pieces], np.int64)
+            piece = np.repeat(np.arange(len(pieces)), size - LENGTH + 1)
+            window = np.arange(len(piece)) + piece * (LENGTH - 1)
+            data = np.frombuffer(b"".join(pieces), np.uint8)
+            part, check = (window_hashes(r, data, window).view(np.int64) for r in readers)
+            start = start[piece] + window - (np.cumsum(size) - size)[piece]
+            place = _places(ids, prints)[piece] + start
+            order = np.lexsort((place, check, part))
+            first = np.r_[True, (part[order[1:]] != part[order[:-1]]) | (check[order[1:]] != check[order[:-1]])]
+            later = np.empty(len(order), bool)
+            later[order] = place[order] != place[order[first]][np.cumsum(first) - 1]
+            new = order[first]
+            yield contested(WINDOW, part[new], check[new], ids[piece[new]], prints[piece[new]], start[new],
+                            np.full(len(new), LENGTH))
+            edge = np.r_[True, piece[1:] != piece[:-1]]
+            a = np.flatnonzero(later & (edge | ~np.r_[False, later[:-1]]))
+            b = np.flatnonzero(later & (np.r_[edge[1:], True] | ~np.r_[later[1:], False]))
+            yield contested(SPAN, part[a], check[a], ids[piece[a]], prints[piece[a]], start[a], start[b] - start[a] + LENGTH)
+
+
 def _later(rows: np.ndarray) -> np.ndarray:
-    """Of windows in order (part, id, print, start), those whose string starts earlier elsewhere."""
-    first = np.r_[True, rows[0, 1:] != rows[0, :-1]]
+    """Of windows in order (part, check, id, print, start), those whose string starts earlier elsewhere."""
+    first = np.r_[True, (rows[:2, 1:] != rows[:2, :-1]).any(0)]
     own = rows[:, np.flatnonzero(first)[np.cumsum(first) - 1]]
     return (rows != own).any(0)
 
@@ -225,20 +284,23 @@ def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def found(rows: pa.Table) -> pa.RecordBatch:
         ids, prints, start = (rows[c].to_numpy() for c in ("id", "print", "start"))
-        keys = np.rec.fromarrays([ids, prints])
-        at = (np.unique(keys, return_inverse=True)[1].astype(np.int64) << 32) + start
-        piece, a, b = repeated_spans(rows["piece"].to_pylist(), at)
+        piece, a, b = repeated_spans(rows["piece"].to_pylist(), _places(ids, prints) + start)
         return spans(ids[piece], prints[piece], start[piece] + a, start[piece] + b)
 
-    held, earliest = None, np.empty((4, 0), np.int64)  # of the last window's string
-    for batch in batches:
-        single = batch.filter(batch["apart"])
-        if single.num_rows:  # these come last, and stream through
-            rows = np.c_[earliest, np.array([single[c].to_numpy() for c in ("part", "id", "print", "start")], np.int64)]
+    held, earliest = None, np.empty((5, 0), np.int64)  # of the last window's string
+    for batch in batches:  # whole pieces come first; the others stream through
+        kind = batch["kind"].to_numpy()
+        known = batch.filter(pa.array(kind == SPAN))
+        if known.num_rows:
+            ids, prints, start, size = (known[c].to_numpy() for c in ("id", "print", "start", "size"))
+            yield spans(ids, prints, start, start + size)
+        single = batch.filter(pa.array(kind == WINDOW))
+        if single.num_rows:
+            rows = np.c_[earliest, np.array([single[c].to_numpy() for c in ("part", "check", "id", "print", "start")], np.int64)]
             later = _later(rows)
-            earliest = rows[:, np.flatnonzero((rows[0] == rows[0, -1]))[:1]]
-            yield spans(*rows[1:, later], rows[3, later] + LENGTH)
-        batch = batch.filter(pc.invert(batch["apart"]))
+            earliest = rows[:, np.flatnonzero((rows[:2] == rows[:2, -1:]).all(0))[:1]]
+            yield spans(*rows[2:, later], rows[4, later] + LENGTH)
+        batch = batch.filter(pa.array(kind == PIECE))
         if not batch.num_rows:
             continue
         table = pa.Table.from_batches([batch])
@@ -284,19 +346,21 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.select("doc_id", "id", F.xxhash64("text", F.col("doc_id").isNull()).alias("print"), "text")
     pieces = texts.select(*at, "text").mapInArrow(_cut, _PIECES)
-    shared = stored(pieces.repartition("gram").sortWithinPartitions("gram", "content", *at, "start")
+    meeting = F.when(F.col("way") == BY_GRAM, F.col("gram")).when(F.col("way") == BY_CONTENT, F.col("content"))
+    shared = stored(pieces.repartition(F.coalesce(meeting, F.xxhash64(*at, "start")))
+                    .sortWithinPartitions("way", "gram", "content", *at, "start")
                     .mapInArrow(_share, _SHARED), "shared-pieces")
     placed = texts.repartition(*at)
     different = shared.where("NOT copy")
-    # At most one gram for each SORTED_BYTES of pieces, so the list is short.
     crowded = (different.groupBy("gram").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > SORTED_BYTES)
                .select("gram", F.lit(True).alias("crowded")))
-    different = different.join(F.broadcast(crowded), "gram", "left")
+    different = different.join(crowded, "gram", "left")
     contested = (placed.join(different, at)
                  .select("gram", F.coalesce("crowded", F.lit(False)).alias("crowded"), *at, "start",
                          F.expr("substring(cast(text AS binary), start + 1, size)").alias("piece"))
                  .mapInArrow(_part, _CONTESTED))
-    found = (contested.repartition("part").sortWithinPartitions("apart", "part", *at, "start").mapInArrow(_sort, _SPANS))
+    found = (contested.repartition("part", "check").sortWithinPartitions("kind", "part", "check", *at, "start")
+             .mapInArrow(_sort, _SPANS))
     copies = shared.where("copy").select(*at, "start", (F.col("start") + F.col("size")).alias("end"))
     spans = (found.union(copies).groupBy(*at)
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))  # those of one document
