@@ -4,6 +4,9 @@ Every language has a codeword of bits. For each bit a binary classifier over
 letter trigrams tells the languages that have it from those that don't; the
 language whose codeword fits the classifiers' votes best, weighted by how sure
 each is, wins. A wrong vote or two still leaves the right codeword nearest.
+
+Votes are averages over a text's trigrams, so a long text is no surer than a
+short one, and halves in two languages cancel out at any length.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from drawmart.llm.textarrays import LOWER, slices, summed_over_tasks
 GRAM_BITS = 13
 UNKNOWN = "und"
 AMBIGUOUS_BELOW = 0.6
+SHARPNESS = 5.0  # of the loss: a text in one language has votes near 1, scores above 0.7, and one in two halves below 0.6
 
 # ASCII letters in lower case, all other ASCII characters as one separator.
 _LETTERS = np.array([LOWER[c] if c > 127 or chr(c).isalpha() else 32 for c in range(256)], np.uint32)
@@ -69,13 +73,22 @@ def classifiers(counts: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.array(weights).reshape(len(weights), counts.shape[1]).T
 
 
+def usual_votes(counts: np.ndarray, codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each bit, the middle between the average votes of trigrams on either side, and how far each side is from it."""
+    share = (counts + 0.5) / (counts.sum(1, keepdims=True) + 0.5 * counts.shape[1])
+    votes = (share @ weights).T
+    sides = np.array([(v[bit > 0].mean(), v[bit < 0].mean()) for v, bit in zip(votes, codes.T, strict=True)]).reshape(-1, 2)
+    return sides.mean(1), np.maximum((sides[:, 0] - sides[:, 1]) / 2, 1e-9)
+
+
 def language_model(docs: DataFrame):
     """A column function from a text to its ``lang``, ``score`` and ``ambiguous`` flag.
 
     Learns from all rows of ``docs`` (``doc_id``, ``text``, ``lang``) with a
     language and outside the held-out quarter. A null text, or one without a
     letter, is ``und`` with score 0; so is every text if there was nothing to
-    learn from.
+    learn from. Of languages that fit equally well the first by name wins.
+    Repeated rows count as often as they occur; equal texts get equal results.
     """
     sc = docs.sparkSession.sparkContext
     known = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("text", "lang")
@@ -95,7 +108,9 @@ def language_model(docs: DataFrame):
 
     codes = codewords(len(names))
     counts = summed_over_tasks(known, count, len(names) * size).reshape(len(names), size)
-    weights = sc.broadcast(classifiers(counts, codes))
+    weights = classifiers(counts, codes)
+    middle, reach = usual_votes(counts, codes, weights)
+    weights = sc.broadcast(weights)
     result = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType()),
                            T.StructField("ambiguous", T.BooleanType())])
 
@@ -104,14 +119,15 @@ def language_model(docs: DataFrame):
         votes = []
         for data, offsets in slices(texts):
             grams, begin = _grams(data, offsets)
-            votes += [np.bincount(grams[a:b], minlength=size) @ weights.value
+            votes += [np.bincount(grams[a:b], minlength=size) @ weights.value / max(1, b - a)
                       for a, b in zip(begin[:-1].tolist(), begin[1:].tolist(), strict=True)]
         lettered = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], bool)
         if not names:
             lettered[:] = False
         # The loss of a codeword: how strongly each bit's vote speaks against it.
-        votes = np.array(votes).reshape(len(texts), codes.shape[1])
-        loss = np.logaddexp(0, -votes[:, None, :] * codes[None]).mean(2) if names else np.zeros((len(texts), 1))
+        votes = (np.array(votes).reshape(len(texts), codes.shape[1]) - middle) / reach
+        loss = np.logaddexp(0, -SHARPNESS * votes[:, None, :] * codes[None]).sum(2) / max(1, codes.shape[1])
+        loss = loss if names else np.zeros((len(texts), 1))
         chance = np.exp(loss.min(1, keepdims=True) - loss)
         score = np.where(lettered, chance.max(1) / chance.sum(1), 0.0)
         best = loss.argmin(1)

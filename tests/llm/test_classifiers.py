@@ -34,6 +34,24 @@ def test_long_text_in_three_languages(spark):
     assert mixed.select(languages.language_model(docs)("text").alias("f")).first().f.lang == "bb"
 
 
+def test_texts_in_two_languages_are_ambiguous(spark, tables_root):
+    docs = read_corpus(spark, f"{tables_root}/sf0.01")
+    rows = [r for r in docs.where("lang IS NOT NULL AND length(text) > 200").orderBy("doc_id").collect()]
+    prose = {lang: " ".join(r.text for r in rows if r.lang == lang) for lang in {r.lang for r in rows}}
+    texts = [(f"{k} {a} {b}", True, prose[a][:k // 2] + " " + prose[b][-k // 2:])
+             for k in (100, 1_000, 10_000) for a in prose for b in prose if a < b]
+    texts += [(f"{k} {a}", False, prose[a][:k]) for k in (100, 1_000, 10_000) for a in prose]
+    found = spark.createDataFrame(texts, "name string, two boolean, text string").select(
+        "name", "two", languages.language_model(docs)("text").alias("f")).collect()
+    assert len(found) == 3 * (6 + 4)
+    assert [(r.name, r.f.score) for r in found if r.f.ambiguous != r.two] == []
+
+
+def test_a_single_language(spark):
+    docs = spark.createDataFrame([(i, "la la", "yy") for i in range(9)], "doc_id long, text string, lang string")
+    assert {tuple(r.f) for r in docs.select(languages.language_model(docs)("text").alias("f")).collect()} == {("yy", 1.0, False)}
+
+
 def test_quality_of_held_out_documents(spark, tables_root):
     base = f"{tables_root}/sf0.1"
     labels = {r.doc_id: r.quality for r in read_corpus(spark, base, "labels").collect()}
