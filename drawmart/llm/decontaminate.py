@@ -1,7 +1,8 @@
 """Find documents that hold benchmark items, even with other numbers, names or units.
 
-Texts become templates: a number (1,900 and 2.5 are one each), a name (a word with one capital,
-its first letter, inside a sentence) and a unit after a number each turn into a placeholder of their type.
+Texts become templates: a number (1,900 and 2.5 are one each, and so is twenty one), a name (a word with one
+capital, its first letter, inside a sentence) and a unit after a number each turn into a placeholder of their type.
+Number words and units are known in English, German, French and Spanish.
 Such a word that opens a sentence may be a name or not, so it is read both ways.
 Windows of five template words are joined by hash with those of the benchmark.
 An item counts as found if in one place of the document four fifths of its
@@ -28,11 +29,25 @@ MIN_SHARE = 0.8
 CONSISTENT = 0.8
 BLOCK_WORDS = 2_000_000
 
+# Units of measure, in English, German, French and Spanish.
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ounce ounces pound pounds "
          "ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week "
-         "weeks month months year years percent dollar dollars euro euros cent cents degree degrees").split()
-NUMBERS = ("zero one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty "
-           "sixty seventy eighty ninety hundred thousand million").split()
+         "weeks month months year years percent dollar dollars euro euros cent cents degree degrees "
+         "meter kilometer zentimeter meile meilen gramm kilo kilogramm pfund tonne tonnen sekunde sekunden minuten "
+         "stunde stunden tag tage tagen woche wochen monat monate monaten jahr jahre jahren prozent grad "
+         "mètre mètres kilomètre kilomètres centimètre centimètres gramme grammes kilos kilogramme kilogrammes livre livres "
+         "tonnes seconde secondes heure heures jour jours semaine semaines mois an ans année années degré degrés "
+         "metro metros kilómetro kilómetros centímetro centímetros milla millas gramo gramos kilogramo kilogramos libra "
+         "libras tonelada toneladas litro litros segundo segundos minuto minutos hora horas día días semana semanas mes "
+         "meses año años grado grados").split()
+# Number words of the same languages, but for those that are articles or common words of another of them.
+ONES = ("one two three four five six seven eight nine eins zwei drei vier fünf sechs sieben acht neun "
+        "deux trois quatre cinq sept huit neuf dos tres cuatro cinco seis siete ocho nueve").split()
+TEENS = "zero ten eleven twelve null zehn elf zwölf dix onze douze diez doce".split()
+TENS = ("twenty thirty forty fifty sixty seventy eighty ninety zwanzig dreißig vierzig fünfzig sechzig siebzig achtzig "
+        "neunzig vingt trente quarante cinquante soixante veinte treinta cuarenta cincuenta sesenta setenta ochenta "
+        "noventa").split()
+SCALES = "hundred thousand million hundert tausend mille cien mil".split()
 _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (1, 2, 3))  # template words; real words have hashes
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,6 +55,17 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STOPS = np.zeros(256, bool)
 _STOPS[[ord(c) for c in ".!?:;\n\r|"]] = True
 
+# Whether each character of one or two bytes in UTF-8 is a capital.
+_CAPITAL = np.array([chr(c).isupper() for c in range(0x800)])
+
+
+def _capitals(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the character at each place is a capital, and where the next one begins."""
+    head, then = data[at].astype(np.int64), data[np.minimum(at + 1, len(data) - 1)]
+    two = (head >= 0xC0) & (head < 0xE0)
+    code = np.where(two, ((head & 31) << 6) | (then & 63), np.where(head < 128, head, 0))
+    return _CAPITAL[code], np.minimum(at + 1 + two, len(data) - 1)
+
 
 def _numbers(data: np.ndarray, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """For each word whether it goes on with the number before it, after a single comma or point.
@@ -60,10 +86,22 @@ class Templates:
 
     def __init__(self):
         self.reader = WordReader(fold=LOWER)
-        self.units, self.numbers = (np.sort(self._hashes(w)) for w in (UNITS, NUMBERS))
+        self.units, self.ones, self.teens, self.tens, self.scales = map(self._hashes, (UNITS, ONES, TEENS, TENS, SCALES))
+        self.numbers = np.concatenate([self.ones, self.teens, self.tens, self.scales])
 
     def _hashes(self, words: list[str]) -> np.ndarray:
-        return self.reader.read(np.frombuffer(" ".join(words).encode(), np.uint8), np.array([0, len(" ".join(words))])).hash
+        data = np.frombuffer(" ".join(words).encode(), np.uint8)
+        return self.reader.read(data, np.array([0, len(data)])).hash
+
+    def _spelled(self, data, text, start, end, hash_, number) -> np.ndarray:
+        """For each word whether it goes on with the number before it, as in twenty-one or 3 hundred five."""
+        on = np.zeros(len(text), bool)
+        at = np.flatnonzero(number[1:] & number[:-1]) + 1
+        at = at[(text[at] == text[at - 1]) & (start[at] == end[at - 1] + 1) & np.isin(data[start[at] - 1], (32, 45))]
+        word, before = hash_[at], hash_[at - 1]
+        on[at] = (np.isin(word, self.scales) | (np.isin(before, self.scales) & np.isin(word, self.numbers))
+                  | (np.isin(before, self.tens) & np.isin(word, self.ones)))
+        return on
 
     def read(self, data: np.ndarray, offsets: np.ndarray):
         """Number of the text, template word, own hash and whether it may be a name too, of every word.
@@ -75,23 +113,24 @@ class Templates:
         real = (head > 127) | ((LOWER[head] >= 97) & (LOWER[head] <= 122)) | ((head >= 48) & (head <= 57))
         text, start, end, hash_ = words.text[real], words.start[real], words.end[real], words.hash[real]
         last = start  # of the parts of a number
-        on = _numbers(data, text, start, end)
+        number = ((data[start] >= 48) & (data[start] <= 57)) | np.isin(hash_, self.numbers)
+        on = _numbers(data, text, start, end) | self._spelled(data, text, start, end, hash_, number)
         if on.any():
             begin = np.flatnonzero(~on)
             nth = np.arange(len(on)) - np.repeat(begin, np.diff(np.r_[begin, len(on)]))
             powers = np.cumprod(np.r_[np.uint64(1), np.full(nth.max(), _STEP)])
             hash_ = np.add.reduceat(hash_ * powers[nth], begin)
-            text, start, last = text[begin], start[begin], start[np.r_[begin[1:], len(on)] - 1]
-        head = data[start]
+            text, number, start, last = text[begin], number[begin], start[begin], start[np.r_[begin[1:], len(on)] - 1]
         stops = np.cumsum(_STOPS[data])
         first = np.ones(len(text), bool)
         first[1:] = (text[1:] != text[:-1]) | (stops[start[1:]] != stops[last[:-1]])
-        number = ((head >= 48) & (head <= 57)) | np.isin(hash_, self.numbers)
         unit = np.isin(hash_, self.units)
         unit[1:] &= number[:-1]
         unit[:1] = False
-        second = data[np.minimum(start + 1, len(data) - 1)]
-        name = (head >= 65) & (head <= 90) & ((second >= 97) & (second <= 122) | (second > 127)) & ~number & ~unit
+        capital, then = _capitals(data, start)
+        second = data[then]
+        small = ((second >= 97) & (second <= 122) | (second > 127)) & ~_capitals(data, then)[0]
+        name = capital & small & ~number & ~unit
         template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name & ~first, _NAME, hash_)))
         return text, template, hash_, name & first
 

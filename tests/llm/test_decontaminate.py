@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 
+import numpy as np
 import pyarrow as pa
 
 from drawmart.llm import decontaminate
@@ -75,6 +77,64 @@ def test_numbers_with_separators():
     assert changes(item.replace("900", "1,2,3"), item.replace("900", "4, 5, 6")) == [True]
 
 
+def test_accented_names():
+    item = "On Monday Élodie gives Óscar two of her apples, and then Óscar gives Élodie some pears"
+    assert changes(item, item.replace("Élodie", "Łucja").replace("Óscar", "Peter")) == [True]
+    assert changes(item, item.replace("gives Óscar", "gives ÓSCAR").replace("Élodie some", "élodie some")) == []
+
+
+def test_number_words_in_a_row():
+    item = "He is twenty one years old and sells thirty-five red hats for two hundred dollars each"
+    other = "He is 35 years old and sells 12 red hats for 90 dollars each"
+    assert changes(item, other) == changes(other, item) == [True]
+
+
+def test_units_of_four_languages():
+    for item, other in [
+            ("der Zug fährt 120 Kilometer weit und braucht dafür 2 Stunden", "der Zug fährt 90 Meilen weit und braucht dafür 50 Minuten"),
+            ("le train parcourt 120 kilomètres et il met deux heures", "le train parcourt 90 milles et il met 50 minutes"),
+            ("el tren recorre 120 kilómetros y tarda dos horas", "el tren recorre 90 millas y tarda 50 minutos")]:
+        assert changes(item, item) == [False]
+        assert changes(item, other.replace("milles", "mètres")) == [True]
+
+
+def plain_template(text):
+    """N for a number, U for a unit, A for a name, a for a word that may be one, and . for others."""
+    ones, tens, scales = set(decontaminate.ONES), set(decontaminate.TENS), set(decontaminate.SCALES)
+    numbers = ones | tens | scales | set(decontaminate.TEENS)
+    out, before, end, opens = [], None, 0, True
+    for m in re.finditer(r"\w+", text):
+        word, gap = m[0].lower(), text[end:m.start()]
+        opens |= any(c in ".!?" for c in gap)
+        number = word in numbers or word[0].isdigit()
+        if before and number and gap in (" ", "-") and (word in scales or before in scales and word in numbers
+                                                        or before in tens and word in ones):
+            pass
+        elif number:
+            out.append("N")
+        elif before and word in decontaminate.UNITS:
+            out.append("U")
+        elif m[0][0].isupper() and m[0][1:2].islower():
+            out.append("a" if opens else "A")
+        else:
+            out.append(".")
+        before, end, opens = word if number else None, m.end(), False
+    return "".join(out)
+
+
+def test_templates_of_random_texts():
+    rng = random.Random(6)
+    words = ("the of Anna Élodie Žofia ÉCOLE été Ça I Ärzte ß 7 12 350 one five fünf twenty vingt hundred mil zehn km Stunden "
+             "años heures day").split()
+    read = decontaminate.Templates().read
+    for _ in range(400):
+        text = "".join(rng.choice(words) + rng.choice([" ", " ", " ", "-", ", ", ". ", "? "]) for _ in range(rng.randint(1, 25)))
+        (data, offsets), = slices(pa.array([text]))
+        _, template, _, either = read(data, offsets)
+        kinds = np.where(either, "a", np.where(template > 3, ".", np.array([*".NAU"])[np.minimum(template, 3).astype(int)]))
+        assert "".join(kinds) == plain_template(text), text
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
