@@ -22,6 +22,16 @@ def test_exact_repeats_count_once_and_draws_fan_out(spark):
                    ("20000000000000000002", "2026117", 2, 2)]
 
 
+def test_repeats_are_looked_for_after_the_shuffle_only(spark):
+    rows = [bj_row(), bj_row(), bj_row(iscancel=None), bj_row(iscancel=None), bj_row(qp=1)]
+    distinct = K.dedupe_raw(bj_frame(spark, rows))
+    plan = distinct._jdf.queryExecution().sparkPlan().toString()
+    prepared = distinct._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in prepared[prepared.rindex("Exchange"):]
+    assert prepared.count("Exchange") == plan.count("Exchange") == 1
+    assert distinct.count() == 3
+
+
 def test_other_games_keep_the_whole_stake_on_one_row(spark):
     keno = bj_row(traprod="22", draws=4, traamt=20.0, brd1_1="5", brd1_2="2",
                   brd1_4="01 02 03 04 05 06")
