@@ -11,6 +11,10 @@ from drawmart.sources import sinks
 from drawmart.sources.tables import read_table
 
 
+# The tickets of a pack differ in their number only, so they are far smaller in a shuffle than in memory.
+PACK_TASK_MB = 8
+
+
 def enriched_packs(spark: SparkSession, base: str) -> DataFrame:
     return I.enrich_packs(read_table(spark, base, "pack_sales"), read_table(spark, base, "instant_catalog"),
                           read_table(spark, base, "instant_names"), read_table(spark, base, "pack_sizes"))
@@ -37,7 +41,8 @@ def instant_packs_to_d2(spark: SparkSession, base: str, dt: str | None = None) -
 
 def instant_days_to_d2_job(packs_d2: DataFrame, target: str, days: DataFrame) -> None:
     """Replace the delivery days ``dt`` listed in ``days``; one without packs keeps no rows."""
-    sinks.overwrite_days(packs_d2.withColumn("dt", F.substring("jkp_date", 1, 10)), target, "dt", days)
+    rows = packs_d2.withColumn("dt", F.substring("jkp_date", 1, 10))
+    sinks.overwrite_days(rows, target, "dt", days, task_mb=PACK_TASK_MB)
 
 
 def instant_d2_by_day(spark: SparkSession, base: str) -> DataFrame:

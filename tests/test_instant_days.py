@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from drawmart.plans import instant_jobs
+from drawmart.sources import sinks
 
 
 def test_a_day_run_again_without_packs_keeps_no_rows(spark, scratch):
@@ -20,3 +21,17 @@ def test_a_day_run_again_without_packs_keeps_no_rows(spark, scratch):
     assert load(packs, days) == everything
     assert load(packs, days) == everything
     assert load(packs.where("false"), days.where("dt = '2026-01-01'")) == everything[1:]
+
+
+def test_tasks_that_write_tickets_stay_small(spark, scratch, monkeypatch):
+    sizes, write = [], sinks.overwrite_dynamic_partitions
+
+    def noted(df, *args, **options):
+        sizes.append(spark.conf.get(sinks.TASK_SIZE))
+        write(df, *args, **options)
+
+    monkeypatch.setattr(sinks, "overwrite_dynamic_partitions", noted)
+    before = spark.conf.get(sinks.TASK_SIZE)
+    packs = spark.createDataFrame([("a", "2026-01-01 08:00:00")], "jkp_code string, jkp_date string")
+    instant_jobs.instant_days_to_d2_job(packs, f"{scratch}/d2", packs.selectExpr("'2026-01-01' AS dt"))
+    assert sizes == ["8m"] and spark.conf.get(sinks.TASK_SIZE) == before
