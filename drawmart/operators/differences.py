@@ -56,7 +56,8 @@ def changed_rows(before: DataFrame, after: DataFrame, by: str, digests=None) ->
     Both versions have the same columns and are partitioned by ``by``, a text. Two
     rows are equal if all columns are: NULL equals NULL, and maps with the same
     entries are equal. An altered row thus comes twice, with its old and its new
-    content; maps come as sorted entries. ``digests`` may hold the
+    content; maps come as sorted entries. Equality is that of two 64-bit hashes
+    of the row. ``digests`` may hold the
     :func:`row_digests` of both versions if they were stored before.
     """
     spark = before.sparkSession
@@ -65,17 +66,23 @@ def changed_rows(before: DataFrame, after: DataFrame, by: str, digests=None) ->
     here = F.col(by).isin(*[n for n in names if n is not None])
     here = here | F.col(by).isNull() if None in names else here
     parts = _unequal(old.where(here), new.where(here), [by, "_part"])
-    parts = parts.select(F.col(by).alias("_by"), F.col("_part").alias("_p"))
+    # At most PARTS short rows for each partition of the table.
+    parts = F.broadcast(parts.select(F.col(by).alias("_by"), F.col("_part").alias("_p")))
+    keys = (by, "_one", "_two")
 
     def suspects(df: DataFrame, side: str) -> DataFrame:
         rows = comparable(df.where(here))
+        hashes = [F.xxhash64(F.lit(seed), *rows.columns).alias(k) for seed, k in enumerate(keys[1:], 1)]
         counts = [F.lit(int(side == s)).alias(s) for s in ("copies_before", "copies_after")]
-        return (rows.select("*", _part(rows)).join(parts, F.col(by).eqNullSafe(F.col("_by")) & (F.col("_part") == F.col("_p")),
-                                                   "left_semi").drop("_part").select("*", *counts))
+        return (rows.select("*", _part(rows), *hashes)
+                .join(parts, F.col(by).eqNullSafe(F.col("_by")) & (F.col("_part") == F.col("_p")), "left_semi")
+                .drop("_part").select("*", *counts))
 
     if not names:
-        return suspects(spark.createDataFrame([], before.schema), "copies_before").limit(0)
+        return suspects(spark.createDataFrame([], before.schema), "copies_before").limit(0).drop(*keys[1:])
     both = suspects(before, "copies_before").unionByName(suspects(after, "copies_after"))
-    return (both.groupBy(*before.columns)
-            .agg(*[F.sum(c).cast("long").alias(c) for c in ("copies_before", "copies_after")])
-            .where("copies_before != copies_after"))
+    # Rows are matched by 128 bits of hash, so columns that the caller does not select are not shuffled.
+    return (both.repartition(*keys).groupBy(*keys)
+            .agg(*[F.first(c).alias(c) for c in before.columns if c != by],
+                 *[F.sum(c).cast("long").alias(c) for c in ("copies_before", "copies_after")])
+            .where("copies_before != copies_after").select(*before.columns, "copies_before", "copies_after"))

@@ -53,3 +53,11 @@ def test_stored_digests_name_the_partitions_to_read(spark, scratch):
     rows = differences.changed_rows(before, after, "dt", digests)
     assert [(r.serial, r.copies_before, r.copies_after) for r in rows.collect()] == [("7", 1, 0)]
     assert "2026-05-02" in rows._jdf.queryExecution().toString() and "2026-05-03" not in rows._jdf.queryExecution().toString()
+
+
+def test_only_selected_columns_are_shuffled(spark):
+    rows = differences.changed_rows(frame(spark, ROWS), frame(spark, ROWS[1:]), "dt").select("serial", "copies_after")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    matched = next(line for line in plan.splitlines() if "Aggregate [" in line)
+    assert "serial" in matched and "cost" not in matched and "lines" not in matched
+    assert [tuple(r) for r in rows.collect()] == [("0", 0)]
