@@ -156,20 +156,18 @@ def beijing_d2_stream(stream: DataFrame, target: str, quarantine: str, checkpoin
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates([FINGERPRINT]).persist(StorageLevel.MEMORY_AND_DISK)
+        # Rows with one key are equal, so whole rows can be compared, which needs no sort.
+        rows = batch.repartition(FINGERPRINT).distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             days = [r[0] for r in rows.select("etl_date").distinct().collect()]  # those of one batch
             unseen = rows
             for path, day, schema in tables:
                 unseen = unseen.join(_stored_keys(spark, path, schema, day, days), FINGERPRINT, "left_anti")
             # Few files for each day. No shuffle from here to the files: it could part a ticket's draws.
-            new = K.beijing_priced(unseen.hint("rebalance", "etl_date"), hash_columns=raw_columns,
-                                   dedupe=False).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                for (path, day, _), out in zip(tables, (_d2_with_key(new), K.beijing_rejects(new))):
-                    out.write.mode("append").partitionBy(day).parquet(path)
-            finally:
-                new.unpersist()
+            # Not kept between the two writes: finding the few rejected tickets prices next to no board.
+            new = K.beijing_priced(unseen.hint("rebalance", "etl_date"), hash_columns=raw_columns, dedupe=False)
+            for (path, day, _), out in zip(tables, (_d2_with_key(new), K.beijing_rejects(new))):
+                out.write.mode("append").partitionBy(day).parquet(path)
         finally:
             rows.unpersist()
 

@@ -117,3 +117,17 @@ def test_stream_goes_on_after_compaction_and_replay(spark, scratch):
         run(checkpoint)
         assert held() == sorted([*wanted, ("later", "2026115", days[0])])
     assert spark.read.parquet(rejects).count() == 1
+
+
+def test_repeats_within_a_batch_are_found_without_a_sort(spark, scratch, monkeypatch):
+    plans, price = [], K.beijing_priced
+
+    def priced(raw, **options):
+        plans.append(raw._jdf.queryExecution().executedPlan().toString())
+        return price(raw, **options)
+
+    monkeypatch.setattr(K, "beijing_priced", priced)
+    _land(spark, [bj_row(), bj_row(), bj_row(trasn="2")], f"{scratch}/in")
+    S.beijing_d2_stream(S.read_feed_stream(spark, f"{scratch}/in", BJ_TICKETS), f"{scratch}/d2", f"{scratch}/bad", f"{scratch}/ck")
+    assert spark.read.parquet(f"{scratch}/d2").count() == 2
+    assert "HashAggregate" in plans[-1] and "SortAggregate" not in plans[-1]
