@@ -18,6 +18,8 @@ which keeps it on local disk and snapshots it to the checkpoint.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,9 +162,8 @@ def beijing_d2_stream(stream: DataFrame, target: str, quarantine: str, checkpoin
         rows = batch.repartition(FINGERPRINT).distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             days = [r[0] for r in rows.select("etl_date").distinct().collect()]  # those of one batch
-            unseen = rows
-            for path, day, schema in tables:
-                unseen = unseen.join(_stored_keys(spark, path, schema, day, days), FINGERPRINT, "left_anti")
+            stored = reduce(DataFrame.union, [_stored_keys(spark, path, schema, day, days) for path, day, schema in tables])
+            unseen = without_stored(rows, stored)
             # Few files for each day. No shuffle from here to the files: it could part a ticket's draws.
             # Not kept between the two writes: finding the few rejected tickets prices next to no board.
             new = K.beijing_priced(unseen.hint("rebalance", "etl_date"), hash_columns=raw_columns, dedupe=False)
@@ -180,13 +181,18 @@ def _d2_with_key(priced: DataFrame) -> DataFrame:
     return K.beijing_d2(priced, keep=(FINGERPRINT,))
 
 
+def without_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows whose key is not among the stored ones; the short keys are hashed, so the wide rows need no sort."""
+    return rows.join(stored.hint("shuffle_hash"), FINGERPRINT, "left_anti")
+
+
 def _stored_keys(spark: SparkSession, path: str, schema: T.StructType, day: str, days: list) -> DataFrame:
     """Keys of the raw rows that a table holds for some load days (None for rows without one)."""
     if not has_files(spark, path):
         return spark.createDataFrame([], f"{FINGERPRINT} string")
     here = F.col(day).isin(*[d for d in days if d is not None])
     return (spark.read.schema(schema).parquet(path).where(here | F.col(day).isNull() if None in days else here)
-            .select(FINGERPRINT).distinct())
+            .select(FINGERPRINT))
 
 
 def compact_days(spark: SparkSession, target: str, files: int, days=None) -> list[str]:

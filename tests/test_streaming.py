@@ -131,3 +131,16 @@ def test_repeats_within_a_batch_are_found_without_a_sort(spark, scratch, monkeyp
     S.beijing_d2_stream(S.read_feed_stream(spark, f"{scratch}/in", BJ_TICKETS), f"{scratch}/d2", f"{scratch}/bad", f"{scratch}/ck")
     assert spark.read.parquet(f"{scratch}/d2").count() == 2
     assert "HashAggregate" in plans[-1] and "SortAggregate" not in plans[-1]
+
+
+def test_rows_are_not_sorted_to_find_stored_keys(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], f"{S.FINGERPRINT} string, n int")
+    stored = spark.createDataFrame([("a",), ("a",), ("c",)], f"{S.FINGERPRINT} string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        unseen = S.without_stored(rows, stored)
+        assert "Sort" not in unseen._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.n for r in unseen.collect()) == [2, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
