@@ -61,11 +61,13 @@ def load_days_job(feed: str, raw: DataFrame, warehouse: str, days=None) -> DataF
     else:
         loaded = spark.createDataFrame([(d,) for d in days], "etl_date string")
         raw = raw.where(F.col("etl_date").isin(*days))
-    # Priced once, in the shared folder, as three tables come of it.
-    step = run_dir(spark, f"priced_{feed}")
     priced = _priced(feed, raw)
-    priced.write.parquet(step)
-    priced = spark.read.schema(priced.schema).parquet(step)
+    if feed == "bj":
+        # Repeats are dropped once, so the rows are kept in the shared folder. The vendor feeds keep
+        # theirs: D2 is written as it is priced, and finding the rejected tickets prices next to no board.
+        step = run_dir(spark, f"priced_{feed}")
+        priced.write.parquet(step)
+        priced = spark.read.schema(priced.schema).parquet(step)
     tables = {}
     tables["d2"], tables["rejects"] = _conformed(feed, priced)
 
@@ -82,15 +84,16 @@ def load_days_job(feed: str, raw: DataFrame, warehouse: str, days=None) -> DataF
 def _account(feed: str, raw: DataFrame, priced: DataFrame, d2: DataFrame, rejects: DataFrame,
              fact: DataFrame) -> DataFrame:
     rows, game = F.count(F.lit(1)), F.col("cwl_id")
-    counted = d2.where(F.col("status").isin(*(K.VALID_TERMINAL if feed == "bj" else K.VALID_PROVINCIAL)))
-    parts = [_counts(raw, K.game_of_product(F.col("traprod")) if feed == "bj" else game, raw_rows=rows),
-             _counts(rejects, game, rejected=rows), _counts(d2, game, d2_rows=rows),
-             _counts(counted, game, d2_sales=F.sum("total_cost")),
+    counted = F.col("status").isin(*(K.VALID_TERMINAL if feed == "bj" else K.VALID_PROVINCIAL))
+    parts = [_counts(rejects, game, rejected=rows),
+             _counts(d2, game, d2_rows=rows, d2_sales=F.sum(F.when(counted, F.col("total_cost")))),
              _counts(fact, game, fact_lines=rows, tickets=F.sum("cs_ticket_mark"), fact_sales=F.sum("cs_ticket_price"))]
     if feed == "bj":
         idle = (game == R.THREE_D) & (F.coalesce(F.col("draws"), F.lit(0)) <= 0) & F.col("reject_reason").isNull()
         parts.append(_counts(priced, game, repeats=-rows, no_draw=F.count_if(idle)))
-        parts.append(_counts(raw, K.game_of_product(F.col("traprod")), repeats=rows))
+        parts.append(_counts(raw, K.game_of_product(F.col("traprod")), raw_rows=rows, repeats=rows))
+    else:
+        parts.append(_counts(raw, game, raw_rows=rows))
     whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     for name in set(MEASURES) - set(whole.columns):
         whole = whole.withColumn(name, F.lit(0))

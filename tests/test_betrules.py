@@ -65,3 +65,10 @@ def test_bets_of_every_kind_matches_brute_force(spark):
             assert bets == math.comb(n, 6) * b, (n, b)
         else:
             assert bets is None
+
+
+def test_boards_beyond_any_game_are_still_exact(spark):
+    pairs = [(n, k) for n in (79, 80, 81, 95) for k in (0, 1, 7, 10)]
+    df = spark.createDataFrame(pairs, "n int, k int")
+    got = [r[0] for r in df.select(R.binomial(F.col("n"), F.col("k"))).collect()]
+    assert got == [math.comb(n, k) for n, k in pairs]

@@ -79,3 +79,10 @@ def test_account_adds_up_on_odd_tables(spark, tables_root):
         spark.read.parquet(f"{tables_root}/odd/{feed}_tickets.parquet").count() for feed in warehouse_jobs.FEEDS)
     assert all(r.raw_rows == r.rejected + r.d2_rows for r in rows if r.feed != "bj")
     assert all(r.fact_sales <= r.d2_sales for r in rows)
+
+
+def test_vendor_tickets_are_not_stored_in_between(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warehouse_jobs, "run_dir", lambda *_: 1 / 0)
+    rows = [fj_row(), fj_row(bet_number="9999$1$1 2 3")]
+    got = account(warehouse_jobs.load_days_job("fj", vendor_frame(spark, "fj_tickets", rows), scratch))
+    assert got[("fj", A, "10002")] | {"raw_rows": 2, "rejected": 1, "d2_rows": 1} == got[("fj", A, "10002")]
