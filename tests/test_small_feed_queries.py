@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
@@ -54,3 +55,16 @@ def test_approximate_figures(spark, base):
     assert rows(reports.approx_distinct_boards_per_issue(spark, base), "cwl_id", "valid_issue", "boards", "distinct_boards") == [
         ("10002", "2026115", 2, 1.0), ("90016", "2026115", 1, 1.0)]
     assert rows(reports.approx_stake_quantiles(spark, base), "cwl_id", "rows", "p50", "p95") == [("10002", 2, 2, 6), ("90016", 1, 6, 6)]
+
+
+# Queries that store their result are named by what they store.
+OVER_ALL_TICKETS = {
+    "approx_active_stations_per_day": reports.approx_active_stations_per_day,
+}
+
+
+@pytest.mark.parametrize("name", OVER_ALL_TICKETS)
+def test_tasks_that_read_raw_tickets_keep_none_in_memory(spark, base, name):
+    plan = OVER_ALL_TICKETS[name](spark, base)._jdf.queryExecution().executedPlan().toString()
+    readers = re.findall(r"Exchange hashpartitioning\(trasn.*?FileScan", plan, re.DOTALL)
+    assert len(readers) == 1 and "Aggregate" not in readers[0]
