@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from drawmart.plans import reports, stream_jobs
+from drawmart.plans import fact_jobs, reports, stream_jobs, tickets
 from rows import bj_frame, bj_row, vendor_frame
 
 
@@ -61,6 +61,7 @@ def test_approximate_figures(spark, base):
 OVER_ALL_TICKETS = {
     "approx_active_stations_per_day": reports.approx_active_stations_per_day,
     "approx_stake_quantiles": reports.approx_stake_quantiles,
+    "beijing_d2_to_fact": lambda *at: fact_jobs.beijing_fact_from_d2(tickets.beijing_d2(*at, keep_lines=True)),
 }
 
 
