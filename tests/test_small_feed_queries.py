@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from drawmart.operators import reach
 from drawmart.plans import fact_jobs, reports, stream_jobs, tickets
 from rows import bj_frame, bj_row, vendor_frame
 
@@ -65,6 +66,7 @@ OVER_ALL_TICKETS = {
     "cancellation_rate_by_station": reports.cancellation_rate_by_station,
     "daily_sales_trend": reports.daily_sales_trend,
     "station_game_mix": reports.station_game_mix,
+    "station_reach_by_period": lambda *at: reach.day_summaries(tickets.valid_sales(*at, keep=("etl_date",))),
 }
 
 
