@@ -73,6 +73,7 @@ OVER_ALL_TICKETS = {
     "province_game_day_sales": reports.province_game_day_sales,
     "station_daily_sales": reports.station_daily_sales,
     "sales_by_play_type": reports.sales_by_play_type,
+    "star_join_fact": fact_jobs.star_input,
 }
 
 
